@@ -1,0 +1,118 @@
+"""The task-side step of boosting: choosing splits from the totals of a grid of cells."""
+
+import heapq
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from facetwise.models.trees import TreeEnsemble
+
+# Neighbouring inputs share one histogram while their joint bins stay within this many.
+JOINT_BINS = 300
+# A smaller drop in squared error is rounding noise.
+MIN_GAIN = 1e-12
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    trees: int = 100
+    max_depth: int | None = None
+    learning_rate: float = 0.1
+    max_leaves: int = 31
+    min_leaf_rows: int = 20
+
+
+class _Splits:
+    """All candidate splits, and the rows and residuals that each sends left."""
+
+    def __init__(self, bins: Sequence[np.ndarray], edges: Sequence[Sequence[float]]):
+        self.candidates = [
+            (input_no, last_bin, edge) for input_no, own in enumerate(edges) for last_bin, edge in enumerate(own)
+        ]
+        sizes = [len(own) + 1 for own in edges]
+        groups = [[0]]
+        for input_no in range(1, len(sizes)):
+            if math.prod(sizes[no] for no in (*groups[-1], input_no)) > JOINT_BINS:
+                groups.append([])
+            groups[-1].append(input_no)
+
+        slots, goes_left = [], []
+        for group in groups:
+            shape = [sizes[no] for no in group]
+            slots.append(len(goes_left) + np.ravel_multi_index([bins[no] for no in group], shape))
+            for slot in np.ndindex(*shape):
+                bin_of = dict(zip(group, slot))
+                left = [bin_of.get(no, math.inf) <= last_bin for no, last_bin, _ in self.candidates]
+                goes_left.append([*left, group is groups[0]])
+        self._slots = np.array(slots)
+        self._goes_left = np.array(goes_left, float)
+
+    def totals(self, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each row of ``weights``, its sum left of each candidate, and last its whole sum."""
+        slots = self._slots.take(cells, axis=1).ravel()
+        repeated = np.concatenate([weights.take(cells, axis=1)] * len(self._slots), axis=1)
+        return np.array([np.bincount(slots, row, len(self._goes_left)) for row in repeated]) @ self._goes_left
+
+
+def _best_split(totals: np.ndarray, min_rows: int) -> tuple[float, int]:
+    """The largest drop in squared error, and the candidate that gives it."""
+    n_left, left = totals
+    n, whole = totals[:, -1].tolist()
+    n_right = n - n_left
+    allowed = np.minimum(n_left, n_right) >= min_rows
+    gains = np.divide((left - n_left * (whole / n)) ** 2, n_left * n_right, np.zeros(len(left)), where=allowed)
+    best = int(gains.argmax())
+    return gains[best] * n, best
+
+
+def boost(
+    bins: Sequence[np.ndarray],
+    counts: np.ndarray,
+    targets: np.ndarray,
+    edges: Sequence[Sequence[float]],
+    settings: BoostingSettings,
+) -> TreeEnsemble:
+    """Fit trees to cells, given each cell's bins, row count and summed target.
+
+    The first tree is one leaf with the mean. Each further tree grows best split first.
+    """
+    splits = _Splits(bins, edges)
+    bins = [own.astype(np.int16) for own in bins]
+    mean = targets.sum() / counts.sum()
+    weights = np.array([counts, targets - counts * mean])
+    # A node is [root, input_no, threshold, left, right, value, n_rows].
+    nodes = [[0, 0, 0.0, 0, 0, mean, int(counts.sum())]]
+    steps = np.empty(len(counts))
+
+    def add_leaf(leaves: list, root: int, depth: int, cells: np.ndarray, totals: np.ndarray) -> int:
+        node = len(nodes)
+        n, residual = totals[:, -1].tolist()
+        nodes.append([root, 0, 0.0, node, node, settings.learning_rate * residual / n, round(n)])
+        may_split = depth != settings.max_depth and n >= 2 * settings.min_leaf_rows
+        gain, candidate = _best_split(totals, settings.min_leaf_rows) if may_split else (0.0, 0)
+        heapq.heappush(leaves, (-gain, node, candidate, depth, cells, totals))
+        return node
+
+    everything = np.arange(len(counts))
+    for _ in range(settings.trees):
+        leaves, root = [], len(nodes)
+        add_leaf(leaves, root, 0, everything, splits.totals(everything, weights))
+        while len(leaves) < settings.max_leaves and -leaves[0][0] > MIN_GAIN:
+            _, node, candidate, depth, cells, totals = heapq.heappop(leaves)
+            input_no, last_bin, threshold = splits.candidates[candidate]
+            is_left = bins[input_no].take(cells) <= last_bin
+            sides = cells.compress(is_left), cells.compress(~is_left)
+            # Only the smaller side is counted; the other has what remains.
+            smaller = min(sides, key=len)
+            counted = splits.totals(smaller, weights)
+            children = [
+                add_leaf(leaves, root, depth + 1, side, counted if side is smaller else totals - counted)
+                for side in sides
+            ]
+            nodes[node][1:6] = input_no, threshold, *children, 0.0
+        for _, node, _, _, cells, _ in leaves:
+            steps[cells] = nodes[node][5]
+        weights[1] -= steps * counts
+    return TreeEnsemble(*map(np.array, zip(*nodes)))
