@@ -44,7 +44,8 @@ def importance(stones: DataFrame, model: StoredModel) -> DataFrame:
 def interaction_strengths(stones: DataFrame, model: StoredModel) -> DataFrame:
     """The pairs of inputs ranked by the mean magnitude of their interaction, and the main effects."""
     means = (
-        stones.select(F.posexplode(model.interactions()).alias("pair_no", "value"))
+        stones.select(model.interactions().alias("values"))
+        .select(F.posexplode_outer("values").alias("pair_no", "value"))
         .groupBy("pair_no")
         .agg(F.avg(F.abs("value")).alias("mean_abs"))
     )

@@ -21,6 +21,10 @@ from facetwise.operators.splitting import TEST_SHARE, Run, ShuffledOrder, fold_r
 
 FOLDS = 5
 
+# The shares of the available rows at which learning curves are measured.
+FIFTHS = tuple(Fraction(step, 5) for step in range(1, 6))
+TENTH_TO_ALL = tuple(Fraction(1, 10) + Fraction(9, 40) * step for step in range(5))
+
 _DESIGN_LABELS = f"{FIT} int, side string"
 
 
@@ -125,7 +129,7 @@ def _curve(
 def fold_learning_curve(
     regressor: PriceRegressor,
     rows: DataFrame,
-    shares: Sequence[Fraction],
+    shares: Sequence[Fraction] = FIFTHS,
     metric: str = "r2",
     folds: int = FOLDS,
     seed: int = SEED,
@@ -146,7 +150,7 @@ def fold_learning_curve(
 def shuffle_learning_curve(
     regressor: PriceRegressor,
     rows: DataFrame,
-    shares: Sequence[Fraction],
+    shares: Sequence[Fraction] = TENTH_TO_ALL,
     metric: str = "mape_pct",
     repeats: int = 20,
     seed: int = SEED,
