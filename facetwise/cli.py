@@ -24,7 +24,7 @@ OPTIONS = {
     "--input": {"required": True, "help": "the table or files to read"},
     "--output": {"required": True, "help": "the folder for the job's tables and reports"},
     "--model": {"required": True, "help": "the folder of a stored model"},
-    "--lines": {"required": True, "help": "the table of uploaded lines"},
+    "--lines": {"help": "the table of uploaded lines, if the input is a table of uploads and not CSV files"},
     "--decisions": {"required": True, "help": "the folder in which decisions arrive"},
     "--earlier-runs": {"help": "a table of runs that a new log starts from"},
     "--id-column": {"default": "stone_id", "help": "the column that identifies a row (default: stone_id)"},
@@ -62,8 +62,8 @@ def _arrivals(spark: SparkSession, args: argparse.Namespace, table: str, path: s
 @_command("run", "--stages", "--grid", "--resume")
 def _run(spark, args):
     """Go from a raw catalog to prices: features, training and scoring."""
-    ran = stages.run_stages(spark, args.input, args.output, stages=args.stages, grid=GRIDS[args.grid], resume=args.resume)
-    return {"stages_run": ran}
+    options = {"stages": args.stages, "grid": GRIDS[args.grid], "resume": args.resume}
+    return {"stages_run": stages.run_stages(spark, args.input, args.output, **options)}
 
 
 @_command("features", "--on-failure")
@@ -98,7 +98,8 @@ def _score(spark, args):
 @_command("score-uploads", "--lines", "--model", "--tolerant")
 def _score_uploads(spark, args):
     """Admit or refuse uploaded CSV files, and hand back the admitted ones with prices."""
-    priced = uploads.score_uploads(spark, args.input, args.lines, args.model, args.output, tolerant=args.tolerant)
+    tables = (args.input, args.lines) if args.lines else uploads.import_uploads(spark, args.input, args.output)
+    priced = uploads.score_uploads(spark, *tables, args.model, args.output, tolerant=args.tolerant)
     return {"lines_priced": priced.count()}
 
 

@@ -55,8 +55,14 @@ def ascii_lower(text: Column) -> Column:
 
 
 def read_number(text: Column) -> Column:
-    """The value of a plainly written number, else null. A huge exponent gives infinity."""
-    return F.when(matches(text, NUMBER_PATTERN), text.try_cast("double"))
+    """The value of a plainly written number, else null. A huge exponent gives infinity.
+
+    Of texts that start and end with a digit, the cast is lax only about hexadecimal ones. That
+    spares nearly all cells the pattern, which costs more than the cast.
+    """
+    starts_with_digit, ends_with_digit = (F.substring(text, end, 1).between("0", "9") for end in (1, -1))
+    plain = starts_with_digit & ends_with_digit & ~(text.startswith("0x") | text.startswith("0X"))
+    return F.when(plain | matches(text, NUMBER_PATTERN), text.try_cast("double"))
 
 
 def read_whole_number(text: Column) -> Column:

@@ -61,5 +61,10 @@ def json_number(document: Column, key: str) -> Column:
     checksum = F.md5(document)
     wrapped = F.concat(F.lit("["), document, F.lit(f',{{"{key}":"'), checksum, F.lit('"}]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    values = F.from_json(wrapped, f"array<struct<`{key}`: string>>", strict)[key]
-    return F.when(F.get(values, 1) == checksum, to_number(F.get(values, 0)))
+    parsed = F.from_json(wrapped, f"array<struct<`{key}`: string>>", strict)[key]
+
+    def first_if_whole(values: Column) -> Column:
+        return F.when(F.get(values, 1) == checksum, to_number(F.get(values, 0)))
+
+    # As the argument of a lambda, the document is parsed once however often it is referred to.
+    return F.transform(F.array(parsed), first_if_whole)[0]

@@ -17,15 +17,14 @@ def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array(vectors, dtype=np.float64).T
 
 
-def in_chunks(kernel: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    starts = range(0, max(len(matrix), 1), CHUNK_ROWS)
-    return np.concatenate([kernel(matrix[start : start + CHUNK_ROWS]) for start in starts])
+def in_chunks(kernel: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray, rows: int = CHUNK_ROWS) -> np.ndarray:
+    return np.concatenate([kernel(matrix[start : start + rows]) for start in range(0, max(len(matrix), 1), rows)])
 
 
 def apply_rows(
     kernel: Callable[[np.ndarray], np.ndarray], columns: Iterable[Column], returns: str = "double"
 ) -> Column:
-    """Apply a function from a matrix to one ``double`` or one ``array<double>`` per row."""
+    """Apply a function from a matrix to one number or one ``array<double>`` per row."""
 
     @F.arrow_udf(returns)
     def numpy_kernel(*batch: pa.Array) -> pa.Array:

@@ -1,5 +1,7 @@
 """Where and when the stored model's prices miss."""
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,28 +21,49 @@ from facetwise.sources.storage import materialize
 CARAT_BAND_EDGES = (0, 0.5, 1, 1.5, 2, 2.5)
 RESIDUAL_BINS = 60
 
+# A segment is weak when its error exceeds the overall error by this factor, on enough stones to tell.
+WEAK_SEGMENT_RATIO = 1.25
+MIN_SEGMENT_ROWS = 20
 
-def segment_errors(stones: DataFrame, model: StoredModel) -> DataFrame:
-    """The percentage error of each size band and label, weakest first, against the overall one."""
+
+def _errors_by_segment(stones: DataFrame, model: StoredModel, traits: int) -> DataFrame:
+    """The errors of the segments that share so many of the size band and the three grades."""
     cells = (
         stones.withColumn(PREDICTION, model.price())
         .groupBy(band_label(F.col("carat"), CARAT_BAND_EDGES).alias("carat"), *GRADES)
         .agg(F.count("*").alias("n"), F.sum(F.abs(percent_error())).alias("error"))
     )
+    dimensions = {":".join(own): F.concat_ws(":", *own) for own in itertools.combinations(["carat", *GRADES], traits)}
     # Every dimension divides all stones, so any one of them adds up to the whole.
     whole = Window.partitionBy("dimension")
     overall = F.sum("error").over(whole) / F.sum("n_rows").over(whole)
     mape = F.col("error") / F.col("n_rows")
-    segments = (
-        melt(cells, ["carat", *GRADES], "dimension", "segment", keep=["n", "error"])
+    return (
+        melt(cells, dimensions, "dimension", "segment", keep=["n", "error"])
         .groupBy("dimension", "segment")
         .agg(F.sum("n").alias("n_rows"), F.sum("error").alias("error"))
         .withColumns({"mape_pct": mape, "ratio": F.try_divide(mape, overall)})
         .drop("error")
     )
+
+
+def _weakest_first(segments: DataFrame) -> DataFrame:
     return ranked_report(segments, lambda row: (-row.mape_pct, row.dimension, row.segment))
 
 
+def segment_errors(stones: DataFrame, model: StoredModel) -> DataFrame:
+    """The percentage error of each size band and label, weakest first, against the overall one."""
+    return _weakest_first(_errors_by_segment(stones, model, traits=1))
+
+
+def weak_segments(
+    stones: DataFrame, model: StoredModel, min_ratio: float = WEAK_SEGMENT_RATIO, min_rows: int = MIN_SEGMENT_ROWS
+) -> DataFrame:
+    """The pairs of traits, such as heavy and badly cut, whose stones are priced clearly worse than all."""
+    pairs = _errors_by_segment(stones, model, traits=2)
+    return _weakest_first(pairs.where((F.col("ratio") > min_ratio) & (F.col("n_rows") >= min_rows)))
+
+
 def residual_histogram(stones: DataFrame, model: StoredModel, bins: int = RESIDUAL_BINS) -> DataFrame:
     """The distribution of predicted minus actual price."""
     residuals = stones.withColumn(PREDICTION, model.price()).select(residual().alias("residual"))

@@ -146,7 +146,9 @@ def unused_fields(stones: DataFrame, model: StoredModel) -> DataFrame:
     ``spread`` is the standard deviation over the mean, with grades ranked from 1.
     """
     from_one = _numeric_fields(stones).withColumns({grade: F.col(grade) + 1 for grade in GRADES})
-    losses, found = concurrently(stones.sparkSession, lambda: mape_losses(stones, model), lambda: moments(from_one, FIELDS))
+    losses, found = concurrently(
+        stones.sparkSession, lambda: mape_losses(stones, model), lambda: moments(from_one, FIELDS)
+    )
 
     def relative(values: np.ndarray) -> list[float]:
         return (values / (values.mean() or 1)).tolist()

@@ -12,8 +12,6 @@ from facetwise.models.stored import StoredModel
 from facetwise.operators.frames import local_frame
 from facetwise.session import concurrently
 
-# A segment is weak when its error exceeds the overall error by this factor.
-WEAK_SEGMENT_RATIO = 1.25
 # An effect below this share of what it is compared with is negligible.
 NEGLIGIBLE_SHARE = 0.1
 REPORTED_INTERACTIONS = 5
@@ -72,67 +70,84 @@ def _observations(results: Results) -> Iterator[Finding]:
             yield Finding("shuffling", row.field_name, row.mean_loss, f"place {row.place} by points of MAPE lost")
     for row in results["interactions"]:
         if row.place and row.place <= REPORTED_INTERACTIONS:
-            yield Finding("interaction", f"{row.input_a}:{row.input_b}", row.mean_abs, f"place {row.place} of all pairs")
+            pair = f"{row.input_a}:{row.input_b}"
+            yield Finding("interaction", pair, row.mean_abs, f"place {row.place} of all pairs")
     for name, change in _curve_changes(results).items():
         yield Finding("dependence", name, change, "percent change in price from the 5% to the 95% quantile")
     for row in results["grades"]:
         if row.step_pct is not None:
             yield Finding("dependence", f"{row.grade}={row.label}", row.step_pct, "percent over the next worse label")
     for row in results["premium"]:
-        yield Finding("what_if", f"size band {row.bin_no}", row.gap_pct, f"percent for IF over I1 at {row.carat:.2f} carat")
+        note = f"percent for the best clarity over the worst at {row.carat:.2f} carat"
+        yield Finding("what_if", f"size band {row.bin_no}", row.gap_pct, note)
     for row in results["cases"]:
         if row.place == 1:
             miss = 100 * (row.predicted_price / row.price - 1)
             note = f"percent error on stone {row.stone_id}, led by {row.input_name} (x{row.multiplier:.2f})"
             yield Finding("case_study", row.case_name, miss, note)
     for row in results["segments"]:
-        if row.place == 1 or (row.ratio or 0) > WEAK_SEGMENT_RATIO:
+        if row.place == 1 or (row.ratio or 0) > errors.WEAK_SEGMENT_RATIO:
             note = f"percent error over {row.n_rows} stones, place {row.place} of all segments"
             yield Finding("weak_segment", f"{row.dimension}={row.segment}", row.mape_pct, note)
 
 
-def _judgements(results: Results) -> Iterator[Finding]:
-    judge = functools.partial(Finding, "domain_knowledge")
-    total = sum(row.mean_abs for row in results["importance"]) or 1
-    share = {row.input_name: row.mean_abs / total for row in results["importance"]}
+def _belief(claim: str, confirmed: bool, value: float, meaning: str) -> Finding:
+    return Finding("domain_knowledge", claim, value, meaning, confirmed)
+
+
+def _beliefs_about_importance(results: Results) -> Iterator[Finding]:
+    effect = {row.input_name: row.mean_abs for row in results["importance"]}
+    share = {name: own / (sum(effect.values()) or 1) for name, own in effect.items()}
     top_grade = max(GRADES, key=share.get)
 
     size = share["carat"] + share["volume"]
-    yield judge("size matters most", size, "share of all effects due to carat and volume", size > share[top_grade])
-    rise = _curve_changes(results)["carat"]
-    yield judge("heavier stones cost more", rise, "percent change in price along carat", rise > 0)
-    yield judge("clarity is the leading grade", share["clarity"], f"its share of all effects; {top_grade} leads", top_grade == "clarity")
-    shape = share["depth_pct"] + share["table_pct"]
-    yield judge("proportions matter little", shape, "share of all effects due to depth and table", shape < NEGLIGIBLE_SHARE)
+    yield _belief("size matters most", size > share[top_grade], size, "share of all effects due to carat and volume")
 
-    for grade in GRADES:
-        step, label = min((row.step_pct, row.label) for row in results["grades"] if row.grade == grade and row.grade_rank)
-        yield judge(f"better {grade} never costs less", step, f"smallest step in percent, up to {label}", step >= 0)
+    note = f"its share of all effects; {top_grade} leads"
+    yield _belief("clarity is the leading grade", top_grade == "clarity", share["clarity"], note)
+
+    shape = share["depth_pct"] + share["table_pct"]
+    note = "share of all effects due to depth and table"
+    yield _belief("proportions matter little", shape < NEGLIGIBLE_SHARE, shape, note)
 
-    pair = min((row for row in results["interactions"] if row.place and row.input_b in GRADES), key=lambda row: row.place)
-    coupling = pair.mean_abs / (total * share[pair.input_b] or 1)
+    with_a_grade = (row for row in results["interactions"] if row.place and row.input_b in GRADES)
+    pair = min(with_a_grade, key=lambda row: row.place)
+    coupling = pair.mean_abs / (effect[pair.input_b] or 1)
     note = f"interaction of {pair.input_a} and {pair.input_b} over the effect of {pair.input_b}"
-    yield judge("grades act as independent factors", coupling, note, coupling < NEGLIGIBLE_SHARE)
+    yield _belief("grades act as independent factors", coupling < NEGLIGIBLE_SHARE, coupling, note)
+
+
+def _beliefs_about_prices(results: Results) -> Iterator[Finding]:
+    rise = _curve_changes(results)["carat"]
+    yield _belief("heavier stones cost more", rise > 0, rise, "percent change in price along carat")
+
+    for grade in GRADES:
+        steps = [(row.step_pct, row.label) for row in results["grades"] if row.grade == grade and row.grade_rank]
+        step, label = min(steps)
+        yield _belief(f"better {grade} never costs less", step >= 0, step, f"smallest step in percent, up to {label}")
 
     premiums = [row.gap_pct for row in sorted(results["premium"], key=lambda row: row.bin_no)]
     growth = premiums[-1] - premiums[0]
-    yield judge("clarity counts for more in big stones", growth, "points of premium gained from lightest to heaviest band", growth > 0)
+    note = "points of premium gained from the lightest to the heaviest band"
+    yield _belief("clarity counts for more in big stones", growth > 0, growth, note)
 
     weakest = min(results["segments"], key=lambda row: row.place)
     ratio = weakest.ratio or 1.0
     note = f"error of {weakest.dimension}={weakest.segment} over the overall error"
-    yield judge("all kinds of stone are priced equally well", ratio, note, ratio <= WEAK_SEGMENT_RATIO)
+    yield _belief("all kinds of stone are priced equally well", ratio <= errors.WEAK_SEGMENT_RATIO, ratio, note)
 
 
 def interpretation_report(stones: DataFrame, model: StoredModel) -> DataFrame:
-    """Run all studies side by side, list what they found, and judge the model by it."""
+    """Run all studies side by side, list what they found, and hold it against the trade's beliefs."""
 
     def run(study) -> list[Row]:
         return study(stones, model).collect()
 
     studies = (functools.partial(run, study) for study in _STUDIES.values())
     results = dict(zip(_STUDIES, concurrently(stones.sparkSession, *studies)))
-    findings = [*_observations(results), *_judgements(results)] if results["importance"] else []
+    readings = (_observations, _beliefs_about_importance, _beliefs_about_prices) if results["importance"] else ()
     return local_frame(
-        stones.sparkSession, findings, "section string, subject string, value double, finding string, as_expected boolean"
+        stones.sparkSession,
+        [finding for read in readings for finding in read(results)],
+        "section string, subject string, value double, finding string, as_expected boolean",
     )

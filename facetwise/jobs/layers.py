@@ -32,7 +32,9 @@ def build_typed_layer(spark: SparkSession, catalog_path: str, output_dir: str) -
     return typed
 
 
-def build_clean_layer(spark: SparkSession, table_path: str, output_dir: str, *, id_column: str = "stone_id") -> DataFrame:
+def build_clean_layer(
+    spark: SparkSession, table_path: str, output_dir: str, *, id_column: str = "stone_id"
+) -> DataFrame:
     """Store a typed table without repeated stones and swapped columns. Outliers are real and stay."""
     output = OutputFolder(spark, output_dir)
     typed = read_parquet(spark, table_path, [id_column, *CATALOG_COLUMNS])

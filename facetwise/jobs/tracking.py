@@ -17,7 +17,7 @@ from facetwise.jobs.training import MODEL_FAMILY, FittedPriceModel, fit_price_mo
 from facetwise.models.experiments import side
 from facetwise.models.selection import DEFAULT_GRID
 from facetwise.models.stored import StoredModel
-from facetwise.models.tree_growing import BoostingSettings
+from facetwise.models.tree_growing import TreeSettings
 from facetwise.operators.frames import local_frame, spread
 from facetwise.operators.splitting import side_by_id
 from facetwise.sources.readers import read_parquet
@@ -60,7 +60,7 @@ def log_run(
     if known_id is not None:
         return known_id
     run_id = (highest_id or 0) + 1
-    entries = [{"param_name": name, "param_text": None if value is None else str(value)} for name, value in params.items()]
+    entries = [(name, None if value is None else str(value)) for name, value in params.items()]
     row = (run_id, model_name, datetime.now(UTC), n_train, n_test, entries, json.dumps(metrics, sort_keys=True))
     local_frame(output.spark, [row], ddl(_LOG_COLUMNS)).write.mode("append").parquet(output.path(RUN_LOG))
     return run_id
@@ -82,7 +82,7 @@ def track_run(
     *,
     earlier_runs_path: str | None = None,
     model_name: str = "hist_boosting-v1",
-    grid: Sequence[BoostingSettings] = DEFAULT_GRID,
+    grid: Sequence[TreeSettings] = DEFAULT_GRID,
 ) -> TrackedRun:
     """Train on the standing split, store the model, prove that it reloads, and log the run."""
     output = OutputFolder(spark, output_dir)
@@ -101,6 +101,7 @@ def track_run(
 
     train, test = fitted.scores.get(TRAIN), fitted.scores.get(TEST)
     params = asdict(fitted.settings) | MODEL_FAMILY | {FINGERPRINT: fingerprint}
+    metrics = {name: test[name] for name in METRICS}
     open_log(output, earlier_runs_path)
-    run_id = log_run(output, model_name, train["n_rows"], test["n_rows"], params, {name: test[name] for name in METRICS})
+    run_id = log_run(output, model_name, train["n_rows"], test["n_rows"], params, metrics)
     return TrackedRun(run_id, model_path, open_log(output))

@@ -14,6 +14,7 @@ from facetwise.operators.frames import spread
 from facetwise.session import concurrently
 from facetwise.sources.readers import read_parquet
 from facetwise.sources.schemas import TABLES
+from facetwise.sources.upload_files import read_upload_files
 from facetwise.sources.writers import OutputFolder
 
 VERDICTS = "upload_verdicts"
@@ -22,6 +23,15 @@ RETURNED_FILES = "returned_files"
 SUMMARY = "reports/upload_summary"
 
 
+def import_uploads(spark: SparkSession, files_path: str, output_dir: str) -> tuple[str, str]:
+    """Store a folder of CSV files as the tables of uploads and their lines, and return their paths."""
+    output = OutputFolder(spark, output_dir)
+    names = "uploads.parquet", "upload_lines.parquet"
+    for name, table in zip(names, read_upload_files(spark, files_path)):
+        output.write_table(name, table)
+    return tuple(map(output.path, names))
+
+
 def score_uploads(
     spark: SparkSession, uploads_path: str, lines_path: str, model_dir: str, output_dir: str, *, tolerant: bool = False
 ) -> DataFrame:
@@ -55,5 +65,7 @@ def score_uploads(
         F.count("*").alias("n_lines"), *price_summary(), F.count_if("small_stone").alias("n_small_stones")
     )
     returned = files.returned_files(priced, admitted).write.mode("overwrite").partitionBy("upload_id", "part")
-    concurrently(spark, lambda: output.write_table(SUMMARY, summary), lambda: returned.text(output.path(RETURNED_FILES)))
+    concurrently(
+        spark, lambda: output.write_table(SUMMARY, summary), lambda: returned.text(output.path(RETURNED_FILES))
+    )
     return priced

@@ -1,0 +1,118 @@
+"""Fitting tree ensembles from two passes over the data.
+
+Spark ML scans the data once per level of every boosted tree, which makes tens of thousands of
+scans for one tuning grid. But under squared error, trees on binned inputs see the data only
+through the row count and the summed target of each cell in the grid of bins. So:
+
+1. one pass chooses the bins of each input;
+2. one ``groupBy`` reduces all rows, of all folds, to those cell totals;
+3. each fold and setting is grown in a task of its own, from the totals of its cells.
+
+Every row counts, and a task's input is bounded by the grid (3.4 million cells by default, most
+of them empty), whatever the number of rows.
+"""
+
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, fields
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from facetwise.domain import GRADE_SCALES, GRADES, NUMERIC_INPUTS
+from facetwise.models.base import FIT
+from facetwise.models.tree_growing import Cells
+from facetwise.models.trees import TreeEnsemble
+from facetwise.operators.binning import count_edges_below
+from facetwise.operators.frames import attach, melt_numbers
+from facetwise.operators.ordering import SlabCounts, SortedValues
+
+# Bins per numeric input. Carat carries the price, volume mostly repeats it, and the two
+# proportions matter only at their extremes. Grades have one bin per label.
+BINS = {"carat": 64, "depth_pct": 4, "table_pct": 3, "volume": 16}
+MAX_CELLS = 8_000_000
+
+# Targets are rounded to multiples of this. The sum of a cell of up to some hundred thousand rows
+# is then exact in any order, so the same rows give the same trees however they are partitioned.
+TARGET_STEP = 2.0**-30
+
+_NODES_SCHEMA = (
+    "task int, root bigint, input_no bigint, threshold double, left bigint, right bigint, value double, n_rows bigint"
+)
+
+
+def _edges(slabs: SlabCounts, bins: int) -> list[float]:
+    """Bin edges at equal steps of the square root of the density.
+
+    Compared with quantiles this spends more bins on rare, large stones, where errors cost most.
+    """
+    mass = np.sqrt(np.diff(slabs.ends, prepend=0)).cumsum()
+    gaps = (slabs.highs[:-1] + slabs.lows[1:]) / 2
+    if len(gaps) < bins:
+        return gaps.tolist()
+    chosen = np.searchsorted(mass, mass[-1] * np.arange(1, bins) / bins)
+    return gaps[np.unique(np.minimum(chosen, len(gaps) - 1))].tolist()
+
+
+def _bin_edges(train: DataFrame, bins: Mapping[str, int]) -> dict[int, list[list[float]]]:
+    """The edges of all seven inputs for each fit, from that fit's rows alone."""
+    values = melt_numbers(train, NUMERIC_INPUTS, keep=[FIT])
+    slabs = SortedValues(values, "value", [FIT, "column_name"]).slabs
+    between_ranks = [[rank - 0.5 for rank in range(1, len(scale))] for scale in GRADE_SCALES.values()]
+    return {
+        fit: [_edges(slabs[fit, name], bins[name]) for name in NUMERIC_INPUTS] + between_ranks
+        for fit in {fit for fit, _ in slabs}
+    }
+
+
+def _cell_totals(train: DataFrame, edges: Mapping[int, list], shape: Sequence[int]) -> DataFrame:
+    """Row count and summed log price of each fit's occupied cells."""
+    with_edges = attach(
+        train,
+        [FIT],
+        {(fit,): of_inputs[: len(NUMERIC_INPUTS)] for fit, of_inputs in edges.items()},
+        ", ".join(f"{name}_edges array<double>" for name in NUMERIC_INPUTS),
+    )
+    searches = {f"{name}_bin": (name, f"{name}_edges") for name in NUMERIC_INPUTS}
+    bins = [*searches, *(f"greatest({grade}, 0)" for grade in GRADES)]
+    cell = " + ".join(f"{bin_no} * {math.prod(shape[axis + 1 :])}" for axis, bin_no in enumerate(bins))
+    return (
+        count_edges_below(with_edges, searches, max(shape) - 1)
+        .groupBy(FIT, F.expr(cell).alias("cell"))
+        .agg(F.count("*").alias("n"), F.sum(F.rint(F.log("price") / TARGET_STEP) * TARGET_STEP).alias("total"))
+    )
+
+
+def grow_ensembles(
+    train: DataFrame, growers: Sequence[Callable[[Cells], TreeEnsemble]], bins: Mapping[str, int] = BINS
+) -> dict[int, list[TreeEnsemble]]:
+    """For each ``fit_id`` of the rows, what each grower makes of that fit's cell totals."""
+    shape = [*(bins[name] for name in NUMERIC_INPUTS), *map(len, GRADE_SCALES.values())]
+    if math.prod(shape) > MAX_CELLS:
+        raise ValueError(f"these bins make {math.prod(shape)} cells; a task takes at most {MAX_CELLS}")
+    edges = _bin_edges(train, bins)
+    if not edges:
+        return {}
+
+    def grow(key: tuple, totals: pa.Table) -> pa.Table:
+        task = key[0].as_py()
+        fit, grower_no = divmod(task, len(growers))
+        cell, n, total = (column.to_numpy() for column in totals.sort_by("cell").select(["cell", "n", "total"]))
+        nodes = asdict(growers[grower_no](Cells(np.unravel_index(cell, shape), edges[fit], n, total)))
+        return pa.table({"task": np.full(len(nodes["root"]), task, np.int32), **nodes})
+
+    first_task = F.col(FIT) * len(growers)
+    nodes = (
+        _cell_totals(train, edges, shape)
+        .withColumn("task", F.explode(F.sequence(first_task, first_task + len(growers) - 1)))
+        .repartitionById(len(edges) * len(growers), "task")
+        .groupBy("task")
+        .applyInArrow(grow, _NODES_SCHEMA)
+    )
+    grown = {
+        task: TreeEnsemble(*(own[field.name].to_numpy() for field in fields(TreeEnsemble)))
+        for task, own in nodes.toArrow().to_pandas().groupby("task")
+    }
+    return {fit: [grown[fit * len(growers) + no] for no in range(len(growers))] for fit in edges}

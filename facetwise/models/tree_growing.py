@@ -1,9 +1,10 @@
-"""The task-side step of boosting: choosing splits from the totals of a grid of cells."""
+"""The step of tree fitting that runs inside a task: choosing splits from cell totals."""
 
 import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,7 +17,7 @@ MIN_GAIN = 1e-12
 
 
 @dataclass(frozen=True)
-class BoostingSettings:
+class TreeSettings:
     trees: int = 100
     max_depth: int | None = None
     learning_rate: float = 0.1
@@ -24,95 +25,122 @@ class BoostingSettings:
     min_leaf_rows: int = 20
 
 
-class _Splits:
-    """All candidate splits, and the rows and residuals that each sends left."""
+class Cells(NamedTuple):
+    """Per input, each cell's bin and the edges between bins; per cell, its rows and summed target."""
 
-    def __init__(self, bins: Sequence[np.ndarray], edges: Sequence[Sequence[float]]):
-        self.candidates = [
-            (input_no, last_bin, edge) for input_no, own in enumerate(edges) for last_bin, edge in enumerate(own)
-        ]
-        sizes = [len(own) + 1 for own in edges]
+    bins: Sequence[np.ndarray]
+    edges: Sequence[Sequence[float]]
+    counts: np.ndarray
+    targets: np.ndarray
+
+
+class _Node(NamedTuple):
+    root: int
+    input_no: int
+    threshold: float
+    left: int
+    right: int
+    value: float
+    n_rows: int
+
+
+class _Grower:
+    """Adds trees, best split first, that fit ``weights``: each cell's rows and summed target."""
+
+    def __init__(self, cells: Cells, settings: TreeSettings):
+        self.nodes: list[_Node] = []
+        self._settings = settings
+        self._bins = [own.astype(np.int16) for own in cells.bins]
+        self._splits = [(no, last, edge) for no, own in enumerate(cells.edges) for last, edge in enumerate(own)]
+
+        sizes = [len(own) + 1 for own in cells.edges]
         groups = [[0]]
         for input_no in range(1, len(sizes)):
             if math.prod(sizes[no] for no in (*groups[-1], input_no)) > JOINT_BINS:
                 groups.append([])
             groups[-1].append(input_no)
-
         slots, goes_left = [], []
         for group in groups:
             shape = [sizes[no] for no in group]
-            slots.append(len(goes_left) + np.ravel_multi_index([bins[no] for no in group], shape))
+            slots.append(len(goes_left) + np.ravel_multi_index([cells.bins[no] for no in group], shape))
             for slot in np.ndindex(*shape):
                 bin_of = dict(zip(group, slot))
-                left = [bin_of.get(no, math.inf) <= last_bin for no, last_bin, _ in self.candidates]
+                left = [bin_of.get(no, math.inf) <= last for no, last, _ in self._splits]
                 goes_left.append([*left, group is groups[0]])
         self._slots = np.array(slots)
         self._goes_left = np.array(goes_left, float)
 
-    def totals(self, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each row of ``weights``, its sum left of each candidate, and last its whole sum."""
+    def _totals(self, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For both kinds of weight, the sum left of each possible split, and last the whole sum."""
         slots = self._slots.take(cells, axis=1).ravel()
         repeated = np.concatenate([weights.take(cells, axis=1)] * len(self._slots), axis=1)
         return np.array([np.bincount(slots, row, len(self._goes_left)) for row in repeated]) @ self._goes_left
 
-
-def _best_split(totals: np.ndarray, min_rows: int) -> tuple[float, int]:
-    """The largest drop in squared error, and the candidate that gives it."""
-    n_left, left = totals
-    n, whole = totals[:, -1].tolist()
-    n_right = n - n_left
-    allowed = np.minimum(n_left, n_right) >= min_rows
-    gains = np.divide((left - n_left * (whole / n)) ** 2, n_left * n_right, np.zeros(len(left)), where=allowed)
-    best = int(gains.argmax())
-    return gains[best] * n, best
-
-
-def boost(
-    bins: Sequence[np.ndarray],
-    counts: np.ndarray,
-    targets: np.ndarray,
-    edges: Sequence[Sequence[float]],
-    settings: BoostingSettings,
-) -> TreeEnsemble:
-    """Fit trees to cells, given each cell's bins, row count and summed target.
-
-    The first tree is one leaf with the mean. Each further tree grows best split first.
-    """
-    splits = _Splits(bins, edges)
-    bins = [own.astype(np.int16) for own in bins]
-    mean = targets.sum() / counts.sum()
-    weights = np.array([counts, targets - counts * mean])
-    # A node is [root, input_no, threshold, left, right, value, n_rows].
-    nodes = [[0, 0, 0.0, 0, 0, mean, int(counts.sum())]]
-    steps = np.empty(len(counts))
-
-    def add_leaf(leaves: list, root: int, depth: int, cells: np.ndarray, totals: np.ndarray) -> int:
-        node = len(nodes)
-        n, residual = totals[:, -1].tolist()
-        nodes.append([root, 0, 0.0, node, node, settings.learning_rate * residual / n, round(n)])
-        may_split = depth != settings.max_depth and n >= 2 * settings.min_leaf_rows
-        gain, candidate = _best_split(totals, settings.min_leaf_rows) if may_split else (0.0, 0)
-        heapq.heappush(leaves, (-gain, node, candidate, depth, cells, totals))
-        return node
-
-    everything = np.arange(len(counts))
-    for _ in range(settings.trees):
-        leaves, root = [], len(nodes)
-        add_leaf(leaves, root, 0, everything, splits.totals(everything, weights))
+    def _best_split(self, totals: np.ndarray) -> tuple[float, int]:
+        """The largest drop in squared error, and the split that gives it."""
+        n_left, left = totals
+        n, whole = totals[:, -1].tolist()
+        n_right = n - n_left
+        allowed = np.minimum(n_left, n_right) >= self._settings.min_leaf_rows
+        gains = np.divide((left - n_left * (whole / n)) ** 2, n_left * n_right, np.zeros(len(left)), where=allowed)
+        best = int(gains.argmax())
+        return gains[best] * n, best
+
+    def add_tree(self, weights: np.ndarray) -> np.ndarray:
+        """Grow one tree, and return the value that it gives each cell that has rows."""
+        settings, nodes, root, leaves = self._settings, self.nodes, len(self.nodes), []
+
+        def add_leaf(depth: int, cells: np.ndarray, totals: np.ndarray) -> int:
+            node = len(nodes)
+            n, target = totals[:, -1].tolist()
+            nodes.append(_Node(root, 0, 0.0, node, node, settings.learning_rate * target / n, round(n)))
+            may_split = depth != settings.max_depth and len(cells) > 1 and n >= 2 * settings.min_leaf_rows
+            gain, split = self._best_split(totals) if may_split else (0.0, 0)
+            heapq.heappush(leaves, (-gain, node, split, depth, cells, totals))
+            return node
+
+        occupied = np.flatnonzero(weights[0])
+        add_leaf(0, occupied, self._totals(occupied, weights))
         while len(leaves) < settings.max_leaves and -leaves[0][0] > MIN_GAIN:
-            _, node, candidate, depth, cells, totals = heapq.heappop(leaves)
-            input_no, last_bin, threshold = splits.candidates[candidate]
-            is_left = bins[input_no].take(cells) <= last_bin
+            _, node, split, depth, cells, totals = heapq.heappop(leaves)
+            input_no, last_bin, threshold = self._splits[split]
+            is_left = self._bins[input_no].take(cells) <= last_bin
             sides = cells.compress(is_left), cells.compress(~is_left)
             # Only the smaller side is counted; the other has what remains.
             smaller = min(sides, key=len)
-            counted = splits.totals(smaller, weights)
-            children = [
-                add_leaf(leaves, root, depth + 1, side, counted if side is smaller else totals - counted)
-                for side in sides
-            ]
-            nodes[node][1:6] = input_no, threshold, *children, 0.0
+            counted = self._totals(smaller, weights)
+            left, right = (add_leaf(depth + 1, own, counted if own is smaller else totals - counted) for own in sides)
+            nodes[node] = _Node(root, input_no, threshold, left, right, 0.0, nodes[node].n_rows)
+
+        values = np.zeros(weights.shape[1])
         for _, node, _, _, cells, _ in leaves:
-            steps[cells] = nodes[node][5]
-        weights[1] -= steps * counts
-    return TreeEnsemble(*map(np.array, zip(*nodes)))
+            values[cells] = nodes[node].value
+        return values
+
+    def ensemble(self) -> TreeEnsemble:
+        return TreeEnsemble(*map(np.array, zip(*self.nodes)))
+
+
+def boost(cells: Cells, settings: TreeSettings) -> TreeEnsemble:
+    """A single leaf with the mean, then trees that each fit what the earlier ones left over."""
+    grower = _Grower(cells, settings)
+    n_rows = int(cells.counts.sum())
+    mean = cells.targets.sum() / n_rows
+    grower.nodes.append(_Node(0, 0, 0.0, 0, 0, mean, n_rows))
+    weights = np.array([cells.counts, cells.targets - cells.counts * mean])
+    for _ in range(settings.trees):
+        weights[1] -= grower.add_tree(weights) * cells.counts
+    return grower.ensemble()
+
+
+def bag(cells: Cells, settings: TreeSettings, seeds: Sequence[tuple[int, int]]) -> TreeEnsemble:
+    """One tree per seed, each on as many rows as there are, drawn with replacement.
+
+    A drawn row brings the mean target of its cell, since no split can tell a cell's rows apart.
+    """
+    grower = _Grower(cells, settings)
+    n_rows = cells.counts.sum()
+    for seed in seeds:
+        drawn = np.random.default_rng(seed).multinomial(n_rows, cells.counts / n_rows)
+        grower.add_tree(np.array([drawn, drawn * cells.targets / cells.counts]))
+    return grower.ensemble()

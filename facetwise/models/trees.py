@@ -1,13 +1,16 @@
 """A sum of regression trees, and its evaluation on batches of rows."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import astuple, dataclass, fields, replace
 
 import numpy as np
 
 from facetwise.domain import INPUTS
+from facetwise.functions.vectorized import in_chunks
 
 WORD_BITS = 32
+# Rows are scored in chunks of about this many mask words, which stay in the CPU's cache.
+CHUNK_WORDS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,15 @@ class TreeEnsemble:
     value: np.ndarray
     n_rows: np.ndarray
 
+    @classmethod
+    def sum_of(cls, parts: Sequence["TreeEnsemble"]) -> "TreeEnsemble":
+        starts = np.cumsum([0, *(len(part.root) for part in parts)])
+        shifted = (
+            replace(part, root=part.root + start, left=part.left + start, right=part.right + start)
+            for part, start in zip(parts, starts)
+        )
+        return cls(*map(np.concatenate, zip(*map(astuple, shifted))))
+
     @property
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
@@ -103,32 +115,45 @@ class Scorer:
     def _bins(self, input_no: int, values: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._thresholds[input_no], values)
 
-    def _possible(self, input_no: int, values: np.ndarray) -> np.ndarray:
-        return self._masks[input_no].take(self._bins(input_no, values), axis=0)
-
-    def _reachable(self, stones: np.ndarray, without: int | None = None) -> np.ndarray:
+    def _reachable(self, bins: np.ndarray, without: int | None = None) -> np.ndarray:
         first, *others = (no for no in range(len(INPUTS)) if no != without)
-        reachable = self._possible(first, stones[:, first])
+        reachable = self._masks[first].take(bins[:, first], axis=0)
         for input_no in others:
-            reachable &= self._possible(input_no, stones[:, input_no])
+            reachable &= self._masks[input_no].take(bins[:, input_no], axis=0)
         return reachable
 
-    def _leaf_values(self, reached: np.ndarray) -> np.ndarray:
-        return self._values.take(self._word_starts + np.bitwise_count(reached - 1))
+    def _all_bins(self, stones: np.ndarray) -> np.ndarray:
+        return np.array([self._bins(*column) for column in enumerate(stones.T)]).T
 
     def prices(self, stones: np.ndarray) -> np.ndarray:
         """The price of each row of seven inputs."""
-        return np.exp(self._leaf_values(self._reachable(stones)).sum(axis=1))
+        return self.staged_prices(stones, [len(self._tree_ends)])[:, 0]
+
+    def staged_prices(self, stones: np.ndarray, tree_counts: Sequence[int]) -> np.ndarray:
+        """The prices that the first trees alone give, with one column for each count of trees."""
+
+        def log_prices(bins: np.ndarray) -> np.ndarray:
+            values = self._values.take(self._word_starts + np.bitwise_count(self._reachable(bins) - 1))
+            return np.column_stack([values[:, : self._tree_ends[count - 1]].sum(axis=1) for count in tree_counts])
 
-    def staged_prices(self, stones: np.ndarray, tree_counts: Sequence[int]) -> list[np.ndarray]:
-        """The prices that the first trees alone give, for each of several counts."""
-        values = self._leaf_values(self._reachable(stones))
-        return [np.exp(values[:, : self._tree_ends[count - 1]].sum(axis=1)) for count in tree_counts]
+        return np.exp(in_chunks(log_prices, self._all_bins(stones), max(CHUNK_WORDS // len(self._word_starts), 1)))
 
     def varying(self, stones: np.ndarray, input_no: int) -> Callable[[np.ndarray], np.ndarray]:
-        """The stones' prices as a function of one input, given one value for all or one each."""
-        others = self._reachable(stones, without=input_no)
-        return lambda values: np.exp(self._leaf_values(others & self._possible(input_no, values)).sum(axis=1))
+        """The stones' prices as a function of one input, given one value for all or one each.
+
+        The function is called many times, so it reuses its working memory.
+        """
+        others = self._reachable(self._all_bins(stones), without=input_no)
+        reached, slots, values = (np.empty(others.shape, kind) for kind in (np.uint32, np.intp, float))
+
+        def prices_at(replacement: np.ndarray) -> np.ndarray:
+            bins = np.broadcast_to(self._bins(input_no, replacement), len(stones))
+            self._masks[input_no].take(bins, axis=0, out=reached, mode="clip")
+            np.subtract(np.bitwise_and(reached, others, out=reached), 1, out=reached)
+            np.add(np.bitwise_count(reached, out=slots), self._word_starts, out=slots)
+            return np.exp(self._values.take(slots, out=values, mode="clip").sum(axis=1))
+
+        return prices_at
 
     def sweep(self, stones: np.ndarray, input_no: int, grid: np.ndarray) -> np.ndarray:
         """Each stone's price at each grid value of one input. Values of one bin are priced once."""

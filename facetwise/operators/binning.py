@@ -96,4 +96,5 @@ def histograms(frame: DataFrame, columns: Sequence[str], bins: int) -> DataFrame
         .groupBy("column_name", F.least("value", F.lit(bins - 1)).cast("int").alias("bin_no"))
         .agg(F.count("*").alias("n_rows"))
     )
+    # At most one count per column and bin.
     return layout.join(F.broadcast(counts), ["column_name", "bin_no"], "left").fillna(0, "n_rows")

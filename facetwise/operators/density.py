@@ -154,6 +154,7 @@ def density_maps(frame: DataFrame, columns: Sequence[str], against: str, points:
         .withColumn("y_no", every_point)
         .select("*", point)
     )
+    # At most one sum per grid point.
     return grid.join(F.broadcast(summed), "point", "left").select(
         *by,
         "x_no",

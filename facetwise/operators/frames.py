@@ -23,9 +23,10 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame, min_task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
-    """Let a small input use several cores for costly work. A large one is left as it is."""
+    """Let rows from small files use several cores for costly work. Large inputs are left as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(frame)
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(no).stats().sizeInBytes())) for no in range(sources.size()))
     tasks = min(cores, math.ceil(size / min_task_bytes)) if size < cores * SPLIT_BYTES else 1
     return frame.repartition(tasks) if tasks > 1 else frame
 

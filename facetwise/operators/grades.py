@@ -55,6 +55,7 @@ def grade_crosstabs(stones: DataFrame, pairs: Sequence[tuple[str, str]] = GRADE_
         .groupBy(*cell)
         .agg(F.sum("n").alias("n_rows"))
     )
+    # At most one count per pair of ranks.
     return layout.join(F.broadcast(counts), cell, "left").select(
         *layout.columns, F.coalesce("n_rows", F.lit(0)).alias("n_rows")
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from facetwise.operators.frames import local_frame
 
+MAX_COVAR_COLUMNS = 5
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -39,33 +41,37 @@ class Moments:
 
 
 def moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> dict[tuple, Moments]:
-    """The moments of a few groups, over columns without nulls. Empty groups are left out."""
-    values = [f"double(`{name}`)" for name in columns]
-
-    def each(function: str):
-        return F.expr(f"array({', '.join(f'{function}({value})' for value in values)})")
-
-    pairs = itertools.combinations_with_replacement(values, 2)
-    products = F.expr(f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})")
-    rows = frame.groupBy(*by).agg(F.count("*"), each("min"), each("max"), each("avg"), products)
-
-    found = {}
-    for *group, n, low, high, mean, upper in rows.collect():
-        if n == 0:
-            continue
-        covariance = np.zeros((len(columns), len(columns)))
-        above, beside = np.triu_indices(len(columns))
-        covariance[above, beside] = covariance[beside, above] = upper
+    """The moments of a few groups, over columns without nulls. Empty groups are left out.
+
+    ``covar_pop`` keeps four numbers per pair, and beyond a hundred of those Spark stops generating
+    code. Many columns therefore use plain sums, taken around a typical value to keep precision.
+    """
+    width, plain_sums = len(columns), len(columns) > MAX_COVAR_COLUMNS
+    values = frame.selectExpr(*by, *(f"double(`{name}`) AS v{no}" for no, name in enumerate(columns)))
+    first_rows = values.drop(*by).head(9) if plain_sums else []
+    origin = np.median(first_rows, axis=0) if first_rows else np.zeros(width)
+    centred = values.selectExpr("*", *(f"v{no} - {own!r}D AS c{no}" for no, own in enumerate(origin.tolist())))
+
+    pairs = np.triu_indices(width)
+    aggregates = [
+        [f"min(v{no})" for no in range(width)],
+        [f"max(v{no})" for no in range(width)],
+        [f"sum(c{no})" for no in range(width)],
+        [f"sum(c{a} * c{b})" if plain_sums else f"covar_pop(c{a}, c{b})" for a, b in zip(*pairs)],
+    ]
+    rows = centred.groupBy(*by).agg(F.count("*"), *(F.expr(f"array({', '.join(own)})") for own in aggregates))
+
+    def assemble(n: int, low: list, high: list, sums: list, products: list) -> Moments:
+        offset, covariance = np.divide(sums, n), np.zeros((width, width))
+        covariance[pairs] = covariance.T[pairs] = products
+        if plain_sums:
+            covariance = covariance / n - np.outer(offset, offset)
         # Rounding can leave a constant column a tiny variance, and a mean beside its value.
         varying = np.less(low, high)
-        found[tuple(group)] = Moments(
-            n,
-            np.array(low),
-            np.array(high),
-            np.where(varying, mean, low),
-            covariance * np.outer(varying, varying),
-        )
-    return found
+        mean = np.where(varying, origin + offset, low)
+        return Moments(n, np.array(low), np.array(high), mean, covariance * np.outer(varying, varying))
+
+    return {row[: len(by)]: assemble(*row[len(by) :]) for row in rows.collect() if row[len(by)]}
 
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], float | None]:

@@ -1,6 +1,5 @@
 """Describing the columns of any table: counts, moments, quartiles and frequent values."""
 
-import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row

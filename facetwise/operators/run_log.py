@@ -27,8 +27,9 @@ def leaderboard(runs: DataFrame, count: int = 3) -> DataFrame:
     """Each model's ``count`` finished runs with the lowest test error, and their settings."""
     named = F.filter("params", lambda param: param.param_name.isNotNull())
     written = F.transform(named, lambda param: F.concat_ws("", param.param_name, F.lit("="), param.param_text))
+    finished = runs.where("finished_at IS NOT NULL")
     scored = (
-        compute_once(runs.where("finished_at IS NOT NULL"), {"mape_pct": json_number(F.col("metrics_json"), "mape_pct")})
+        compute_once(finished, {"mape_pct": json_number(F.col("metrics_json"), "mape_pct")})
         .where("mape_pct IS NOT NULL")
         .withColumn("settings", F.coalesce(F.sort_array(written), F.array()))
         .select("model_name", "run_id", "finished_at", "mape_pct", "settings")

@@ -74,19 +74,18 @@ def _with_line_facts(headers: DataFrame, lines: DataFrame, *facts: Column) -> Da
     )
 
 
-def _verdicts(uploads: DataFrame, refusals: list[tuple[str, Column, Column | None]]) -> DataFrame:
-    """Give each upload the first refusal (verdict, condition, culprits) that applies."""
-    nobody = F.array().cast("array<string>")
-    outcomes = (
-        F.when(applies, F.struct(F.lit(verdict).alias("verdict"), (nobody if named is None else named).alias("culprits")))
-        for verdict, applies, named in [
-            ("unreadable", ~F.col("readable"), None),
-            ("missing_columns", F.size("lacking") > 0, F.col("lacking")),
-            *refusals,
-            (ADMITTED, F.lit(True), None),
-        ]
-    )
-    return uploads.withColumn("outcome", F.coalesce(*outcomes)).select(
+def _outcome(verdict: str, culprits: str | None = None) -> Column:
+    named = F.col(culprits) if culprits else F.array().cast("array<string>")
+    return F.struct(F.lit(verdict).alias("verdict"), named.alias("culprits"))
+
+
+def _basic_refusals() -> Column:
+    unreadable = F.when(~F.col("readable"), _outcome("unreadable"))
+    return unreadable.when(F.size("lacking") > 0, _outcome("missing_columns", "lacking"))
+
+
+def _verdicts(uploads: DataFrame, refusals: Column) -> DataFrame:
+    return uploads.withColumn("outcome", refusals.otherwise(_outcome(ADMITTED))).select(
         "upload_id", "outcome.*", "n_lines", "header_line", "n_columns", "positions"
     )
 
@@ -95,20 +94,19 @@ def admit_strictly(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """A ``verdict`` per upload: exact field names, some data, and each input usable somewhere."""
     headers = read_headers(uploads)
     unusable = names_where({name: F.count(name) == 0 for name in INPUTS}).alias("unusable")
-    return _verdicts(
-        _with_line_facts(headers, valid_features(lines_with_fields(lines, headers)), unusable),
-        [
-            ("reserved_column", F.array_contains("names", RESERVED_COLUMN), None),
-            ("no_rows", F.col("n_lines") == 0, None),
-            ("unusable_input", F.size("unusable") > 0, F.col("unusable")),
-        ],
+    refusals = (
+        _basic_refusals()
+        .when(F.array_contains("names", RESERVED_COLUMN), _outcome("reserved_column"))
+        .when(F.col("n_lines") == 0, _outcome("no_rows"))
+        .when(F.size("unusable") > 0, _outcome("unusable_input", "unusable"))
     )
+    return _verdicts(_with_line_facts(headers, valid_features(lines_with_fields(lines, headers)), unusable), refusals)
 
 
 def admit_tolerantly(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """A ``verdict`` per upload: it must be readable and name the fields in any case or padding."""
     headers = read_headers(uploads, tolerant=True)
-    return _verdicts(_with_line_facts(headers, _with_cells(_data_lines(lines))), [])
+    return _verdicts(_with_line_facts(headers, _with_cells(_data_lines(lines))), _basic_refusals())
 
 
 def tolerant_features(rows: DataFrame) -> DataFrame:

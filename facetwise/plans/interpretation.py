@@ -30,6 +30,11 @@ def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.segment_errors(*_subject(spark, data_dir))
 
 
+def weak_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of two traits in which the model errs clearly more than overall."""
+    return errors.weak_segments(*_subject(spark, data_dir))
+
+
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the model's errors in dollars, which shows bias and heavy tails."""
     return errors.residual_histogram(*_subject(spark, data_dir))

@@ -5,7 +5,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetwise.domain import GRADES
+from facetwise.domain import FIELDS, GRADES
 from facetwise.errors import CheckFailedError, QualityWarning
 from facetwise.interpretation.errors import monthly_errors
 from facetwise.jobs import features, scoring, tracking, training, uploads
@@ -14,11 +14,12 @@ from facetwise.models import pricing
 from facetwise.models.base import PREDICTION
 from facetwise.models.selection import LIGHT_GRID
 from facetwise.models.stored import StoredModel
+from facetwise.operators.binning import histograms
 from facetwise.operators.frames import local_frame, spread
 from facetwise.operators.uploads import admit_strictly, column_types
 from facetwise.plans.inputs import new_output, raw_catalog
 from facetwise.sources.readers import read_table, table_path
-from facetwise.sources.storage import scratch_folder
+from facetwise.sources.storage import materialize, scratch_folder
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,13 @@ def score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_catalog(spark, table_path(data_dir, "stones_raw"), data_dir, scratch_folder(spark, "scoring"))
 
 
+def prediction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stored model's prices for the catalog are distributed: a first check of a scoring run."""
+    priced = pricing.price_catalog(raw_catalog(spark, data_dir).select(*FIELDS), StoredModel.load(spark, data_dir))
+    prices = materialize(priced.select(PREDICTION), "prices")
+    return histograms(prices, [PREDICTION], scoring.HISTOGRAM_BINS).drop("column_name")
+
+
 def mispriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's ten most overpriced and ten most underpriced stones."""
     return pricing.mispriced_listings(raw_catalog(spark, data_dir), StoredModel.load(spark, data_dir))
@@ -94,4 +102,5 @@ def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_uploads_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``score_uploads``, forgiving case and padding, and marking small stones."""
-    return _priced_lines(spark, data_dir, tolerant=True).select("upload_id", "line_no", *GRADES, "small_stone", PREDICTION)
+    priced = _priced_lines(spark, data_dir, tolerant=True)
+    return priced.select("upload_id", "line_no", *GRADES, "small_stone", PREDICTION)

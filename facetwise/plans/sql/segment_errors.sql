@@ -1,11 +1,5 @@
-WITH errors AS (
-    SELECT
-        ['0-0.5', '0.5-1', '1-1.5', '1.5-2', '2-2.5', '2.5+'][least(ceil(2 * carat), 6)::INT] AS carat, cut, color, clarity,
-        100 * abs(predicted_price - price) / price AS error, avg(error) OVER () AS overall
-    FROM ($priced_stones)
-)
 SELECT
     dimension, segment, count(*) AS n_rows, avg(error) AS mape_pct, mape_pct / nullif(max(overall), 0) AS ratio,
     row_number() OVER (ORDER BY mape_pct DESC, dimension, segment)::INT AS place
-FROM errors UNPIVOT (segment FOR dimension IN (carat, cut, color, clarity))
+FROM ($stone_errors) UNPIVOT (segment FOR dimension IN (carat, cut, color, clarity))
 GROUP BY dimension, segment

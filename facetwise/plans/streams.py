@@ -35,7 +35,8 @@ def quote_stream_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_stream_merge(spark: SparkSession, data_dir: str, files_per_delivery: int | None = None) -> DataFrame:
     """The feature table after all of the catalog's files have been merged into it."""
     output_dir = scratch_folder(spark, "feature-stream")
-    catalog.start_feature_merge(_arrivals(spark, data_dir, "stones_raw", files_per_delivery), output_dir).awaitTermination()
+    deliveries = _arrivals(spark, data_dir, "stones_raw", files_per_delivery)
+    catalog.start_feature_merge(deliveries, output_dir).awaitTermination()
     return catalog.feature_table(spark, output_dir).read().drop("stone")
 
 

@@ -1,16 +1,14 @@
 """Paths on any Hadoop file system, and scratch space that survives the loss of an executor."""
 
-import atexit
-import shutil
 import tempfile
-import threading
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_choosing_folder = threading.Lock()
+_RUN_FOLDER = f"facetwise-{uuid.uuid4().hex}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -51,25 +49,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out. It then gets a temporary folder, which is
-    removed when the program ends.
+    Only a local session may leave the setting out, and then uses this machine's temporary folder.
     """
-    context = spark.sparkContext
-    with _choosing_folder:
-        named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if named:
-            return named.rstrip("/")
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        made = tempfile.mkdtemp(prefix="facetwise-")
-        atexit.register(shutil.rmtree, made, ignore_errors=True)
-        context.setCheckpointDir(made)
-        return context.getCheckpointDir()
+    if named := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return named.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path inside this run's own folder, which is made here and removed when Spark exits."""
+    run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
+    file_system, location = _locate(spark, run_folder)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:

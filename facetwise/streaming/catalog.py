@@ -22,7 +22,13 @@ def feature_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(
         OutputFolder(spark, output_dir),
         "stone",
-        {"row_id": "bigint", **FEATURE_TYPES, "n_copies": "bigint", "last_listed_at": "timestamp", "stone": f"struct<{exact}>"},
+        {
+            "row_id": "bigint",
+            **FEATURE_TYPES,
+            "n_copies": "bigint",
+            "last_listed_at": "timestamp",
+            "stone": f"struct<{exact}>",
+        },
         combine={"row_id": F.least, "n_copies": operator.add, "last_listed_at": F.greatest},
     )
 
@@ -33,7 +39,11 @@ def delivered_stones(raw: DataFrame) -> DataFrame:
         cleaning.consistent_rows(raw)
         .where("price >= 1")
         .groupBy(*STONE_COLUMNS)
-        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_copies"), F.max("listed_at").alias("last_listed_at"))
+        .agg(
+            F.min("row_id").alias("row_id"),
+            F.count("*").alias("n_copies"),
+            F.max("listed_at").alias("last_listed_at"),
+        )
         .withColumns({"stone": F.struct(*STONE_COLUMNS), "volume": volume()})
         .select("row_id", *cleaning.stored_features(), "n_copies", "last_listed_at", "stone")
     )
@@ -51,7 +61,8 @@ def start_feature_merge(deliveries: DataFrame, output_dir: str, interval: str |
 
 def quality_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     counts = dict.fromkeys(("n_rows", "n_complete", "n_swapped", "n_contradicting"), "bigint")
-    return KeyedTable(OutputFolder(spark, output_dir), "listed_on", {"listed_on": "date", **counts, "usable_share": "double"})
+    types = {"listed_on": "date", **counts, "usable_share": "double"}
+    return KeyedTable(OutputFolder(spark, output_dir), "listed_on", types)
 
 
 def daily_quality(raw: DataFrame) -> DataFrame:

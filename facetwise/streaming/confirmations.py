@@ -41,7 +41,12 @@ def session_events(requests: DataFrame, decisions: DataFrame, model: StoredModel
     """
     first_state = F.when(F.col("rejected"), "rejected").when(F.size("notes") > 0, "awaiting").otherwise("ready")
     opened = quote(requests.withColumn("signature", form_signature()), model).select(
-        "session_id", F.col("submitted_at").alias("moment"), first_state.alias("state"), "signature", "request_id", PREDICTION
+        "session_id",
+        F.col("submitted_at").alias("moment"),
+        first_state.alias("state"),
+        "signature",
+        "request_id",
+        PREDICTION,
     )
     confirms = (F.col("choice") == "confirm") & F.col("shown").isNotNull()
     answered = decisions.where(confirms | (F.col("choice") == "decline")).select(

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from facetwise.operators.frames import local_frame
+from facetwise.operators.frames import aliased, local_frame
 from facetwise.sources.schemas import ddl
 from facetwise.sources.writers import OutputFolder
 
 TABLE = "table"
 CHECKPOINT = "checkpoint"
 CHANGES = "work/changes"
+UPDATES = "work/updates"
 STAGED = "work/staged"
 # Lies inside the staged folder, so that staging the next batch clears it.
 STAGED_MARK = "work/staged/_batch.json"
@@ -51,39 +52,45 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or update ``changes``, which has one row per key."""
-        changes = self.output.write_table(CHANGES, changes.select(*self.types))
-        if self.output.has(STAGED_MARK) and self.output.read_report(STAGED_MARK)["batch_id"] == batch_id:
-            self._publish(self._with_parts(STAGED))
-            return
-
-        first_part, n_parts = batch_id * PARTS_PER_BATCH, max(math.ceil(changes.count() / self.part_rows), 1)
-        new_part = first_part + F.pmod(F.xxhash64(self.key), F.lit(n_parts))
-        # Parts that an earlier attempt of this batch inserted are written again, not updated.
-        stored = self._with_parts(TABLE).where(F.col("part") < first_part)
-        touched = [part for [part] in stored.join(changes, self.key, "left_semi").select("part").distinct().collect()]
-        if not touched:
-            self._publish(changes.withColumn("part", new_part).hint("rebalance", "part"))
-            return
-
-        old = stored.where(F.col("part").isin(touched))
-        merged = self._merged(old, changes).withColumn("part", F.coalesce("part", new_part))
-        staged = self.output.write_table(STAGED, merged.hint("rebalance", "part"))
-        self.output.write_report(STAGED_MARK, {"batch_id": batch_id})
-        self._publish(staged)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        output, first_part = self.output, batch_id * PARTS_PER_BATCH
+        inserts = changes = output.write_table(CHANGES, changes.select(*self.types))
+        if batch_id > 0:
+            if not output.has(STAGED_MARK) or output.read_report(STAGED_MARK)["batch_id"] != batch_id:
+                # What an earlier attempt of this batch inserted is written again, not updated.
+                self._stage(self._with_parts(TABLE).where(F.col("part") < first_part), changes)
+                output.write_report(STAGED_MARK, {"batch_id": batch_id})
+            inserts = changes.join(self._with_parts(UPDATES), self.key, "left_anti")
+
+        n_parts = max(math.ceil(changes.count() / self.part_rows), 1)
+        parts = inserts.withColumn("part", first_part + F.pmod(F.xxhash64(self.key), F.lit(n_parts)))
+        if n_parts > 1:
+            parts = parts.hint("rebalance", "part")
+        self._publish(parts.unionByName(self._with_parts(STAGED)) if batch_id > 0 else parts)
+
+    def _stage(self, stored: DataFrame, changes: DataFrame) -> None:
+        """Store the new values of the known keys, and the parts that hold them as they will be."""
         names = [name for name in self.types if name != self.key]
         old, new = F.col("old"), F.col("new")
-
-        def value(name: str) -> Column:
-            updated = self.combine[name](old[name], new[name]) if name in self.combine else new[name]
-            return F.when(new.isNull(), old[name]).when(old.isNull(), new[name]).otherwise(updated).alias(name)
-
-        return (
-            stored.select(self.key, "part", F.struct(*names).alias("old"))
-            .join(changes.select(self.key, F.struct(*names).alias("new")), self.key, "full_outer")
-            .select(self.key, *map(value, names), "part")
+        # Sorting by the hash first is much faster than comparing composite keys.
+        keys = [F.xxhash64(self.key).alias("hash"), self.key]
+        known = (
+            stored.where(self._within_keys_of(changes))
+            .select(*keys, "part", F.struct(*names).alias("old"))
+            .join(changes.select(*keys, F.struct(*names).alias("new")), ["hash", self.key])
         )
+        values = {name: new[name] for name in names}
+        values |= {name: combine(old[name], new[name]) for name, combine in self.combine.items()}
+        updates = self.output.write_table(UPDATES, known.select(self.key, *aliased(values), "part"))
+
+        touched = [part for [part] in updates.select("part").distinct().collect()]
+        unchanged = stored.where(F.col("part").isin(touched)).join(updates, self.key, "left_anti")
+        self.output.write_table(STAGED, unchanged.unionByName(updates).hint("rebalance", "part"))
+
+    def _within_keys_of(self, changes: DataFrame) -> Column:
+        """Ids and days rise over time, so their range lets Parquet skip most old files."""
+        if self.types[self.key].startswith("struct"):
+            return F.lit(True)
+        return F.col(self.key).between(*changes.agg(F.min(self.key), F.max(self.key)).first())
 
     def _with_parts(self, name: str) -> DataFrame:
         schema = ddl({**self.types, "part": "bigint"})

@@ -3,7 +3,7 @@
 import itertools
 import math
 
-from facetwise.domain import GRADES, NUMBER_COLUMNS
+from facetwise.domain import GRADES, MEASURES, NUMBER_COLUMNS
 from tests.rows import HEADER, LINE, at, decision, listing, market, request, shown, stone
 
 # Above every id of the tables that these rows are added to.
@@ -15,7 +15,10 @@ NUMBER_TEXTS = [
     *(" 1.25", "1.25\n", "\x0b1.25\x0c", "+1.25", "125e-2", "1.250", "1.", ".5", "0", "-0", "0.0", "00.10", "-1"),
     *("0.2", "5.01", "5.0100001", "43", "79.0", "10.74", "58.9", "1e18", "9223372036854775808", "9" * 40 + ".0"),
 ]
-GRADE_TEXTS = [None, "", " ", "None", "ideal", " Ideal", "Ideal\n", "VERY GOOD", "Very  Good", "İdeal", "vs1", "d", "--"]
+GRADE_TEXTS = [
+    *(None, "", " ", "None", "--"),
+    *("ideal", " Ideal", "Ideal\n", "VERY GOOD", "Very  Good", "İdeal", "vs1", "d"),
+]
 
 
 def listings() -> list[dict]:
@@ -29,7 +32,7 @@ def listings() -> list[dict]:
 
 def stones() -> list[dict]:
     numbers = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -6.95, 0.2, 5.01, 10.74, 58.9, 31.8, 61.2, 1.25]
-    changes = [{name: value} for name in ("carat", "depth_pct", "table_pct", "x", "y", "z", "volume") for value in numbers]
+    changes = [{name: value} for name in (*MEASURES, "volume") for value in numbers]
     changes += [{name: text} for name in GRADES for text in GRADE_TEXTS]
     changes += [{"price": price} for price in (None, 0, -3, 250_000)]
     changes += [{"x": 0.0, "y": 0.0}, {"x": 0.0, "y": 0.0, "z": None}]
@@ -76,7 +79,10 @@ def uploaded_files() -> list[tuple[str | None, list[str]]]:
         (HEADER + ',"a,""b""",', [f"{LINE},{remark},", f'{LINE},"","7"']),
         (HEADER, ["1.25,Premium,F,VS1,61.2,58,6.91,6.95,", "1.25,Premium,F,VS1,61.2,58,,6.95,4.24"]),
         (HEADER.replace(",", ";"), [LINE.replace(",", ";")]),
-        (HEADER.upper().replace(",", " , "), ["0.5, very good ,f,\tvvs1,99,1,-5,5,3", "9,Id\xe9al, ,NA,,,1e100,1e100,1e100"]),
+        (
+            HEADER.upper().replace(",", " , "),
+            ["0.5, very good ,f,\tvvs1,99,1,-5,5,3", "9,Id\xe9al, ,NA,,,1e100,1e100,1e100"],
+        ),
         ("whole,big,signed,gap", ["1,9223372036854775807,+5,1", "007,9223372036854775808, -9223372036854775808 "]),
     ]
 
@@ -101,7 +107,8 @@ def requests() -> list[dict]:
     changes = [{name: text} for name in ("carat", "x", "depth_pct") for text in NUMBER_TEXTS]
     changes += [{"cut": text} for text in GRADE_TEXTS] + [{"x": "6.95", "y": "6.91"}]
     odd = [request(2 * FIRST_ID + no, FIRST_ID, no, **change) for no, change in enumerate(changes)]
-    held = [request(FIRST_ID + no, FIRST_ID + 1, minute, carat="0.9") for no, minute in enumerate((0, 0, 10, 20, 30, 5000))]
+    minutes = 0, 0, 10, 20, 30, 5000
+    held = [request(FIRST_ID + no, FIRST_ID + 1, minute, carat="0.9") for no, minute in enumerate(minutes)]
     return odd + held * 2 + [held[2]] * 200
 
 
@@ -134,7 +141,7 @@ def runs() -> list[dict]:
         *('{"MAPE_PCT": 3}', '{"inner": {"mape_pct": 3}}', ' {"mape_pct": 3e0}\n', '{"mape_pct": " 2.5 "}'),
         *('{"mape_pct": -1}', '{"mape\\u005fpct": 6, "Mape_Pct": 1}'),
     ]
-    params = [{"param_name": "b", "param_text": None}, {"param_name": None, "param_text": "x"}, {"param_name": "B", "param_text": "1"}]
+    params = [{"param_name": name, "param_text": text} for name, text in [("b", None), (None, "x"), ("B", "1")]]
     rows = [
         {"model_name": name, "finished_at": at(0), "params": own, "metrics_json": text}
         for no, (text, own) in enumerate(zip(files, itertools.cycle([params, None, []])))
@@ -150,7 +157,8 @@ def estimates() -> list[dict]:
 
     def tried(name: str, phase: str, fold: int | None, members: list[int], values: list[float | None]) -> list[dict]:
         shared = {"study_id": FIRST_ID, "model_name": name, "phase": phase, "fold": fold}
-        return [shared | {"stone_id": member, "estimate": value} for member, value in zip(members, itertools.cycle(values))]
+        pairs = zip(members, itertools.cycle(values))
+        return [shared | {"stone_id": member, "estimate": value} for member, value in pairs]
 
     return [
         *tried("perfect", "train", None, constant_price, [9100.0]),

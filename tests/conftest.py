@@ -6,6 +6,7 @@ import pytest
 from facetwise.models.stored import StoredModel
 from facetwise.session import get_session
 from tests import awkward, rows
+from tests.settings import spark_setting
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +56,5 @@ def awkward_dir(spark, small_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def without_broadcast(spark):
     """Make every lookup count as too large to broadcast, as it would be on a cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield

@@ -65,8 +65,8 @@ def test_price_violins(spark, awkward_dir, stones):
 def test_a_grid_far_coarser_than_the_kernel_sees_its_tails(spark):
     values = np.append(np.random.default_rng(3).normal(0, 1, 3000), 900.0)
     rows = [("spike", value) for value in values.tolist()] + [("constant", 1.0)] * 3
-    curves = density.density_curves(local_frame(spark, rows, "name string, value double"), ["name"], 20, margin_ranges=0.5)
-    curve = to_pandas(curves)
+    frame = local_frame(spark, rows, "name string, value double")
+    curve = to_pandas(density.density_curves(frame, ["name"], 20, margin_ranges=0.5))
     assert set(curve.name) == {"spike"}
     assert_curve(curve.grid_value.to_numpy(), curve.density.to_numpy(), values)
 

@@ -61,7 +61,8 @@ def test_csv_cells_survive_a_round_trip(spark, records):
 
     lines = [",".join(map(written, record)) for record in records]
     assert all(evaluate(spark, csv_lines.is_well_formed, lines))
-    assert evaluate(spark, lambda line: F.transform(csv_lines.written_cells(line), csv_lines.cell_text), lines) == records
+    cells = evaluate(spark, lambda line: F.transform(csv_lines.written_cells(line), csv_lines.cell_text), lines)
+    assert cells == records
 
 
 def test_broken_quoting_is_noticed(spark):
@@ -69,7 +70,8 @@ def test_broken_quoting_is_noticed(spark):
 
 
 def test_json_numbers_need_one_whole_valid_object(spark):
-    usable = {'{"k": 1.5}': 1.5, '{"k": "2"}': 2.0, '{"k": 1, "k": 3}': 3.0, json.dumps({"pad": "x" * 10**6, "k": 4}): 4.0}
+    long = json.dumps({"pad": "x" * 10**6, "k": 4})
+    usable = {'{"k": 1.5}': 1.5, '{"k": "2"}': 2.0, '{"k": 1, "k": 3}': 3.0, long: 4.0}
     unusable = ['{"k": 1} 2', '{"k": 1},', '{"k": 1, "r": NaN}', '{"k": 1,}', '{"k": 1, "s": "\\q"}', '[{"k": 1}]', " "]
     found = evaluate(spark, lambda document: json_number(document, "k"), [*usable, *unusable])
     assert found == [*usable.values(), *[None] * len(unusable)]
@@ -98,7 +100,8 @@ def test_f_tail_matches_closed_forms(spark):
     cases = [(ratio, 2.0, within) for ratio in (0.0, 0.3, 4.0, 900.0) for within in (1.0, 7.0, 60.0)]
     table = local_frame(spark, [*cases, (3.0, 1.0, 1.0), (None, 0.0, 3.0)], "f double, a double, b double")
     tails = [tail for [tail] in table.select(f_tail(*map(F.col, "fab"))).collect()]
-    assert tails[:-2] == pytest.approx([(1 + 2 * ratio / within) ** (-within / 2) for ratio, _, within in cases], rel=1e-10, abs=0)
+    expected = [(1 + 2 * ratio / within) ** (-within / 2) for ratio, _, within in cases]
+    assert tails[:-2] == pytest.approx(expected, rel=1e-10, abs=0)
     assert tails[-2:] == [pytest.approx(1 / 3), None]
 
 

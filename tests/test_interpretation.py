@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -28,7 +29,8 @@ def random_nodes(seed: int) -> list[dict]:
 
     def grow(node_id: int, root_id: int, depth: int) -> int:
         node = {"node_id": node_id, "root_id": root_id, "is_leaf": depth == 0, "input_no": 0, "threshold": 0.0}
-        node |= {"left_id": node_id, "right_id": node_id, "leaf_value": random.normal(2, 0.1), "n_rows": int(random.integers(1, 50))}
+        node |= {"left_id": node_id, "right_id": node_id}
+        node |= {"leaf_value": random.normal(2, 0.1), "n_rows": int(random.integers(1, 50))}
         if depth:
             input_no = int(random.choice(list(THRESHOLDS)))
             node |= {"input_no": input_no, "threshold": float(random.choice(THRESHOLDS[input_no]))}
@@ -75,7 +77,8 @@ def shapley_matrix(inputs: np.ndarray) -> np.ndarray:
 
 def store_model(folder, nodes) -> str:
     rows.write(folder, "model_nodes", nodes)
-    rows.write(folder, "model_inputs", [{"input_no": no, "input_name": name, "fill_value": 1.0} for no, name in enumerate(INPUTS)])
+    inputs = [{"input_no": no, "input_name": name, "fill_value": 1.0} for no, name in enumerate(INPUTS)]
+    rows.write(folder, "model_inputs", inputs)
     return str(folder)
 
 
@@ -112,7 +115,8 @@ def test_interaction_strengths(stones, inputs, toy_model):
         assert (row.place is None) == (row.input_a == row.input_b)
     ranked = sorted((row for row in found if row.place), key=lambda row: row.place)
     assert [row.place for row in ranked] == list(range(1, 22))
-    assert ranked == sorted(ranked, key=lambda row: (-row.mean_abs, INPUTS.index(row.input_a), INPUTS.index(row.input_b)))
+    order = [(-row.mean_abs, INPUTS.index(row.input_a), INPUTS.index(row.input_b)) for row in ranked]
+    assert order == sorted(order)
 
 
 def test_a_saved_model_reloads_unchanged(spark, stones, toy_model, tmp_path):
@@ -151,7 +155,8 @@ def test_shuffling_losses_match_their_expectation(spark, model, monkeypatch, han
     base = shortfalls(columns)
     for field in FIELDS:
         # Over all rotations, every stone receives every value exactly once.
-        expected = np.mean([shortfalls(columns | {field: np.roll(columns[field], by)}) for by in range(400)], axis=0) - base
+        rotations = (columns | {field: np.roll(columns[field], by)} for by in range(400))
+        expected = np.mean(list(map(shortfalls, rotations)), axis=0) - base
         for metric, base_score, loss in zip(("mape_pct", "mae", "r2"), (base[0], base[1], 1 - base[2]), expected):
             row = found.loc[field, metric]
             assert row.base_score == pytest.approx(base_score)
@@ -159,8 +164,8 @@ def test_shuffling_losses_match_their_expectation(spark, model, monkeypatch, han
 
 
 def test_shuffling_repeats_and_ties_share_their_place(spark, stones, tmp_path):
-    [stump_root] = (node for node in NODES.values() if sum(other["root_id"] == node["node_id"] for other in NODES.values()) == 3)
-    stump = [node | {"input_no": 0, "threshold": 1.0} for node in NODES.values() if node["root_id"] == stump_root["node_id"]]
+    tree_sizes = Counter(node["root_id"] for node in NODES.values())
+    stump = [node | {"input_no": 0, "threshold": 1.0} for node in NODES.values() if tree_sizes[node["root_id"]] == 3]
     model = StoredModel.load(spark, store_model(tmp_path, stump))
     found = permutation.permutation_importance(stones, model).collect()
     assert found == permutation.permutation_importance(stones.repartition(3), model).collect()

@@ -1,7 +1,6 @@
 """What the batch jobs read, write, report and refuse."""
 
 import csv
-import json
 import math
 from pathlib import Path
 
@@ -19,6 +18,7 @@ from facetwise.sources.storage import scratch_folder
 from facetwise.sources.writers import OutputFolder
 from tests import rows
 from tests.comparison import assert_same_rows
+from tests.settings import spark_setting
 
 
 @pytest.fixture
@@ -48,7 +48,8 @@ def test_features_from_a_csv_with_one_row_for_each_fault(spark, tmp_path, output
 
 def test_a_rerun_replaces_the_features_unless_a_rule_fails(spark, tmp_path, output):
     def build(name: str, listings: list[dict], **options):
-        return features.build_features(spark, rows.write(tmp_path, "stones_raw", listings, name), output.root, **options)
+        catalog = rows.write(tmp_path, "stones_raw", listings, name)
+        return features.build_features(spark, catalog, output.root, **options)
 
     build("first", [rows.listing(1)])
     build("second", [rows.listing(2)])
@@ -108,13 +109,15 @@ def test_layers_report_what_they_drop_and_cleaning_twice_changes_nothing(spark,
 
     clean = layers.build_clean_layer(spark, output.path(layers.TYPED), output.root, id_column="row_id")
     assert output.read_report(layers.CLEAN_REPORT) == {"duplicate_rows": 1, "swapped_rows": 1, "kept_rows": 2}
-    assert_same_rows(layers.build_clean_layer(spark, output.path(layers.CLEAN), str(tmp_path), id_column="row_id"), clean)
+    again = layers.build_clean_layer(spark, output.path(layers.CLEAN), str(tmp_path), id_column="row_id")
+    assert_same_rows(again, clean)
 
 
 def test_profile_takes_kinds_from_any_schema(spark, tmp_path, output):
     table = spark.range(4).selectExpr("int(id div 2) AS half", "'same' AS word", "double('nan') AS void")
-    table.write.parquet(str(tmp_path / "any"))
-    profile = {row.column_name: row for row in reports.profile_table(spark, str(tmp_path / "any"), output.root).collect()}
+    path = str(tmp_path / "any")
+    table.write.parquet(path)
+    profile = {row.column_name: row for row in reports.profile_table(spark, path, output.root).collect()}
     assert (profile["half"].kind, profile["half"].median, profile["half"].n_zero) == ("numeric", 0.5, 2)
     assert (profile["word"].top_label, profile["word"].mean) == ("same", None)
     assert (profile["void"].n_missing, profile["void"].n_distinct, profile["void"].q1) == (4, 0, None)
@@ -149,7 +152,8 @@ def test_every_diagnosis_comes_with_reasons_and_advice(spark, small_dir, output)
 def test_scoring_keeps_every_row_and_cell_of_a_csv(spark, small_dir, tmp_path, output):
     names = ["shop.note", *FIELDS, "volume"]
     records = [rows.FORM | {"shop.note": ' a, "b" '}, rows.FORM, rows.FORM | {"carat": " n/a", "volume": "big"}]
-    priced = scoring.score_catalog(spark, write_csv(tmp_path / "new.csv", names, records), small_dir, output.root, also_csv=True)
+    catalog = write_csv(tmp_path / "new.csv", names, records)
+    priced = scoring.score_catalog(spark, catalog, small_dir, output.root, also_csv=True)
     found = priced.collect()
     assert priced.columns == [*names, "predicted_price"]
     assert [list(row)[:-1] for row in found] == [[record.get(name) for name in names] for record in records]
@@ -185,7 +189,8 @@ def test_admitted_uploads_come_back_as_csv_in_their_own_order(spark, small_dir,
     header, *records = csv.reader(returned.read_text().splitlines())
     assert header == ["sku", *FIELDS, "predicted_price"]
     assert [record[0] for record in records] == [f"{no}, boxed" for no in range(30)] + ["short"]
-    assert [float(record[10]) for record in records] == [row.predicted_price for row in priced.orderBy("line_no").collect()]
+    prices = [row.predicted_price for row in priced.orderBy("line_no").collect()]
+    assert [float(record[10]) for record in records] == prices
 
     verdicts = output.read_table(uploads.VERDICTS)
     assert verdicts.where("upload_id = 2").first()[1:3] == ("missing_columns", list(FIELDS[2:]))
@@ -195,6 +200,20 @@ def test_admitted_uploads_come_back_as_csv_in_their_own_order(spark, small_dir,
     assert in_parts.where(F.col("text").startswith("sku,")).count() == 4
 
 
+def test_csv_files_become_upload_tables_in_their_own_order(spark, tmp_path, output):
+    files = {"long.csv": ["n", *map(str, range(3000))], "odd name %.csv": ["a,b", "", '"open'], "bare.csv": ["a"]}
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\r\n".join(lines))
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        headers, lines = map(spark.read.parquet, uploads.import_uploads(spark, str(tmp_path / "in"), output.root))
+    ordered = lines.orderBy("line_no").collect()
+    assert files == {
+        upload.file_name: [upload.header_line, *(row.line_text for row in ordered if row.upload_id == upload.upload_id)]
+        for upload in headers.collect()
+    }
+
+
 def test_stored_preprocessing_applies_to_new_rows(spark, output):
     train = [rows.stone(no, carat=carat, volume=None, color="") for no, carat in enumerate((1.0, 3.0, None, math.inf))]
     modelling.learn_preprocessing(rows.frame(spark, "stone_features", train), output)

@@ -8,17 +8,18 @@ import pytest
 from facetwise.errors import CheckFailedError, QualityWarning
 from facetwise.jobs import modelling
 from facetwise.models import experiments, selection
-from facetwise.models.boosting import DEEP, BoostedTrees, settings_grid
+from facetwise.models.ensembles import DEEP, BoostedTrees, settings_grid
 from facetwise.models.linear import CaratLine, HedonicRegressor
 from facetwise.models.neighbours import NearestNeighbours
 from facetwise.models.rate_card import ResidualRateCard
 from facetwise.operators.trials import fold_scores
+from facetwise.plans import regressors
 from facetwise.plans import selection as queries
 from facetwise.plans.inputs import priced_estimates, standing_split
 from facetwise.plans.trials import fold_anova
 from facetwise.sources.writers import OutputFolder
 from tests import rows
-from tests.comparison import to_pandas
+from tests.comparison import scores_of, to_pandas
 
 
 @pytest.fixture
@@ -71,6 +72,21 @@ def test_more_data_helps_both_models(spark, small_dir):
     assert 0 < last.train_std < first.train_std
 
 
+def test_baselines_are_scored_as_their_own_predictions_are(spark, awkward_dir):
+    stones = to_pandas(standing_split(spark, awkward_dir))
+    train = stones[stones.side == "train"]
+    priced = {
+        "mean": stones.assign(predicted_price=train.price.mean()),
+        "carat_line": stones.assign(predicted_price=np.polyval(np.polyfit(train.carat, train.price, 1), stones.carat)),
+        "residual_rate_card": to_pandas(regressors.residual_rate_card(spark, awkward_dir)).merge(stones),
+        "log_linear_model": to_pandas(regressors.log_linear_model(spark, awkward_dir)),
+    }
+    found = queries.baseline_comparison(spark, awkward_dir).collect()
+    assert len(found) == 8
+    for name, side, *scores in found:
+        assert scores == pytest.approx(list(scores_of(priced[name][priced[name].side == side]).values()), abs=1e-9)
+
+
 def test_tuning_equals_cross_validating_each_setting_alone(stones):
     grid = settings_grid(DEEP, trees=(3, 20), max_depth=(2,), learning_rate=(0.01, 0.3))
     design = experiments.with_full_fit(experiments.fold_design(stones), stones)
@@ -99,14 +115,14 @@ def test_tuned_finalists_are_accurate_and_one_wins(spark, small_dir):
 
 
 def test_selection_discards_the_weak_and_the_overfitted(spark, stones, tmp_path):
-    regressors = {
+    candidates = {
         "weak": CaratLine(flat=True),
         "overfitted": NearestNeighbours(k=1),
         "card": ResidualRateCard(),
         "formula": HedonicRegressor(),
     }
     output = OutputFolder(spark, str(tmp_path))
-    tried = modelling.select_model(regressors, stones, output)
+    tried = modelling.select_model(candidates, stones, output)
     assert {name: len(own.fold_r2) for name, own in tried.items() if own.kept} == {"card": 5, "formula": 5}
     report = output.read_report(modelling.SELECTION_REPORT)
     assert report["winner"] == max(("card", "formula"), key=lambda name: np.mean(tried[name].fold_r2))
