@@ -20,7 +20,7 @@ from facetwise.models.stored import StoredModel
 from facetwise.models.trees import Scorer
 from facetwise.operators.frames import aliased, local_frame
 from facetwise.operators.moments import moments
-from facetwise.session import concurrently
+from facetwise.session import concurrently, parallelism
 
 REPEATS = 30
 HAND_ROWS = 4096
@@ -87,7 +87,7 @@ def _shuffle_losses(
     if prices is None:
         return {}
     scorer, hands = Scorer(model.ensemble), math.ceil(prices.n / HAND_ROWS)
-    tasks = min(hands, int(stones.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(hands, parallelism(stones.sparkSession))
     losses = (
         _numeric_fields(stones)
         .withColumn("hand", F.pmod(F.xxhash64(F.lit(seed), "stone_id"), F.lit(hands)).cast("int"))

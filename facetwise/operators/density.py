@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from facetwise.operators.frames import attach, key_fields, local_frame, melt_numbers
 from facetwise.operators.moments import Moments, moments
+from facetwise.session import parallelism
 
 # Cell widths in kernel standard deviations. Merging a cell's rows changes a density by at most
 # width^2 / 8 of its peak per axis: 0.05% for curves and 1.6% for maps.
@@ -131,7 +132,7 @@ def density_maps(frame: DataFrame, columns: Sequence[str], against: str, points:
             F.expr("floor((other - y_axis.start - slope * (value - x_axis.start)) / (cell * y_axis.h))"),
         )
         .agg(F.avg("value").alias("x"), F.avg("other").alias("y"), F.count("*").alias("n"))
-        .repartition(frame.sparkSession.sparkContext.defaultParallelism)
+        .repartition(parallelism(frame.sparkSession))
     )
     point = F.expr(f"(map_no * {points} + x_no) * {points} + y_no").alias("point")
     summed = (

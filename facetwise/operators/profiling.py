@@ -11,7 +11,7 @@ from facetwise.functions.text import MISSING_LABEL, is_missing, present_text
 from facetwise.functions.values import present_values, to_number
 from facetwise.operators.frames import aliased, local_frame, melt, melt_numbers
 from facetwise.operators.quantiles import QUARTILES, column_quantiles
-from facetwise.session import concurrently
+from facetwise.session import concurrently, parallelism
 
 PROFILE_SCHEMA = """
     column_name string, kind string, n_present bigint, n_missing bigint, n_distinct bigint,
@@ -41,9 +41,9 @@ def per_column(
     return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def one_task_per_core(frame: DataFrame) -> DataFrame:
-    """Bound the number of partial sketches that the last task of an aggregate has to merge."""
-    return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+def in_one_wave(frame: DataFrame) -> DataFrame:
+    """Scan in one wave of tasks, which bounds the partial sketches that an aggregate has to merge."""
+    return frame.coalesce(parallelism(frame.sparkSession))
 
 
 def sketch_summary(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,7 +62,7 @@ def sketch_summary(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
             "max_value": F.max(name),
         }
 
-    return per_column(one_task_per_core(numbers), columns, summary)
+    return per_column(in_one_wave(numbers), columns, summary)
 
 
 def label_frequencies(frame: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:

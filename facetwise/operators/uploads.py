@@ -15,6 +15,7 @@ from facetwise.functions.values import holds, names_where
 from facetwise.operators.cleaning import parse_numbers, valid_features
 from facetwise.operators.frames import compute_once
 from facetwise.operators.joins import lookup_join
+from facetwise.session import parallelism
 
 RESERVED_COLUMN = "predicted_price"
 ADMITTED = "admitted"
@@ -172,10 +173,9 @@ def returned_files(priced: DataFrame, headers: DataFrame, lines_per_part: int =
         .join(headers, "upload_id")
         .select("upload_id", "part", F.concat("header_line", F.lit(f",{RESERVED_COLUMN}")).alias("text"))
     )
-    tasks = int(priced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         body.unionByName(heads, allowMissingColumns=True)
-        .repartition(tasks, "upload_id", "part")
+        .repartition(parallelism(priced.sparkSession), "upload_id", "part")
         .sortWithinPartitions("upload_id", "part", F.asc_nulls_first("line_no"))
         .drop("line_no")
     )
