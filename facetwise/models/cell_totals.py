@@ -9,7 +9,8 @@ through the row count and the summed target of each cell in the grid of bins. So
 3. each fold and setting is grown in a task of its own, from the totals of its cells.
 
 Every row counts, and a task's input is bounded by the grid (3.4 million cells by default, most
-of them empty), whatever the number of rows.
+of them empty), whatever the number of rows. For finer bins, and the passes that they cost, use
+Spark ML's learners through ``facetwise.models.spark_ml``.
 """
 
 import math
