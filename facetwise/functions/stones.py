@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from facetwise.domain import GRADE_SCALES, GRADES, MEASURE_RANGES, MEASURES, NUMERIC_INPUTS
 from facetwise.functions.text import ascii_lower, present_text, trimmed
+from facetwise.functions.values import choose
 
 UNKNOWN_RANK = -1
 
@@ -88,8 +89,8 @@ def grade_rank(grade: str) -> Column:
 
 def rank_of_label(grade: Column, label: Column) -> Column:
     """The rank in a long table whose rows name their grade; null off the scale."""
-    ranks = (F.when(grade == name, rank_on_scale(label, scale)) for name, scale in GRADE_SCALES.items())
-    return F.nullif(F.coalesce(*ranks), F.lit(UNKNOWN_RANK))
+    ranks = {name: rank_on_scale(label, scale) for name, scale in GRADE_SCALES.items()}
+    return F.nullif(choose(grade, ranks), F.lit(UNKNOWN_RANK))
 
 
 def canonical_label(text: Column, scale: Sequence[str]) -> Column:

@@ -40,6 +40,11 @@ def holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def choose(key: Column, options: Mapping[str, Column]) -> Column:
+    """The option that ``key`` names, or null if there is none."""
+    return F.coalesce(*(F.when(key == name, option) for name, option in options.items()), F.lit(None))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the order given."""
     names = F.array(*(F.when(condition, name).otherwise("") for name, condition in conditions.items()))

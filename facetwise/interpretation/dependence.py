@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from facetwise.domain import GRADE_SCALES, INPUTS
 from facetwise.functions.stones import volume
+from facetwise.functions.values import choose
 from facetwise.functions.vectorized import in_chunks, to_matrix
 from facetwise.models.stored import StoredModel
 from facetwise.models.trees import Scorer
@@ -73,7 +74,7 @@ def partial_dependence(
 def grade_dependence(stones: DataFrame, model: StoredModel) -> DataFrame:
     """The mean price at each label of each grade, and the step up from the next worse label."""
     ranks = {grade: np.arange(len(scale), dtype=float) for grade, scale in GRADE_SCALES.items()}
-    scale = F.coalesce(*(F.when(F.col("input_name") == grade, F.lit(list(own))) for grade, own in GRADE_SCALES.items()))
+    scale = choose(F.col("input_name"), {grade: F.lit(list(labels)) for grade, labels in GRADE_SCALES.items()})
     next_worse = F.lag("mean_price").over(Window.partitionBy("input_name").orderBy("point_no"))
     return mean_prices(stones, model, ranks).select(
         F.col("input_name").alias("grade"),

@@ -23,7 +23,7 @@ from facetwise.functions.stones import all_of, depth_gap, is_swapped, is_valid,
 from facetwise.functions.text import is_missing, read_number
 from facetwise.functions.values import finite, holds, names_where, present_values
 from facetwise.operators.frames import aliased, compute_once, melt
-from facetwise.operators.joins import lookup_join
+from facetwise.operators.joins import lookup_join, measured
 from facetwise.sources.schemas import FEATURE_TYPES
 from facetwise.sources.storage import materialize
 
@@ -121,7 +121,7 @@ def rejected_rows(raw: DataFrame, depth_tolerance: float = CLEANING_DEPTH_TOLERA
         .when(contradicts_lengths(depth_tolerance), "geometry")
     )
     return (
-        lookup_join(judged, repeated, STONE_COLUMNS, "left")
+        lookup_join(judged, measured(repeated), STONE_COLUMNS, "left")
         .select(
             "row_id",
             "source_id",

@@ -55,11 +55,12 @@ def melt(
     values: Mapping[str, Column] | Sequence[str],
     name: str = "column_name",
     value: str = "value",
-    keep: Sequence[str | Column] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per input row and entry of ``values``, nulls included."""
     columns = aliased(values) if isinstance(values, Mapping) else list(values)
-    return frame.unpivot(list(keep), columns, name, value)
+    # With fresh aliases, two uses of the result in one plan compare equal and share their shuffle.
+    return frame.unpivot([F.col(kept).alias(kept) for kept in keep], columns, name, value)
 
 
 def melt_numbers(

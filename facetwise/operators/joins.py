@@ -6,11 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetwise.operators.frames import estimated_bytes
+from facetwise.session import parallelism
+from facetwise.sources.storage import materialize
 
 # The most tasks over which one hot key is spread, and the most keys treated as hot.
 MAX_LANES = 1024
 
 
+def _fits_broadcast(frame: DataFrame) -> bool:
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= limit
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """Give a lookup that is aggregated from a large table its true size.
+
+    Spark takes an aggregate to be as large as its input. Stored, it may prove small enough to
+    broadcast, which spares the other side its shuffle.
+    """
+    return summary if _fits_broadcast(summary) else materialize(summary, "lookup")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -20,11 +36,10 @@ def lookup_join(
     keys that would overfill a task; their rows are dealt over many lanes, and their lookup rows
     are repeated in each. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold():
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    width = min(max(settings.numShufflePartitions(), 2), MAX_LANES)
+    width = min(max(parallelism(rows.sparkSession), 2), MAX_LANES)
     key_hash = F.xxhash64(*keys)
     [hot] = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / width).first()
     lanes = F.when(key_hash.isin(hot), width).otherwise(1)
@@ -44,28 +59,32 @@ def latest_at_or_before(
     A key's timeline is cut into periods that are sorted separately, and each period inherits
     the last mark of the earlier ones, so a busy key is never sorted in one task.
     """
+    asked = moments.select(key, time, F.lit(True).alias("_asked"))
     timeline = (
-        marks.select(key, time, F.struct(time, mark).alias("_mark"), F.lit(False).alias("_asked"))
-        .unionByName(moments.select(key, time, F.lit(True).alias("_asked")), allowMissingColumns=True)
+        asked.unionByName(marks.select(key, time, mark), allowMissingColumns=True)
         .groupBy(key, time)
-        .agg(F.max("_mark").alias("_mark"), F.max("_asked").alias("_asked"))
-        .withColumn("_period", F.floor(F.unix_seconds(time) / period_seconds))
+        .agg(F.max(mark).alias(mark), F.max("_asked").alias("_asked"))
+        .select(
+            key,
+            time,
+            "_asked",
+            F.floor(F.unix_seconds(time) / period_seconds).alias("_period"),
+            F.when(F.col(mark).isNotNull(), F.struct(time, mark)).alias("_mark"),
+        )
     )
     earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
+    # Without a time, an opening row sorts first in its period.
+    openings = (
         timeline.groupBy(key, "_period")
-        .agg(F.max("_mark").alias("_last"), F.max("_asked").alias("_needed"))
-        .withColumn("_inherited", F.max("_last").over(earlier))
+        .agg(F.max("_mark").alias("_mark"), F.max("_asked").alias("_needed"))
+        .withColumn("_mark", F.max("_mark").over(earlier))
         .where("_needed")
+        .drop("_needed")
     )
-    so_far = (
-        Window.partitionBy(key, "_period")
-        .orderBy(time)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = Window.partitionBy(key, "_period").orderBy(time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        timeline.join(inherited, [key, "_period"])
-        .withColumn(mark, F.coalesce(F.max("_mark").over(so_far), "_inherited")[mark])
+        timeline.unionByName(openings, allowMissingColumns=True)
+        .withColumn(mark, F.max("_mark").over(so_far)[mark])
         .where(F.col("_asked") & F.col(mark).isNotNull())
         .select(key, time, mark)
     )

@@ -25,46 +25,42 @@ SUB_SLABS_PER_PASS = 1 << 18
 def slab_of(value: Column) -> Column:
     """The number of a finite value's slab. It never falls as the value rises; 0 for null."""
     magnitude = F.floor((F.log(F.abs(value.cast("double"))) - LOWEST_LOG) * SLABS_PER_LOG_UNIT)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+    return F.coalesce(F.signum(value).cast("bigint") * magnitude, F.lit(0))
 
 
-def running_totals(
-    tally: DataFrame, by: Sequence[str], weights: Sequence[str], wanted: Column | None = None
-) -> DataFrame:
+def running_totals(tally: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Add ``<weight>_through``, the sum up to each ``value``, and the group's ``<weight>_total``.
 
-    ``tally`` has one row per group and ``value``; there may be any number of groups, of any
-    size. ``wanted`` keeps only the slabs for which it holds, and may refer to a slab's
-    ``<weight>``, ``<weight>_before`` and ``<weight>_total``.
+    ``tally`` has one row per group and ``value``; there may be any number of groups, of any size.
+    Each slab gets an opening row with the weight of all earlier slabs, and is summed on its own.
     """
     slabbed = tally.withColumn("_slab", slab_of(F.col("value")))
-    slab_key = [*by, "_slab"]
-    across = Window.partitionBy(*by).orderBy("_slab")
-    so_far = across.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slabs = (
-        slabbed.groupBy(*slab_key)
+    slabs = Window.partitionBy(*by).orderBy("_slab")
+    earlier_slabs = slabs.rowsBetween(Window.unboundedPreceding, -1)
+    all_slabs = slabs.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openings = (
+        slabbed.groupBy(*by, "_slab")
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .withColumns(
-            {f"{weight}_before": F.sum(weight).over(so_far) - F.col(weight) for weight in weights}
-            | {f"{weight}_total": F.sum(weight).over(whole) for weight in weights}
+        .select(
+            *by,
+            "_slab",
+            F.lit(True).alias("_opening"),
+            *(F.sum(weight).over(earlier_slabs).alias(weight) for weight in weights),
+            *(F.sum(weight).over(all_slabs).alias(f"{weight}_total") for weight in weights),
         )
     )
-    if wanted is not None:
-        slabs = slabs.where(wanted)
-    within = (
-        Window.partitionBy(*slab_key)
-        .orderBy("value")
+    so_far = (
+        Window.partitionBy(*by, "_slab")
+        .orderBy(F.asc_nulls_last("_opening"), "value")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    through = {
-        f"{weight}_through": F.col(f"{weight}_before") + F.sum(weight).over(within)
-        for weight in weights
-    }
+    through = {f"{weight}_through": F.sum(weight).over(so_far) for weight in weights}
+    totals = {f"{weight}_total": F.max(f"{weight}_total").over(so_far) for weight in weights}
     return (
-        slabbed.join(slabs.drop(*weights), slab_key)
-        .withColumns(through)
-        .drop("_slab", *(f"{weight}_before" for weight in weights))
+        slabbed.unionByName(openings, allowMissingColumns=True)
+        .withColumns(through | totals)
+        .where("_opening IS NULL")
+        .drop("_slab", "_opening")
     )
 
 

@@ -69,12 +69,9 @@ def grouped_quantiles(tally: DataFrame, by: Sequence[str], shares: Sequence[Frac
         low, high = (f"min(if(n_through > {place}, value, null))" for place in (below, above))
         return f"{low} + ({high} - {low}) * ({weight})"
 
-    holds_a_place = " OR ".join(
-        f"(n_before <= {above} AND {below} < n_before + n)" for below, above, _ in places
-    )
     values = ", ".join(interpolated(*place) for place in places)
     return (
-        running_totals(tally, by, ["n"], F.expr(holds_a_place))
+        running_totals(tally, by, ["n"])
         .groupBy(*by, "n_total")
         .agg(F.expr(f"array({values})").alias("quantiles"))
         .drop("n_total")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from facetwise.functions.stones import stratum
 from facetwise.jobs.reports import vet_splits
 from facetwise.operators import split_checks, splitting
-from facetwise.operators.frames import spread
 from facetwise.plans.inputs import all_stones, proposed_splits, sound_stones
 from facetwise.sources.readers import table_path
 from facetwise.sources.storage import scratch_folder
@@ -70,4 +69,4 @@ def unseen_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictive_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each input alone predicts the price on either side of each split."""
-    return split_checks.power_by_side(spread(proposed_splits(spark, data_dir)))
+    return split_checks.power_by_side(proposed_splits(spark, data_dir))

@@ -16,5 +16,5 @@ SELECT
     list_avg(fold_scores) AS cv_mean,
     list_stddev_samp(fold_scores) AS cv_std,
     max(score) FILTER (fit = -1 AND side = 'test') AS test_score
-FROM scores
+FROM (SELECT unnest(['mae', 'rmse', 'mape_pct', 'r2']) AS metric) LEFT JOIN scores USING (metric)
 GROUP BY metric

@@ -14,7 +14,7 @@ from facetwise.functions.forms import form_signature, signature_of
 from facetwise.models.base import PREDICTION
 from facetwise.models.pricing import quote
 from facetwise.models.stored import StoredModel
-from facetwise.operators.joins import latest_at_or_before, lookup_join
+from facetwise.operators.joins import latest_at_or_before, lookup_join, measured
 from facetwise.sources.writers import OutputFolder
 from facetwise.streaming.sinks import KeyedTable, start
 
@@ -61,18 +61,18 @@ def session_events(requests: DataFrame, decisions: DataFrame, model: StoredModel
 
 def settle(events: DataFrame) -> DataFrame:
     """The current state of each request among ``session_events``, which may be repeated."""
-    requests = events.where("request_id IS NOT NULL").drop("decision_id").distinct()
+    requests = events.where("request_id IS NOT NULL").drop("decision_id")
     decisions = events.where("decision_id IS NOT NULL").drop("request_id", PREDICTION)
-    owners = latest_at_or_before(decisions, requests, "session_id", "moment", "request_id")
-    held = requests.where("state = 'awaiting'").select("request_id", F.col("signature").alias("form"))
+    owners = measured(latest_at_or_before(decisions, requests, "session_id", "moment", "request_id"))
+    held = requests.where("state = 'awaiting'").select("request_id", F.col("signature").alias("form")).distinct()
     last_word = (
-        lookup_join(decisions, lookup_join(owners, held, ["request_id"]), ["session_id", "moment"])
+        lookup_join(lookup_join(decisions, owners, ["session_id", "moment"]), measured(held), ["request_id"])
         .where("signature IS NULL OR signature = form")
         .groupBy("request_id")
         .agg(F.max(F.struct("moment", "decision_id", "state")).alias("decision"))
     )
     state = F.coalesce("decision.state", "state")
-    return requests.join(last_word, "request_id", "left").select(
+    return requests.distinct().join(last_word, "request_id", "left").select(
         "request_id",
         "session_id",
         state.alias("state"),
