@@ -33,7 +33,8 @@ def _errors_by_segment(stones: DataFrame, model: StoredModel, traits: int) -> Da
         .groupBy(band_label(F.col("carat"), CARAT_BAND_EDGES).alias("carat"), *GRADES)
         .agg(F.count("*").alias("n"), F.sum(F.abs(percent_error())).alias("error"))
     )
-    dimensions = {":".join(own): F.concat_ws(":", *own) for own in itertools.combinations(["carat", *GRADES], traits)}
+    combinations = itertools.combinations(["carat", *GRADES], traits)
+    dimensions = {":".join(names): F.concat_ws(":", *names) for names in combinations}
     # Every dimension divides all stones, so any one of them adds up to the whole.
     whole = Window.partitionBy("dimension")
     overall = F.sum("error").over(whole) / F.sum("n_rows").over(whole)

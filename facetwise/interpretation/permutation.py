@@ -122,8 +122,8 @@ def permutation_importance(
         return local_frame(stones.sparkSession, [], _SCHEMA)
 
     def ranking(metric: str, base_score: float) -> list[tuple]:
-        losses = {field: [row[metric] for row in own] for field, own in shuffles.items()}
-        means = [statistics.fmean(own) for own in losses.values()]
+        losses = {field: [shuffle[metric] for shuffle in shuffles[field]] for field in fields}
+        means = [statistics.fmean(losses[field]) for field in fields]
         places = [sum(other > mean for other in means) + (means.count(mean) + 1) // 2 for mean in means]
         return [
             (field, metric, base_score, mean, statistics.pstdev(losses[field]), place)

@@ -97,7 +97,7 @@ def _belief(claim: str, confirmed: bool, value: float, meaning: str) -> Finding:
 
 def _beliefs_about_importance(results: Results) -> Iterator[Finding]:
     effect = {row.input_name: row.mean_abs for row in results["importance"]}
-    share = {name: own / (sum(effect.values()) or 1) for name, own in effect.items()}
+    share = {name: effect[name] / (sum(effect.values()) or 1) for name in effect}
     top_grade = max(GRADES, key=share.get)
 
     size = share["carat"] + share["volume"]

@@ -113,7 +113,7 @@ def grow_ensembles(
         .applyInArrow(grow, _NODES_SCHEMA)
     )
     grown = {
-        task: TreeEnsemble(*(own[field.name].to_numpy() for field in fields(TreeEnsemble)))
-        for task, own in nodes.toArrow().to_pandas().groupby("task")
+        task: TreeEnsemble(*(of_task[field.name].to_numpy() for field in fields(TreeEnsemble)))
+        for task, of_task in nodes.toArrow().to_pandas().groupby("task")
     }
     return {fit: [grown[fit * len(growers) + no] for no in range(len(growers))] for fit in edges}

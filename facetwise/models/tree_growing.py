@@ -44,38 +44,51 @@ class _Node(NamedTuple):
     n_rows: int
 
 
-class _Grower:
-    """Adds trees, best split first, that fit ``weights``: each cell's rows and summed target."""
+def _joint_groups(sizes: Sequence[int]) -> list[list[int]]:
+    groups = [[0]]
+    for input_no in range(1, len(sizes)):
+        if math.prod(sizes[no] for no in (*groups[-1], input_no)) > JOINT_BINS:
+            groups.append([])
+        groups[-1].append(input_no)
+    return groups
 
-    def __init__(self, cells: Cells, settings: TreeSettings):
-        self.nodes: list[_Node] = []
-        self._settings = settings
-        self._bins = [own.astype(np.int16) for own in cells.bins]
-        self._splits = [(no, last, edge) for no, own in enumerate(cells.edges) for last, edge in enumerate(own)]
-
-        sizes = [len(own) + 1 for own in cells.edges]
-        groups = [[0]]
-        for input_no in range(1, len(sizes)):
-            if math.prod(sizes[no] for no in (*groups[-1], input_no)) > JOINT_BINS:
-                groups.append([])
-            groups[-1].append(input_no)
+
+class _Splits:
+    """Every possible split, as (input, last bin on the left, threshold), and what each sends left.
+
+    A cell has one histogram slot in each group of inputs, and a 0/1 matrix adds slots up to splits.
+    """
+
+    def __init__(self, cells: Cells):
+        self.all = [(no, last, edge) for no, edges in enumerate(cells.edges) for last, edge in enumerate(edges)]
+        sizes = [len(edges) + 1 for edges in cells.edges]
         slots, goes_left = [], []
-        for group in groups:
+        for group_no, group in enumerate(_joint_groups(sizes)):
             shape = [sizes[no] for no in group]
             slots.append(len(goes_left) + np.ravel_multi_index([cells.bins[no] for no in group], shape))
             for slot in np.ndindex(*shape):
                 bin_of = dict(zip(group, slot))
-                left = [bin_of.get(no, math.inf) <= last for no, last, _ in self._splits]
-                goes_left.append([*left, group is groups[0]])
+                left = [bin_of.get(no, math.inf) <= last for no, last, _ in self.all]
+                goes_left.append([*left, group_no == 0])
         self._slots = np.array(slots)
         self._goes_left = np.array(goes_left, float)
 
-    def _totals(self, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For both kinds of weight, the sum left of each possible split, and last the whole sum."""
+    def totals(self, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For both kinds of weight, the cells' sum left of each split, and last their whole sum."""
         slots = self._slots.take(cells, axis=1).ravel()
         repeated = np.concatenate([weights.take(cells, axis=1)] * len(self._slots), axis=1)
         return np.array([np.bincount(slots, row, len(self._goes_left)) for row in repeated]) @ self._goes_left
 
+
+class _Grower:
+    """Adds trees, best split first, that fit ``weights``: each cell's rows and summed target."""
+
+    def __init__(self, cells: Cells, settings: TreeSettings):
+        self.nodes: list[_Node] = []
+        self._settings = settings
+        self._bins = [bins.astype(np.int16) for bins in cells.bins]
+        self._splits = _Splits(cells)
+
     def _best_split(self, totals: np.ndarray) -> tuple[float, int]:
         """The largest drop in squared error, and the split that gives it."""
         n_left, left = totals
@@ -100,16 +113,18 @@ class _Grower:
             return node
 
         occupied = np.flatnonzero(weights[0])
-        add_leaf(0, occupied, self._totals(occupied, weights))
+        add_leaf(0, occupied, self._splits.totals(occupied, weights))
         while len(leaves) < settings.max_leaves and -leaves[0][0] > MIN_GAIN:
             _, node, split, depth, cells, totals = heapq.heappop(leaves)
-            input_no, last_bin, threshold = self._splits[split]
+            input_no, last_bin, threshold = self._splits.all[split]
             is_left = self._bins[input_no].take(cells) <= last_bin
             sides = cells.compress(is_left), cells.compress(~is_left)
             # Only the smaller side is counted; the other has what remains.
             smaller = min(sides, key=len)
-            counted = self._totals(smaller, weights)
-            left, right = (add_leaf(depth + 1, own, counted if own is smaller else totals - counted) for own in sides)
+            counted = self._splits.totals(smaller, weights)
+            left, right = (
+                add_leaf(depth + 1, side, counted if side is smaller else totals - counted) for side in sides
+            )
             nodes[node] = _Node(root, input_no, threshold, left, right, 0.0, nodes[node].n_rows)
 
         values = np.zeros(weights.shape[1])

@@ -43,8 +43,8 @@ def quantile_edges(
 
 def with_quantile_bin(frame: DataFrame, value: str, bins: int) -> DataFrame:
     """Add ``bin_no``, from 1, with ``low_edge`` and ``high_edge``. Bin 1 holds the minimum."""
-    edges = {group: (all_, all_[1:-1]) for group, all_ in quantile_edges(frame, value, bins).items()}
-    with_edges = attach(frame, [], edges, "_edges array<double>, _inner array<double>")
+    fitted = {group: (edges, edges[1:-1]) for group, edges in quantile_edges(frame, value, bins).items()}
+    with_edges = attach(frame, [], fitted, "_edges array<double>, _inner array<double>")
     return (
         count_edges_below(with_edges, {"_below": (value, "_inner")}, bins - 1)
         .withColumns(

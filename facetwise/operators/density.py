@@ -2,11 +2,12 @@
 
 Rows are first merged into cells much narrower than the kernel, each standing at the mean of
 its rows. Only the cells are spread over the grid, and only as far as the kernel reaches, so the
-work after the first aggregate does not grow with the number of rows.
+work after the first aggregate hardly grows with the number of rows.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,21 +26,32 @@ CUTOFF_EXPONENT = 10
 # Two columns whose correlation leaves less of the variance than this lie on a line.
 SINGULAR = 1e-12
 
+# A grid axis: its first point, the step between points, and the kernel's standard deviation.
+_AXIS = "struct<start: double, step: double, h: double>"
 
-def _resolution(grid_gap: float, cell_width: float) -> tuple[float, float]:
-    """Cell width and kernel reach when a row may be ``grid_gap`` from the nearest grid point.
 
-    All three are in standard deviations. A grid coarser than the kernel sees only its steep
-    tails, which need narrower cells.
-    """
-    return cell_width / max(grid_gap, 1), math.sqrt(grid_gap**2 + 2 * CUTOFF_EXPONENT)
+class _Curve(NamedTuple):
+    """``cell`` and ``reach`` are in standard deviations; ``height`` is the peak of one row's kernel."""
 
+    axis: dict[str, float]
+    cell: float
+    reach: float
+    height: float
 
-def _points_within(centre: str, reach: str, axis: str, points: int) -> Column:
-    """The numbers of an axis's grid points that lie within ``reach`` of ``centre``."""
-    first = f"greatest(ceil(({centre} - {reach} - {axis}.start) / {axis}.step), 0)"
-    last = f"least(floor(({centre} + {reach} - {axis}.start) / {axis}.step), {points - 1})"
-    return F.expr(f"explode(if({first} <= {last}, sequence(int({first}), int({last})), null))")
+
+class _Map(NamedTuple):
+    """A kernel in x times a kernel in y around a line of the given ``slope`` through the row."""
+
+    x_axis: dict[str, float]
+    y_axis: dict[str, float]
+    slope: float
+    cell: float
+    reach: float
+    height: float
+
+
+_CURVE_SCHEMA = f"axis {_AXIS}, cell double, reach double, height double"
+_MAP_SCHEMA = f"map_no int, x_axis {_AXIS}, y_axis {_AXIS}, slope double, cell double, reach double, height double"
 
 
 def _axis(low: float, high: float, margin: float, points: int, bandwidth: float) -> dict[str, float]:
@@ -47,50 +59,65 @@ def _axis(low: float, high: float, margin: float, points: int, bandwidth: float)
     return {"start": float(low - margin), "step": float(step), "h": float(bandwidth)}
 
 
-_AXIS = "struct<start: double, step: double, h: double>"
+def _resolution(axes: Sequence[dict[str, float]], cell_width: float) -> tuple[float, float]:
+    """Cell width and kernel reach for a grid.
+
+    A grid coarser than the kernel sees only its steep tails, which need narrower cells.
+    """
+    farthest_from_grid = math.hypot(*(axis["step"] / axis["h"] / 2 for axis in axes))
+    return cell_width / max(farthest_from_grid, 1), math.sqrt(farthest_from_grid**2 + 2 * CUTOFF_EXPONENT)
+
+
+def _all_points(points: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(points - 1)))
+
+
+def _points_within(centre: str, reach: str, axis: str, points: int) -> Column:
+    """One row for each of an axis's grid points that lies within ``reach`` of ``centre``."""
+    first = f"greatest(ceil(({centre} - {reach} - {axis}.start) / {axis}.step), 0)"
+    last = f"least(floor(({centre} + {reach} - {axis}.start) / {axis}.step), {points - 1})"
+    return F.expr(f"explode(if({first} <= {last}, sequence(int({first}), int({last})), null))")
+
+
+def _plan_curve(found: Moments, points: int, margin_ranges: float, margin_bandwidths: float) -> _Curve:
+    [low], [high], [std] = found.low, found.high, found.sample_std
+    h = std * found.n ** (-1 / 5)
+    axis = _axis(low, high, margin_ranges * (high - low) + margin_bandwidths * h, points, h)
+    return _Curve(axis, *_resolution([axis], CURVE_CELL_WIDTH), 1 / (found.n * axis["h"] * math.sqrt(2 * math.pi)))
 
 
 def density_curves(
-    values: DataFrame,
-    by: Sequence[str],
-    points: int,
-    *,
-    margin_ranges: float = 0.0,
-    margin_bandwidths: float = 0.0,
+    values: DataFrame, by: Sequence[str], points: int, *, margin_ranges: float = 0.0, margin_bandwidths: float = 0.0
 ) -> DataFrame:
     """The ``density`` of ``value`` at equally spaced points, for each of a few groups.
 
     The grid passes a group's extremes by the given multiples of its range and its bandwidth.
     Constant groups have no density and are left out.
     """
+    curves = {
+        group: _plan_curve(found, points, margin_ranges, margin_bandwidths)
+        for group, found in moments(values, ["value"], by).items()
+        if found.std[0] > 0
+    }
 
-    def curve(found: Moments) -> tuple:
-        [low], [high], [std] = found.low, found.high, found.std
-        h = std * math.sqrt(found.n / (found.n - 1)) * found.n ** (-1 / 5)
-        axis = _axis(low, high, margin_ranges * (high - low) + margin_bandwidths * h, points, h)
-        height = 1 / (found.n * axis["h"] * math.sqrt(2 * math.pi))
-        return axis, *_resolution(axis["step"] / (2 * axis["h"]), CURVE_CELL_WIDTH), height
+    def with_curve(rows: DataFrame) -> DataFrame:
+        return attach(rows, by, curves, _CURVE_SCHEMA)
 
-    curves = {group: curve(found) for group, found in moments(values, ["value"], by).items() if found.std[0] > 0}
-    schema = f"axis {_AXIS}, cell double, reach double, height double"
     cells = (
-        attach(values, by, curves, schema)
+        with_curve(values)
         .groupBy(*by, F.expr("floor((value - axis.start) / (cell * axis.h))"))
         .agg(F.avg("value").alias("centre"), F.count("*").alias("n"))
     )
     kernels = (
-        attach(cells, by, curves, schema)
+        with_curve(cells)
         .withColumn("point_no", _points_within("centre", "reach * axis.h", "axis", points))
         .withColumn("u", F.expr("(axis.start + point_no * axis.step - centre) / axis.h"))
         .select(*by, "point_no", F.expr("n * height * exp(-u * u / 2)").alias("density"))
     )
-    zeros = local_frame(values.sparkSession, curves, StructType(key_fields(values, by))).select(
-        *by, F.expr(f"explode(sequence(0, {points - 1}))").alias("point_no"), F.lit(0.0).alias("density")
-    )
+    groups = local_frame(values.sparkSession, curves, StructType(key_fields(values, by)))
+    zeros = groups.select(*by, _all_points(points).alias("point_no"), F.lit(0.0).alias("density"))
     summed = kernels.unionByName(zeros).groupBy(*by, "point_no").agg(F.sum("density").alias("density"))
-    return attach(summed, by, curves, schema).select(
-        *by, "point_no", F.expr("axis.start + point_no * axis.step").alias("grid_value"), "density"
-    )
+    return with_curve(summed).selectExpr(*by, "point_no", "axis.start + point_no * axis.step AS grid_value", "density")
 
 
 def violins(values: DataFrame, by: Sequence[str], points: int = 100) -> DataFrame:
@@ -100,67 +127,70 @@ def violins(values: DataFrame, by: Sequence[str], points: int = 100) -> DataFram
     return curves.withColumn("width", F.try_divide("density", peak))
 
 
+def _plan_map(found: Moments, points: int) -> _Map | None:
+    r = found.correlation(0, 1)
+    if r is None or 1 - r * r < SINGULAR:
+        return None
+    hx, hy = found.sample_std * found.n ** (-1 / 6)
+    x_axis = _axis(found.low[0], found.high[0], 3 * hx, points, hx)
+    y_axis = _axis(found.low[1], found.high[1], 3 * hy, points, hy * math.sqrt(1 - r * r))
+    height = 1 / (found.n * 2 * math.pi * x_axis["h"] * y_axis["h"])
+    return _Map(x_axis, y_axis, float(r * hy / hx), *_resolution([x_axis, y_axis], MAP_CELL_WIDTH), height)
+
+
 def density_maps(frame: DataFrame, columns: Sequence[str], against: str, points: int = 200) -> DataFrame:
     """The joint ``density`` of each column (x) with one other (y) on a square grid.
 
-    The kernel has the shape of the pair's covariance. It is evaluated as a kernel in x times a
-    kernel in y around the line y = slope * x, whose standard deviation is ``y_axis.h``. Pairs that
-    lie on a line have no density and are left out.
+    The kernel has the shape of the pair's covariance. Pairs that lie on a line have no density
+    and are left out.
     """
-
-    def surface(found: Moments) -> tuple | None:
-        r = found.correlation(0, 1)
-        if r is None or 1 - r * r < SINGULAR:
-            return None
-        hx, hy = found.std * math.sqrt(found.n / (found.n - 1)) * found.n ** (-1 / 6)
-        x = _axis(found.low[0], found.high[0], 3 * hx, points, hx)
-        y = _axis(found.low[1], found.high[1], 3 * hy, points, hy * math.sqrt(1 - r * r))
-        grid_gap = math.hypot(x["step"] / x["h"], y["step"] / y["h"]) / 2
-        height = 1 / (found.n * 2 * math.pi * x["h"] * y["h"])
-        return x, y, float(r * hy / hx), *_resolution(grid_gap, MAP_CELL_WIDTH), height
-
     by = ["column_name"]
     pairs = melt_numbers(frame.withColumn("other", F.col(against).cast("double")), columns, keep=["other"])
-    shapes = {group: surface(found) for group, found in moments(pairs, ["value", "other"], by).items()}
-    surfaces = {group: (no, *shape) for no, (group, shape) in enumerate(shapes.items()) if shape}
-    schema = f"map_no int, x_axis {_AXIS}, y_axis {_AXIS}, slope double, cell double, reach double, height double"
+    plans = {group: _plan_map(found, points) for group, found in moments(pairs, ["value", "other"], by).items()}
+    maps = {group: (no, *plan) for no, (group, plan) in enumerate(plans.items()) if plan}
+
+    def with_map(rows: DataFrame) -> DataFrame:
+        return attach(rows, by, maps, _MAP_SCHEMA)
+
     cells = (
-        attach(pairs, by, surfaces, schema)
+        with_map(pairs)
         .groupBy(
             *by,
             F.expr("floor((value - x_axis.start) / (cell * x_axis.h))"),
             F.expr("floor((other - y_axis.start - slope * (value - x_axis.start)) / (cell * y_axis.h))"),
         )
         .agg(F.avg("value").alias("x"), F.avg("other").alias("y"), F.count("*").alias("n"))
+        # The cells are few enough for one task, but each reaches hundreds of grid points.
         .repartition(parallelism(frame.sparkSession))
     )
     point = F.expr(f"(map_no * {points} + x_no) * {points} + y_no").alias("point")
     summed = (
-        attach(cells, by, surfaces, schema)
+        with_map(cells)
         .withColumn("x_no", _points_within("x", "reach * x_axis.h", "x_axis", points))
         .withColumn("u", F.expr("(x_axis.start + x_no * x_axis.step - x) / x_axis.h"))
-        .withColumns(
-            {"ridge": F.expr("y + slope * u * x_axis.h"), "peak": F.expr("n * height * exp(-u * u / 2)")}
+        .selectExpr(
+            "*",
+            "y + slope * u * x_axis.h AS ridge",
+            "n * height * exp(-u * u / 2) AS peak",
+            "y_axis.h * sqrt(greatest(reach * reach - u * u, 0)) AS y_reach",
         )
-        .withColumn("half", F.expr("y_axis.h * sqrt(greatest(reach * reach - u * u, 0))"))
-        .withColumn("y_no", _points_within("ridge", "half", "y_axis", points))
+        .withColumn("y_no", _points_within("ridge", "y_reach", "y_axis", points))
         .withColumn("v", F.expr("(y_axis.start + y_no * y_axis.step - ridge) / y_axis.h"))
         .groupBy(point)
         .agg(F.expr("sum(peak * exp(-v * v / 2))").alias("density"))
     )
-    every_point = F.expr(f"explode(sequence(0, {points - 1}))")
     grid = (
-        attach(local_frame(frame.sparkSession, surfaces, "column_name string"), by, surfaces, schema)
-        .withColumn("x_no", every_point)
-        .withColumn("y_no", every_point)
+        with_map(local_frame(frame.sparkSession, maps, "column_name string"))
+        .withColumn("x_no", _all_points(points))
+        .withColumn("y_no", _all_points(points))
         .select("*", point)
     )
     # At most one sum per grid point.
-    return grid.join(F.broadcast(summed), "point", "left").select(
+    return grid.join(F.broadcast(summed), "point", "left").selectExpr(
         *by,
         "x_no",
         "y_no",
-        F.expr("x_axis.start + x_no * x_axis.step").alias("x_value"),
-        F.expr("y_axis.start + y_no * y_axis.step").alias("y_value"),
-        F.coalesce("density", F.lit(0.0)).alias("density"),
+        "x_axis.start + x_no * x_axis.step AS x_value",
+        "y_axis.start + y_no * y_axis.step AS y_value",
+        "coalesce(density, 0) AS density",
     )

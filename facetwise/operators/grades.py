@@ -1,6 +1,6 @@
 """How stones and their prices divide among the grades."""
 
-import itertools
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,31 +33,23 @@ def grade_frequencies(stones: DataFrame) -> DataFrame:
 
 def grade_crosstabs(stones: DataFrame, pairs: Sequence[tuple[str, str]] = GRADE_PAIRS) -> DataFrame:
     """The number of stones for every two labels of each pair of grades, zeros included."""
-    cell = ["row_grade", "column_grade", "row_rank", "column_rank"]
-    layout = local_frame(
+    # One count per combination of ranks, a missing or unknown one included: 630 at most.
+    combinations = stones.groupBy(*(grade_rank(grade).alias(grade) for grade in GRADES)).count().collect()
+    rows = []
+    for down, across in pairs:
+        counts = Counter()
+        for combination in combinations:
+            counts[combination[down], combination[across]] += combination["count"]
+        rows += [
+            (down, across, row_label, column_label, row, column, counts[row, column])
+            for row, row_label in enumerate(GRADE_SCALES[down])
+            for column, column_label in enumerate(GRADE_SCALES[across])
+        ]
+    return local_frame(
         stones.sparkSession,
-        [
-            (down, across, GRADE_SCALES[down][row], GRADE_SCALES[across][column], row, column)
-            for down, across in pairs
-            for row, column in itertools.product(*(range(len(GRADE_SCALES[g])) for g in (down, across)))
-        ],
+        rows,
         "row_grade string, column_grade string, row_label string, column_label string, "
-        "row_rank int, column_rank int",
-    )
-    cells = (
-        F.struct(*(part.alias(name) for part, name in zip([*map(F.lit, pair), *map(F.col, pair)], cell)))
-        for pair in pairs
-    )
-    counts = (
-        stones.groupBy(*(grade_rank(grade).alias(grade) for grade in GRADES))
-        .agg(F.count("*").alias("n"))
-        .select(F.inline(F.array(*cells)), "n")
-        .groupBy(*cell)
-        .agg(F.sum("n").alias("n_rows"))
-    )
-    # At most one count per pair of ranks.
-    return layout.join(F.broadcast(counts), cell, "left").select(
-        *layout.columns, F.coalesce("n_rows", F.lit(0)).alias("n_rows")
+        "row_rank int, column_rank int, n_rows bigint",
     )
 
 

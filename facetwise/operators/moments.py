@@ -27,6 +27,11 @@ class Moments:
     def std(self) -> np.ndarray:
         return np.sqrt(np.diag(self.covariance))
 
+    @property
+    def sample_std(self) -> np.ndarray:
+        """The standard deviations with the divisor n - 1."""
+        return self.std * np.sqrt(self.n / (self.n - 1))
+
     @property
     def scale(self) -> np.ndarray:
         """What standardising divides by: the standard deviation, or 1 for a constant."""
@@ -50,7 +55,7 @@ def moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     values = frame.selectExpr(*by, *(f"double(`{name}`) AS v{no}" for no, name in enumerate(columns)))
     first_rows = values.drop(*by).head(9) if plain_sums else []
     origin = np.median(first_rows, axis=0) if first_rows else np.zeros(width)
-    centred = values.selectExpr("*", *(f"v{no} - {own!r}D AS c{no}" for no, own in enumerate(origin.tolist())))
+    centred = values.selectExpr("*", *(f"v{no} - {shift!r}D AS c{no}" for no, shift in enumerate(origin.tolist())))
 
     pairs = np.triu_indices(width)
     aggregates = [
@@ -59,7 +64,7 @@ def moments(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
         [f"sum(c{no})" for no in range(width)],
         [f"sum(c{a} * c{b})" if plain_sums else f"covar_pop(c{a}, c{b})" for a, b in zip(*pairs)],
     ]
-    rows = centred.groupBy(*by).agg(F.count("*"), *(F.expr(f"array({', '.join(own)})") for own in aggregates))
+    rows = centred.groupBy(*by).agg(F.count("*"), *(F.expr(f"array({', '.join(kind)})") for kind in aggregates))
 
     def assemble(n: int, low: list, high: list, sums: list, products: list) -> Moments:
         offset, covariance = np.divide(sums, n), np.zeros((width, width))

@@ -4,6 +4,7 @@ Both cut the number line into narrow *slabs*. Counting per slab is a small aggre
 where each slab starts in the sorted order; the rest of the work happens inside single slabs.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -151,15 +152,10 @@ def _count_stretches(rows: DataFrame, by: list[str], cut_by: list[str]) -> dict[
         rows.groupBy(*by, "_slab", *cut_by)
         .agg(F.min("_value").alias("_min"), F.max("_value").alias("_max"), F.count("*").alias("_n"))
         .toArrow()
-        .to_pandas()
-        .sort_values("_min")
+        .sort_by("_min")
     )
-    groups = table.groupby(by) if by else [((), table)]
-    return {
-        tuple(part[name].iloc[:1].tolist()[0] for name in by): SlabCounts(
-            *(part[name].to_numpy() for name in ("_slab", "_min", "_max")),
-            part["_n"].to_numpy().cumsum(),
-        )
-        for _, part in groups
-        if len(part)
-    }
+    members = defaultdict(list)
+    for position, *group in zip(range(len(table)), *(table[name].to_pylist() for name in by)):
+        members[tuple(group)].append(position)
+    slabs, lows, highs, counts = (table[name].to_numpy() for name in ("_slab", "_min", "_max", "_n"))
+    return {group: SlabCounts(slabs[at], lows[at], highs[at], counts[at].cumsum()) for group, at in members.items()}

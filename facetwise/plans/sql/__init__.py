@@ -17,6 +17,6 @@ def stated_queries() -> list[str]:
 
 def statement(name: str) -> str:
     """The SQL of the named query, over the tables as views under their own names."""
-    own = _FOLDER / f"{name}.sql"
-    template = Template((own if own.is_file() else _FOLDER / "shared" / own.name).read_text().strip())
+    file = _FOLDER / f"{name}.sql"
+    template = Template((file if file.is_file() else _FOLDER / "shared" / file.name).read_text().strip())
     return template.substitute({piece: statement(piece) for piece in template.get_identifiers()})
