@@ -12,7 +12,8 @@ def read_upload_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     """The tables ``uploads`` and ``upload_lines``. An upload's id is the hash of its file's path.
 
     A large file is read in blocks by many tasks. Lines are numbered from their block's byte
-    offset, which keeps the file's order and leaves gaps between blocks.
+    offset, which keeps the file's order and leaves gaps between blocks. Spark passes over files
+    of zero bytes, so those get no row.
     """
     require_path(spark, path)
     upload_id = F.xxhash64("_metadata.file_path").alias("upload_id")
