@@ -12,7 +12,7 @@ from facetwise.functions.stones import as_double
 from facetwise.models.base import PREDICTION
 from facetwise.models.shapley import INPUT_PAIRS
 from facetwise.models.stored import StoredModel
-from facetwise.operators.binning import count_edges_below
+from facetwise.operators.binning import EdgeSearch, count_edges_below
 from facetwise.operators.frames import attach, ranked_report
 from facetwise.operators.profiling import per_column
 from facetwise.operators.quantiles import MEDIAN, column_quantiles, equal_shares
@@ -60,11 +60,10 @@ def dependence(stones: DataFrame, model: StoredModel, bins: int = DEPENDENCE_BIN
     cuts = column_quantiles(stones, NUMERIC_INPUTS, equal_shares(bins))
     edges = {(): [sorted(set(cuts[name])) for name in NUMERIC_INPUTS]} if cuts else {}
     explained = stones.select(*model.inputs(), model.contributions().alias("parts"))
-    binned = count_edges_below(
-        attach(explained, [], edges, ", ".join(f"{name}_edges array<double>" for name in NUMERIC_INPUTS)),
-        {f"{name}_bin": (name, f"{name}_edges") for name in NUMERIC_INPUTS},
-        bins - 1,
-    ).withColumns({f"{grade}_bin": F.col(grade).cast("int") for grade in GRADES})
+    with_edges = attach(explained, [], edges, ", ".join(f"{name}_edges array<double>" for name in NUMERIC_INPUTS))
+    searches = {f"{name}_bin": EdgeSearch(name, f"{name}_edges", bins - 1) for name in NUMERIC_INPUTS}
+    ranks = {f"{grade}_bin": F.col(grade).cast("int") for grade in GRADES}
+    binned = count_edges_below(with_edges, **searches).withColumns(ranks)
     entries = ", ".join(f"'{name}', {name}_bin, {name}, parts[{no}]" for no, name in enumerate(INPUTS))
     return (
         binned.selectExpr("carat", f"stack({len(INPUTS)}, {entries}) AS (input_name, bin_no, value, part)")

@@ -5,6 +5,7 @@ stones are dealt once into small random hands, and values are passed around with
 Since hands are random, every stone still receives the value of a uniformly chosen stone.
 """
 
+import functools
 import math
 import statistics
 from collections.abc import Sequence
@@ -66,12 +67,15 @@ def _hand_errors(hand: pa.Table, scorer: Scorer, fields: Sequence[str], repeats:
         miss = np.abs(predicted - columns["price"])
         return np.array([miss.sum(), (miss / columns["price"]).sum(), np.square(miss).sum()])
 
-    stones = np.column_stack([volume(columns) if name == "volume" else columns[name] for name in INPUTS])
-    unshuffled = totals(scorer.prices(stones))
-    rows = [(_UNSHUFFLED, 0, *unshuffled)]
+    inputs = columns | {"volume": volume(columns)}
+    stones = np.column_stack([inputs[name] for name in INPUTS])
+    prices_along = functools.cache(lambda name: scorer.varying(stones, INPUTS.index(name)))
+    rows = [(_UNSHUFFLED, 0, *totals(scorer.prices(stones)))]
     for field in fields:
         random = np.random.default_rng([seed, hand_no, FIELDS.index(field)])
-        prices_at = scorer.varying(stones, INPUTS.index("volume" if field in LENGTHS else field))
+        affected = "volume" if field in LENGTHS else field
+        prices_at = prices_along(affected)
+        unshuffled = totals(prices_at(inputs[affected]))
         for repeat in range(repeats):
             dealt = columns[field][_donors(random, len(hand), may_keep_own=hand_no == 0)]
             predicted = prices_at(volume(columns | {field: dealt}) if field in LENGTHS else dealt)

@@ -26,7 +26,7 @@ from facetwise.domain import GRADE_SCALES, GRADES, NUMERIC_INPUTS
 from facetwise.models.base import FIT
 from facetwise.models.tree_growing import Cells
 from facetwise.models.trees import TreeEnsemble
-from facetwise.operators.binning import count_edges_below
+from facetwise.operators.binning import EdgeSearch, count_edges_below
 from facetwise.operators.frames import attach, melt_numbers
 from facetwise.operators.ordering import SlabCounts, SortedValues
 
@@ -76,11 +76,11 @@ def _cell_totals(train: DataFrame, edges: Mapping[int, list], shape: Sequence[in
         {(fit,): of_inputs[: len(NUMERIC_INPUTS)] for fit, of_inputs in edges.items()},
         ", ".join(f"{name}_edges array<double>" for name in NUMERIC_INPUTS),
     )
-    searches = {f"{name}_bin": (name, f"{name}_edges") for name in NUMERIC_INPUTS}
+    searches = {f"{name}_bin": EdgeSearch(name, f"{name}_edges", size - 1) for name, size in zip(NUMERIC_INPUTS, shape)}
     bins = [*searches, *(f"greatest({grade}, 0)" for grade in GRADES)]
     cell = " + ".join(f"{bin_no} * {math.prod(shape[axis + 1 :])}" for axis, bin_no in enumerate(bins))
     return (
-        count_edges_below(with_edges, searches, max(shape) - 1)
+        count_edges_below(with_edges, **searches)
         .groupBy(FIT, F.expr(cell).alias("cell"))
         .agg(F.count("*").alias("n"), F.sum(F.rint(F.log("price") / TARGET_STEP) * TARGET_STEP).alias("total"))
     )

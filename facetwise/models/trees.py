@@ -138,25 +138,25 @@ class Scorer:
 
         return np.exp(in_chunks(log_prices, self._all_bins(stones), max(CHUNK_WORDS // len(self._word_starts), 1)))
 
-    def varying(self, stones: np.ndarray, input_no: int) -> Callable[[np.ndarray], np.ndarray]:
-        """The stones' prices as a function of one input, given one value for all or one each.
-
-        The function is called many times, so it reuses its working memory.
-        """
-        others = self._reachable(self._all_bins(stones), without=input_no)
-        reached, slots, values = (np.empty(others.shape, kind) for kind in (np.uint32, np.intp, float))
-
-        def prices_at(replacement: np.ndarray) -> np.ndarray:
-            bins = np.broadcast_to(self._bins(input_no, replacement), len(stones))
-            self._masks[input_no].take(bins, axis=0, out=reached, mode="clip")
-            np.subtract(np.bitwise_and(reached, others, out=reached), 1, out=reached)
-            np.add(np.bitwise_count(reached, out=slots), self._word_starts, out=slots)
-            return np.exp(self._values.take(slots, out=values, mode="clip").sum(axis=1))
-
-        return prices_at
+    def _prices_by_bin(self, stones: np.ndarray, input_no: int, bins: np.ndarray) -> np.ndarray:
+        """One row of prices for each of an input's bins. From bin to bin, few trees change their leaf."""
+        others = np.ascontiguousarray(self._reachable(self._all_bins(stones), without=input_no).T)
+        masks = self._masks[input_no][bins]
+        changes = np.vstack([np.ones(len(others), bool), masks[1:] != masks[:-1]])
+        values, log_prices = np.empty(others.shape), np.empty((len(bins), len(stones)))
+        for mask, changed, log_price in zip(masks, changes, log_prices):
+            reached = others[changed] & mask[changed, None]
+            values[changed] = self._values.take(self._word_starts[changed, None] + np.bitwise_count(reached - 1))
+            values.sum(axis=0, out=log_price)
+        return np.exp(log_prices, out=log_prices)
 
     def sweep(self, stones: np.ndarray, input_no: int, grid: np.ndarray) -> np.ndarray:
         """Each stone's price at each grid value of one input. Values of one bin are priced once."""
-        _, distinct, same_as = np.unique(self._bins(input_no, grid), return_index=True, return_inverse=True)
-        prices_at = self.varying(stones, input_no)
-        return np.array([prices_at(value) for value in grid[distinct]])[same_as].T
+        bins, row_of = np.unique(self._bins(input_no, grid), return_inverse=True)
+        return self._prices_by_bin(stones, input_no, bins)[row_of].T
+
+    def varying(self, stones: np.ndarray, input_no: int) -> Callable[[np.ndarray], np.ndarray]:
+        """The stones' prices as a function of one input, which takes a new value for each stone."""
+        prices = self._prices_by_bin(stones, input_no, np.arange(len(self._masks[input_no])))
+        columns = np.arange(len(stones))
+        return lambda values: prices[self._bins(input_no, values), columns]

@@ -1,6 +1,7 @@
 """Putting numbers into bins. Bins between edges are closed on the right."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +10,27 @@ from facetwise.operators.frames import aliased, attach, local_frame, melt
 from facetwise.operators.quantiles import equal_shares, quantiles
 
 
-def count_edges_below(
-    frame: DataFrame, searches: Mapping[str, tuple[str, str]], most_edges: int
-) -> DataFrame:
-    """Add columns that count the edges strictly below a value.
+class EdgeSearch(NamedTuple):
+    """A column of values, a column of sorted edges, and the most edges that a row can have."""
 
-    ``searches`` maps each new column to a value column and a column of sorted edges. The binary
-    search is unrolled into one projection per step, so it stays in generated code.
+    value: str
+    edges: str
+    most_edges: int
+
+
+def count_edges_below(frame: DataFrame, **searches: EdgeSearch) -> DataFrame:
+    """Add a column for each search, counting the edges strictly below the value.
+
+    The binary search is unrolled into one projection per step, so it stays in generated code.
     """
     frame = frame.withColumns(dict.fromkeys(searches, F.lit(0)))
-    for power in reversed(range(most_edges.bit_length())):
+    for power in reversed(range(max(search.most_edges for search in searches.values()).bit_length())):
         step = 1 << power
         frame = frame.withColumns(
             {
                 name: F.expr(f"`{name}` + if(`{value}` > get(`{edges}`, `{name}` + {step - 1}), {step}, 0)")
-                for name, (value, edges) in searches.items()
+                for name, (value, edges, most_edges) in searches.items()
+                if step <= most_edges
             }
         )
     return frame
@@ -46,7 +53,7 @@ def with_quantile_bin(frame: DataFrame, value: str, bins: int) -> DataFrame:
     fitted = {group: (edges, edges[1:-1]) for group, edges in quantile_edges(frame, value, bins).items()}
     with_edges = attach(frame, [], fitted, "_edges array<double>, _inner array<double>")
     return (
-        count_edges_below(with_edges, {"_below": (value, "_inner")}, bins - 1)
+        count_edges_below(with_edges, _below=EdgeSearch(value, "_inner", bins - 1))
         .withColumns(
             {
                 "bin_no": F.col("_below") + 1,

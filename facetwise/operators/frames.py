@@ -15,6 +15,8 @@ from pyspark.sql.types import StructField, StructType
 SPLIT_BYTES = 4 << 20
 # A task with less input than this costs more to start than it saves.
 MIN_TASK_BYTES = 128 << 10
+# Each generator becomes one Java method, and the JVM does not compile methods over 8,000 bytes.
+COLUMNS_PER_GENERATOR = 3
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -38,12 +40,10 @@ def compute_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     place that uses it. It does not push through a generator, so each is evaluated once per row.
     """
     staged = {name: f"_computed_{position}" for position, name in enumerate(columns)}
-    row = F.struct(*(column.alias(staged[name]) for name, column in columns.items()))
-    return (
-        frame.select("*", F.inline(F.array(row)))
-        .withColumns({name: F.col(alias) for name, alias in staged.items()})
-        .drop(*staged.values())
-    )
+    fields = [column.alias(staged[name]) for name, column in columns.items()]
+    for start in range(0, len(fields), COLUMNS_PER_GENERATOR):
+        frame = frame.select("*", F.inline(F.array(F.struct(*fields[start : start + COLUMNS_PER_GENERATOR]))))
+    return frame.withColumns({name: F.col(alias) for name, alias in staged.items()}).drop(*staged.values())
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:

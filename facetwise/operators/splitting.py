@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from facetwise.domain import SEED, TEST, TRAIN
 from facetwise.errors import QualityWarning
-from facetwise.operators.binning import count_edges_below
+from facetwise.operators.binning import EdgeSearch, count_edges_below
 from facetwise.operators.frames import attach
 from facetwise.operators.ordering import SortedValues
 
@@ -69,7 +69,7 @@ class ShuffledOrder:
             f"_cuts array<bigint>, _labels array<array<{schema.simpleString()}>>",
         )
         most_cuts = max(map(len, cuts.values()), default=0)
-        rows = count_edges_below(rows, {"_segment": ("_draw", "_cuts")}, most_cuts)
+        rows = count_edges_below(rows, _segment=EdgeSearch("_draw", "_cuts", most_cuts))
         return rows.select(*self._columns, F.inline(F.get("_labels", "_segment")))
 
 

@@ -1,4 +1,5 @@
-SELECT 'single_value' AS check_name, column_name AS subject, count(DISTINCT value)::DOUBLE AS score, score <= 1 AS flagged
+SELECT 'single_value' AS check_name, column_name AS subject, count(DISTINCT value)::DOUBLE AS score,
+    score <= 1 AS flagged
 FROM ($present_numbers) WHERE column_name != 'volume' GROUP BY column_name
 UNION ALL
 SELECT 'single_value', grade, count(DISTINCT label) AS score, score <= 1

@@ -12,7 +12,8 @@ samples(series, side, value) AS (
 )
 SELECT
     month_start, count(*) AS n_rows, avg(abs(predicted_price - price)) AS mae,
-    avg(100 * abs(predicted_price - price) / price) AS mape_pct, avg(100 * (predicted_price - price) / price) AS bias_pct,
+    avg(100 * abs(predicted_price - price) / price) AS mape_pct,
+    avg(100 * (predicted_price - price) / price) AS bias_pct,
     ks AS price_ks, ks >= 0.15 AS drifted
 FROM ($model_prices) JOIN ($ks_distances) ON series = month_start
 GROUP BY month_start, ks

@@ -3,7 +3,8 @@ WITH numbers AS (
 ),
 sides AS (
     SELECT
-        split_id, column_name, count(value) FILTER (side = 'train') AS n_train, count(value) FILTER (side = 'test') AS n_test,
+        split_id, column_name, count(value) FILTER (side = 'train') AS n_train,
+        count(value) FILTER (side = 'test') AS n_test,
         list(value ORDER BY value) FILTER (side = 'train' AND value IS NOT NULL) AS sorted
     FROM numbers
     GROUP BY ALL
@@ -21,6 +22,7 @@ bins AS (
     FROM numbers JOIN cuts USING (split_id, column_name)
     GROUP BY split_id, column_name, edges, n_train, n_test, len(list_filter(edges, lambda edge: edge < value))
 )
-SELECT split_id, column_name, max(n_bins)::INT AS n_bins, sum((b - a) * ln(b / a)) AS psi, coalesce(psi < 0.2, false) AS passed
+SELECT split_id, column_name, max(n_bins)::INT AS n_bins, sum((b - a) * ln(b / a)) AS psi,
+    coalesce(psi < 0.2, false) AS passed
 FROM sides LEFT JOIN bins USING (split_id, column_name)
 GROUP BY split_id, column_name

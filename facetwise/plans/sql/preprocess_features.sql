@@ -8,7 +8,8 @@ scaling AS (
 ),
 usual AS (
     SELECT grade, first(label ORDER BY n DESC, label) AS most_frequent
-    FROM (SELECT grade, label, count(*) AS n FROM ($present_labels) WHERE stone_id % 5 != 0 AND label IS NOT NULL GROUP BY ALL)
+    FROM (SELECT grade, label, count(*) AS n FROM ($present_labels) WHERE stone_id % 5 != 0 AND label IS NOT NULL
+        GROUP BY ALL)
     GROUP BY grade
 ),
 cells(stone_id, name, input) AS (
@@ -17,7 +18,8 @@ cells(stone_id, name, input) AS (
     SELECT stone_id, written.grade, coalesce(grade_rank, -1)
     FROM ($present_labels) AS written
     JOIN usual USING (grade)
-    LEFT JOIN ($scales) AS scales ON scales.grade = written.grade AND scales.label = coalesce(written.label, most_frequent)
+    LEFT JOIN ($scales) AS scales ON scales.grade = written.grade
+        AND scales.label = coalesce(written.label, most_frequent)
 )
 SELECT
     stone_id,

@@ -18,7 +18,8 @@ last_word AS (
 )
 SELECT
     request_id, session_id,
-    CASE WHEN NOT accepted THEN 'rejected' WHEN len(notes) = 0 THEN 'ready' ELSE coalesce(outcome, 'awaiting') END AS state,
+    CASE WHEN NOT accepted THEN 'rejected' WHEN len(notes) = 0 THEN 'ready'
+        ELSE coalesce(outcome, 'awaiting') END AS state,
     if(accepted AND len(notes) > 0, decision_id, NULL) AS decision_id,
     if(state = 'ready', predicted_price, NULL) AS predicted_price
 FROM ($model_prices) JOIN requests USING (request_id) LEFT JOIN last_word USING (request_id)

@@ -5,7 +5,8 @@ WITH faults AS (
     GROUP BY row_id
 ),
 judged AS (
-    SELECT *, min(row_id) OVER (PARTITION BY carat, cut, color, clarity, depth_pct, table_pct, x, y, z, price) AS first_id
+    SELECT *, min(row_id) OVER (PARTITION BY carat, cut, color, clarity, depth_pct, table_pct, x, y, z,
+        price) AS first_id
     FROM ($raw_stones) LEFT JOIN faults USING (row_id)
 )
 SELECT

@@ -3,7 +3,8 @@ WITH cuts AS (
     SELECT fit, list_sort(list(DISTINCT ($quantile))) AS edges
     FROM (
         SELECT *, unnest(range(steps + 1)) AS step
-        FROM (SELECT fit, bands AS steps, list(carat ORDER BY carat) AS sorted FROM design WHERE side = 'train' GROUP BY ALL)
+        FROM (SELECT fit, bands AS steps,
+            list(carat ORDER BY carat) AS sorted FROM design WHERE side = 'train' GROUP BY ALL)
     )
     GROUP BY fit
 )

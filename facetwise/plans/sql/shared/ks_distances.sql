@@ -8,6 +8,7 @@ WITH steps AS (
         count(value) FILTER (side = 'test') OVER (PARTITION BY series ORDER BY value) AS test_so_far
     FROM samples
 )
-SELECT series, n_train, n_test, max(abs(train_so_far * n_test - test_so_far * n_train)) / nullif(n_train * n_test, 0) AS ks
+SELECT series, n_train, n_test,
+    max(abs(train_so_far * n_test - test_so_far * n_train)) / nullif(n_train * n_test, 0) AS ks
 FROM steps
 GROUP BY series, n_train, n_test

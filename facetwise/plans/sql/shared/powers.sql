@@ -20,5 +20,6 @@ SELECT
     END AS power
 FROM grouped
 JOIN (SELECT series, median(price) AS overall FROM grouped GROUP BY series) USING (series)
-LEFT JOIN (SELECT series, bin, NOT even AS even, median(price) AS guess FROM grouped GROUP BY ALL) USING (series, bin, even)
+LEFT JOIN (SELECT series, bin, NOT even AS even, median(price) AS guess FROM grouped GROUP BY ALL)
+    USING (series, bin, even)
 GROUP BY series

@@ -4,12 +4,14 @@ WITH inputs AS MATERIALIZED ($filled_inputs),
 leaves AS MATERIALIZED ($leaf_boxes),
 worths AS MATERIALIZED (
     SELECT node_id, subset, bit_count(subset)::INT AS size,
-        leaf_value * list_product(list_transform(covers, lambda cover, i: if(subset >> (i - 1) & 1 = 1, 1, cover))) AS worth
+        leaf_value * list_product(list_transform(covers, lambda cover,
+            i: if(subset >> (i - 1) & 1 = 1, 1, cover))) AS worth
     FROM (SELECT *, unnest(range(128)) AS subset FROM leaves)
 ),
 terms AS (
     SELECT node_id, subset, no, worth / 5040 * if(
-        subset >> no & 1 = 1, factorial(greatest(size - 1, 0)) * factorial(7 - size), -factorial(size) * factorial(greatest(6 - size, 0))
+        subset >> no & 1 = 1, factorial(greatest(size - 1, 0)) * factorial(7 - size),
+        -factorial(size) * factorial(greatest(6 - size, 0))
     )::DOUBLE AS term
     FROM (SELECT *, unnest(range(7)) AS no FROM worths)
 ),

@@ -1,7 +1,8 @@
 WITH sound AS ($sound_stones),
 cuts AS (
     SELECT list_sort(list(DISTINCT ($quantile))) AS edges
-    FROM (SELECT sorted, unnest(range(7)) AS step, 6 AS steps FROM (SELECT list(carat ORDER BY carat) AS sorted FROM sound))
+    FROM (SELECT sorted, unnest(range(7)) AS step,
+        6 AS steps FROM (SELECT list(carat ORDER BY carat) AS sorted FROM sound))
 ),
 banded AS (
     SELECT *, greatest(len(list_filter(edges, lambda edge: edge < carat)), 1)::INT AS bin_no

@@ -8,12 +8,14 @@ WITH records AS (
 split AS (
     SELECT
         *,
-        regexp_matches(line_text, '[^ \t-\r]') AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)+') AS well_formed,
+        regexp_matches(line_text, '[^ \t-\r]')
+            AND regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)+') AS well_formed,
         regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS cells
     FROM records
 ),
 judged AS (
-    SELECT *, bool_and(well_formed) OVER own AND max(len(cells)) OVER own = max(len(cells)) FILTER (line_no IS NULL) OVER own AS readable
+    SELECT *, bool_and(well_formed) OVER own AND max(len(cells)) OVER own = max(len(cells)) FILTER (line_no IS NULL)
+        OVER own AS readable
     FROM split
     WINDOW own AS (PARTITION BY upload_id)
 )

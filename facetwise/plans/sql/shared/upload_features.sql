@@ -3,7 +3,8 @@ WITH cells AS MATERIALIZED ($upload_cells),
 written AS (
     SELECT upload_id, line_no, name, text
     FROM cells
-    LEFT JOIN (SELECT upload_id, text AS name, min(column_no) AS column_no FROM cells WHERE line_no IS NULL GROUP BY ALL)
+    LEFT JOIN (SELECT upload_id, text AS name,
+        min(column_no) AS column_no FROM cells WHERE line_no IS NULL GROUP BY ALL)
         USING (upload_id, column_no)
     WHERE line_no IS NOT NULL
 )

@@ -3,7 +3,8 @@ WITH wide AS (
     SELECT * REPLACE (x::DOUBLE AS x, y::DOUBLE AS y, z::DOUBLE AS z, price::DOUBLE AS price) FROM checked
 ),
 numbers AS (
-    FROM (SELECT stone_id, COLUMNS(['carat', 'depth_pct', 'table_pct', 'x', 'y', 'z', 'volume', 'price'])::DOUBLE FROM checked)
+    FROM (SELECT stone_id, COLUMNS(['carat', 'depth_pct', 'table_pct', 'x', 'y', 'z', 'volume', 'price'])::DOUBLE
+        FROM checked)
     UNPIVOT INCLUDE NULLS (value FOR name IN (carat, depth_pct, table_pct, x, y, z, volume, price))
 ),
 labels AS (FROM checked UNPIVOT INCLUDE NULLS (label FOR grade IN (cut, color, clarity)))
@@ -15,7 +16,8 @@ UNION ALL
 SELECT stone_id, 'range_' || name, value, NULL
 FROM numbers JOIN ($ranges) USING (name) WHERE value NOT BETWEEN low::FLOAT AND high::FLOAT
 UNION ALL
-SELECT stone_id, 'scale_' || grade, NULL, label FROM labels ANTI JOIN ($scales) USING (grade, label) WHERE label IS NOT NULL
+SELECT stone_id, 'scale_' || grade, NULL,
+    label FROM labels ANTI JOIN ($scales) USING (grade, label) WHERE label IS NOT NULL
 UNION ALL
 SELECT stone_id, 'positive_' || name, value, NULL FROM numbers WHERE name IN ('volume', 'price') AND value <= 0
 UNION ALL

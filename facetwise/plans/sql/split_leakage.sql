@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT
         split_id, side,
-        bool_or(side = 'train') OVER (PARTITION BY split_id, carat, depth_pct, table_pct, volume, cut, color, clarity, price) AS same_row,
+        bool_or(side = 'train') OVER (PARTITION BY split_id, carat, depth_pct, table_pct, volume, cut, color, clarity,
+            price) AS same_row,
         bool_or(side = 'train') OVER (PARTITION BY split_id, row_key) AS same_key
     FROM ($split_values)
 )

@@ -5,7 +5,8 @@ scores(split_id, check_name, found) AS (
     SELECT split_id, 'size_ratio', n_test / nullif(n_train, 0) FROM leakage
     UNION ALL SELECT split_id, 'shared_rows', shared_share FROM leakage
     UNION ALL SELECT split_id, 'new_grades', count(label) FROM leakage LEFT JOIN unseen USING (split_id) GROUP BY ALL
-    UNION ALL SELECT split_id, 'new_spellings', count(train_label) FROM leakage LEFT JOIN unseen USING (split_id) GROUP BY ALL
+    UNION ALL SELECT split_id, 'new_spellings',
+        count(train_label) FROM leakage LEFT JOIN unseen USING (split_id) GROUP BY ALL
     UNION ALL SELECT split_id, if(column_name = 'price', 'label_drift', 'feature_drift'), ks FROM distances
     UNION ALL SELECT split_id, 'feature_drift', cramers_v FROM ($grade_drift)
     UNION ALL SELECT split_id, 'power_shift', shift FROM ($predictive_power)

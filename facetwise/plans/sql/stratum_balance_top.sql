@@ -1,6 +1,7 @@
 WITH strata AS (
     SELECT
-        split_id, clarity || '_' || cut AS stratum, count(*) FILTER (side = 'train') AS a, count(*) FILTER (side = 'test') AS b,
+        split_id, clarity || '_' || cut AS stratum, count(*) FILTER (side = 'train') AS a,
+        count(*) FILTER (side = 'test') AS b,
         sum(a) OVER (PARTITION BY split_id) AS n_train, sum(b) OVER (PARTITION BY split_id) AS n_test
     FROM split_rows
     WHERE side IN ('train', 'test')

@@ -4,7 +4,8 @@ WITH headers AS (
 contents AS (
     SELECT
         upload_id, count(*) AS n,
-        [count(carat), count(depth_pct), count(table_pct), count(volume), count(cut), count(color), count(clarity)] AS usable
+        [count(carat), count(depth_pct), count(table_pct), count(volume), count(cut), count(color),
+            count(clarity)] AS usable
     FROM ($upload_features)
     GROUP BY upload_id
 ),

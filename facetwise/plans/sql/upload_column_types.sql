@@ -5,7 +5,8 @@ counts AS (
         upload_id, column_no, header.text AS column_name, n_lines,
         count(number) AS n_numbers,
         count(*) FILTER (number IS NULL AND body.text NOT IN $missing_tokens) AS n_other,
-        count(number) FILTER (NOT regexp_matches(body.text, '[.eE]') AND TRY_CAST(body.text AS BIGINT) IS NOT NULL) AS n_whole
+        count(number) FILTER (NOT regexp_matches(body.text, '[.eE]')
+            AND TRY_CAST(body.text AS BIGINT) IS NOT NULL) AS n_whole
     FROM (FROM cells WHERE line_no IS NULL) AS header
     JOIN (SELECT upload_id, count(DISTINCT line_no) AS n_lines FROM cells GROUP BY upload_id) USING (upload_id)
     LEFT JOIN body USING (upload_id, column_no)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from facetwise.domain import STONE_COLUMNS
 from facetwise.errors import MissingColumnsError, MissingInputError
 from facetwise.sources import storage
-from facetwise.sources.schemas import LISTING_TYPES, TABLES, ddl
+from facetwise.sources.schemas import TABLES, ddl
 
 # Shorter names under which CSV files may carry two of the fields.
 HEADER_ALIASES = {"depth": "depth_pct", "table": "table_pct"}
@@ -76,16 +76,14 @@ def read_catalog(
     if not (path.endswith((".csv", ".csv.gz")) or storage.exists(spark, f"{path}/*.{{csv,csv.gz}}")):
         return read_parquet(spark, path, required)
     catalog = read_csv(spark, path)
-    found = set(catalog.columns)
-    aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name not in found}
-    listing = {name: F.col(name).cast(kind) for name, kind in LISTING_TYPES.items() if name in found}
-    return require_columns(catalog.withColumnsRenamed(aliases).withColumns(listing), required, path)
+    aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name not in catalog.columns}
+    return require_columns(catalog.withColumnsRenamed(aliases), required, path)
 
 
 def with_row_id(catalog: DataFrame) -> DataFrame:
-    """Number the rows of a freshly read catalog that brings no ``row_id`` of its own."""
+    """Give a freshly read catalog a numeric ``row_id``: its own if it has one, else a new one."""
     if "row_id" in catalog.columns:
-        return catalog
+        return catalog.withColumn("row_id", F.col("row_id").cast("bigint"))
     return catalog.select(F.monotonically_increasing_id().alias("row_id"), "*")
 
 

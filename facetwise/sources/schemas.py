@@ -13,10 +13,14 @@ def _stored_type(column: str) -> str:
 
 FEATURE_TYPES = {name: _stored_type(name) for name in FEATURE_COLUMNS}
 TYPED_CATALOG_TYPES = {name: _stored_type(name) for name in CATALOG_COLUMNS}
-LISTING_TYPES = {"row_id": "bigint", "source_id": "bigint", "listed_at": "timestamp"}
 
 TABLES = {
-    "stones_raw": LISTING_TYPES | dict.fromkeys(CATALOG_COLUMNS, "string"),
+    "stones_raw": {
+        "row_id": "bigint",
+        "source_id": "bigint",
+        "listed_at": "timestamp",
+        **dict.fromkeys(CATALOG_COLUMNS, "string"),
+    },
     "stone_features": {"stone_id": "bigint"} | FEATURE_TYPES,
     "split_rows": {
         "split_id": "bigint",
