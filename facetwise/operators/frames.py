@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from facetwise.session import parallelism
+
 # Below this many bytes per core, Spark's own file splitting leaves cores idle.
 SPLIT_BYTES = 4 << 20
 # A task with less input than this costs more to start than it saves.
 MIN_TASK_BYTES = 128 << 10
 # Each generator becomes one Java method, and the JVM does not compile methods over 8,000 bytes.
 COLUMNS_PER_GENERATOR = 3
+# The most groups whose fitted values are broadcast.
+MAX_ATTACHED_GROUPS = 250_000
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -24,15 +28,20 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(frame: DataFrame, min_task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
+def spread(frame: DataFrame) -> DataFrame:
     """Let rows from small files use several cores for costly work. Large inputs are left as they are."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(sources.apply(no).stats().sizeInBytes())) for no in range(sources.size()))
-    tasks = min(cores, math.ceil(size / min_task_bytes)) if size < cores * SPLIT_BYTES else 1
+    tasks = min(cores, math.ceil(size / MIN_TASK_BYTES)) if size < cores * SPLIT_BYTES else 1
     return frame.repartition(tasks) if tasks > 1 else frame
 
 
+def in_one_wave(frame: DataFrame) -> DataFrame:
+    """Scan in one wave of tasks, which bounds the partial sketches that an aggregate has to merge."""
+    return frame.coalesce(parallelism(frame.sparkSession))
+
+
 def compute_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns`` for costly expressions that later filters refer to.
 
@@ -86,14 +95,15 @@ def key_fields(frame: DataFrame, by: Sequence[str]) -> list[StructField]:
     return [StructField(name, frame.schema[name].dataType) for name in by]
 
 
-def attach(
-    frame: DataFrame, by: Sequence[str], values: Mapping[tuple, Sequence], schema: str
-) -> DataFrame:
+def attach(frame: DataFrame, by: Sequence[str], values: Mapping[tuple, Sequence], schema: str) -> DataFrame:
     """Add each group's fitted values to its rows; rows of other groups are left out.
 
     ``values`` maps a tuple of ``by`` values to one row of ``schema``. It is broadcast, so the
-    groups must be fixed by the job (columns, labels, folds) and not grow with the data.
+    groups must be fixed by the job (columns, labels, folds) and not grow with the data. A single
+    group's values become literals.
     """
+    if len(values) > MAX_ATTACHED_GROUPS:
+        raise ValueError(f"{len(values)} groups are too many to broadcast; join a table of their values instead")
     added = StructType.fromDDL(schema)
     if len(values) > 1:
         layout = StructType(key_fields(frame, by) + added.fields)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwise.operators.frames import estimated_bytes
+from facetwise.operators.frames import estimated_bytes, in_one_wave
 from facetwise.session import parallelism
 from facetwise.sources.storage import materialize
 
@@ -27,9 +27,7 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if _fits_broadcast(summary) else materialize(summary, "lookup")
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key and may itself be large.
 
     A lookup within the session's broadcast limit is broadcast. Beyond it, one pass finds the
@@ -41,7 +39,7 @@ def lookup_join(
 
     width = min(max(parallelism(rows.sparkSession), 2), MAX_LANES)
     key_hash = F.xxhash64(*keys)
-    [hot] = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / width).first()
+    [hot] = in_one_wave(rows.select(key_hash.alias("key"))).freqItems(["key"], 1 / width).first()
     lanes = F.when(key_hash.isin(hot), width).otherwise(1)
     # The partition number separates rows that are exact copies. Unlike a random salt, it gives
     # a row the same lane when a lost task is run again.
@@ -51,7 +49,7 @@ def lookup_join(
 
 
 def latest_at_or_before(
-    moments: DataFrame, marks: DataFrame, key: str, time: str, mark: str, period_seconds: int = 3600
+    moments: DataFrame, marks: DataFrame, key: str, time: str, mark: str, period_seconds: int = 60
 ) -> DataFrame:
     """An as-of join: for each distinct (key, time) of ``moments``, the key's latest ``mark``.
 

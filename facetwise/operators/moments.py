@@ -25,7 +25,7 @@ class Moments:
 
     @property
     def std(self) -> np.ndarray:
-        return np.sqrt(np.diag(self.covariance))
+        return np.sqrt(np.diag(self.covariance).clip(min=0))
 
     @property
     def sample_std(self) -> np.ndarray:

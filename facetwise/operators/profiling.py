@@ -9,9 +9,9 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from facetwise.functions.metrics import varies
 from facetwise.functions.text import MISSING_LABEL, is_missing, present_text
 from facetwise.functions.values import present_values, to_number
-from facetwise.operators.frames import aliased, local_frame, melt, melt_numbers
+from facetwise.operators.frames import aliased, in_one_wave, local_frame, melt, melt_numbers
 from facetwise.operators.quantiles import QUARTILES, column_quantiles
-from facetwise.session import concurrently, parallelism
+from facetwise.session import concurrently
 
 PROFILE_SCHEMA = """
     column_name string, kind string, n_present bigint, n_missing bigint, n_distinct bigint,
@@ -41,11 +41,6 @@ def per_column(
     return frame.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def in_one_wave(frame: DataFrame) -> DataFrame:
-    """Scan in one wave of tasks, which bounds the partial sketches that an aggregate has to merge."""
-    return frame.coalesce(parallelism(frame.sparkSession))
-
-
 def sketch_summary(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact counts and extremes with sketched quartiles and distinct counts, in one pass."""
 

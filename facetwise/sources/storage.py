@@ -53,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     if named := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return named.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
     return Path(tempfile.gettempdir()).as_uri()
 

@@ -3,6 +3,7 @@
 import csv
 import math
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from facetwise.domain import CATALOG_COLUMNS, FEATURE_COLUMNS, FIELDS
 from facetwise.errors import CheckFailedError, MissingColumnsError, MissingInputError, QualityWarning
 from facetwise.jobs import features, layers, modelling, reports, scoring, uploads
 from facetwise.models.preprocessing import Preprocessor
+from facetwise.operators.frames import union_all
+from facetwise.operators.split_checks import as_split, check_splits
 from facetwise.operators.uploads import returned_files
 from facetwise.operators.validation import Rule, validate
 from facetwise.sources.readers import normalize_names, read_csv
-from facetwise.sources.storage import scratch_folder
+from facetwise.sources.storage import materialize, scratch_folder, shared_folder
 from facetwise.sources.writers import OutputFolder
 from tests import rows
 from tests.comparison import assert_same_rows
@@ -142,6 +145,20 @@ def test_split_vetting_names_each_failed_check_after_storing_all(spark, tmp_path
     assert output.read_table(reports.SPLIT_CHECKS).count() == 7
 
 
+def test_each_kind_of_drift_trips_its_own_check(spark):
+    stones = rows.frame(spark, "stone_features", rows.market(1500))
+    train, test = stones.where("stone_id <= 1000"), stones.where("stone_id > 1000")
+    proposals = {
+        (): test,
+        ("feature_drift",): test.withColumn("table_pct", F.col("table_pct") + 4),
+        ("label_drift",): test.withColumn("price", F.col("price") * 3),
+        ("power_shift",): test.drop("price").join(train.selectExpr("stone_id + 1000 AS stone_id", "price"), "stone_id"),
+    }
+    splits = union_all(as_split(train, proposal, "stone_id", no) for no, proposal in enumerate(proposals.values()))
+    failed = check_splits(materialize(splits, "splits")).where("NOT passed").collect()
+    assert [tuple(row.check_name for row in failed if row.split_id == no) for no in range(4)] == list(proposals)
+
+
 def test_every_diagnosis_comes_with_reasons_and_advice(spark, small_dir, output):
     paths = f"{small_dir}/trial_estimates.parquet", f"{small_dir}/stone_features.parquet"
     diagnoses = reports.diagnose_trials(spark, *paths, output.root).collect()
@@ -227,3 +244,10 @@ def test_stored_preprocessing_applies_to_new_rows(spark, output):
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
