@@ -103,10 +103,11 @@ def _score_uploads(spark, args):
     return {"lines_priced": priced.count()}
 
 
-@_command("track", "--earlier-runs", "--grid")
+@_command("track", "--id-column", "--earlier-runs", "--grid")
 def _track(spark, args):
     """Train a model and add the run to the log."""
-    run = tracking.track_run(spark, args.input, args.output, earlier_runs_path=args.earlier_runs, grid=GRIDS[args.grid])
+    options = {"id_column": args.id_column, "earlier_runs_path": args.earlier_runs, "grid": GRIDS[args.grid]}
+    run = tracking.track_run(spark, args.input, args.output, **options)
     return {"run_id": run.run_id, "model": run.model_path}
 
 

@@ -80,14 +80,16 @@ def track_run(
     features_path: str,
     output_dir: str,
     *,
+    id_column: str = "stone_id",
     earlier_runs_path: str | None = None,
     model_name: str = "hist_boosting-v1",
     grid: Sequence[TreeSettings] = DEFAULT_GRID,
 ) -> TrackedRun:
     """Train on the standing split, store the model, prove that it reloads, and log the run."""
     output = OutputFolder(spark, output_dir)
-    features = read_parquet(spark, features_path, ["stone_id", *FEATURE_COLUMNS])
-    stones = spread(features).where(is_sound()).withColumn("side", side_by_id())
+    features = read_parquet(spark, features_path, [id_column, *FEATURE_COLUMNS])
+    sound = spread(features).withColumnRenamed(id_column, "stone_id").where(is_sound())
+    stones = sound.withColumn("side", side_by_id())
     fitted = fit_price_model(stones, grid, cross_validate=False)
     if fitted is None:
         raise CheckFailedError("training", ["there are no sound stones to train on"])

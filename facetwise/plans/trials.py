@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from facetwise.domain import TEST, TRAIN
 from facetwise.jobs.reports import diagnose_trials
 from facetwise.operators import run_log, trials
+from facetwise.operators.frames import spread
 from facetwise.plans.inputs import priced_estimates
 from facetwise.sources.readers import read_table, table_path
 from facetwise.sources.storage import scratch_folder
@@ -53,4 +54,4 @@ def latest_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best logged runs of each model, with their settings."""
-    return run_log.leaderboard(read_table(spark, data_dir, "training_runs"))
+    return run_log.leaderboard(spread(read_table(spark, data_dir, "training_runs")))
