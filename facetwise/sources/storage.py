@@ -2,13 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from pathlib import Path
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"facetwise-{uuid.uuid4().hex}"
+_OPEN_WORKSPACE: ContextVar[str | None] = ContextVar("workspace", default=None)
+
+
+class StoredFile(NamedTuple):
+    path: str
+    n_bytes: int
+    modified_ms: int
 
 
 def _locate(spark: SparkSession, path: str):
@@ -27,6 +37,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def list_files(spark: SparkSession, pattern: str) -> Iterator[StoredFile]:
+    """The files that a path or glob names, and those directly inside the folders that it names.
+
+    Unlike a Spark scan, this also finds empty files and names that start with ``_`` or a dot.
+    """
+    file_system, location = _locate(spark, pattern)
+    for match in file_system.globStatus(location) or ():
+        for status in file_system.listStatus(match.getPath()):
+            if status.isFile():
+                yield StoredFile(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file, such as a report."""
     file_system, location = _locate(spark, path)
@@ -60,6 +90,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this run's own folder, which is made here and removed when Spark exits."""
+    if workspace := _OPEN_WORKSPACE.get():
+        return f"{workspace}/{purpose}-{uuid.uuid4().hex}"
     run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER}"
     file_system, location = _locate(spark, run_folder)
     if not file_system.exists(location):
@@ -73,6 +105,30 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and later steps get column pruning and a true size for join planning.
     """
-    path = scratch_folder(frame.sparkSession, purpose)
+    return _store(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+class Workspace:
+    """A ``with`` block whose scratch tables are removed when it ends, and not only when Spark exits."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Self:
+        self._outer = _OPEN_WORKSPACE.set(self._folder)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _OPEN_WORKSPACE.reset(self._outer)
+        file_system, location = _locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Materialize a result that outlives the block."""
+        return _store(result, f"{self._folder}-kept-{uuid.uuid4().hex}")
