@@ -12,11 +12,15 @@ from facetwise.plans.sql import statement
 
 
 def run_sql(name: str, data_dir) -> pa.Table:
+    return run_statement(statement(name), data_dir)
+
+
+def run_statement(sql: str, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return pa.table(connection.sql(statement(name)).arrow())
+        return pa.table(connection.sql(sql).arrow())
 
 
 def _agree(actual, expected) -> bool:
