@@ -1,0 +1,39 @@
+"""Small numpy building blocks of the code that runs inside tasks."""
+
+import numpy as np
+import pyarrow as pa
+
+# The multipliers of the SplitMix64 generator.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit numbers."""
+    values = (values ^ (values >> 30)) * SCRAMBLERS[0]
+    values = (values ^ (values >> 27)) * SCRAMBLERS[1]
+    return values ^ (values >> 31)
+
+
+def offsets(lengths) -> np.ndarray:
+    """Where each of several pieces starts when they are laid end to end, and where the last ends."""
+    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``range(start, start + length)`` for each pair, laid end to end."""
+    bounds = offsets(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """The places at which a run of equal keys begins."""
+    begins = np.ones(len(keys[0]), dtype=bool)
+    begins[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(begins)
+
+
+def lists_of_structs(owner: np.ndarray, n_lists: int, **fields: np.ndarray) -> pa.ListArray:
+    """Records, in the order of their ``owner``, as one Arrow list per owner."""
+    bounds = np.searchsorted(owner, np.arange(n_lists + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
