@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from facetwise.llm.arrays import GOLDEN, ranges, scramble
+from facetwise.functions.arrays import GOLDEN, ranges, scramble
 
 _FEISTEL_ROUNDS = 6
 

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from facetwise.functions.arrays import GOLDEN, scramble
 from facetwise.llm.alignment import MATCH, align
-from facetwise.llm.arrays import GOLDEN, scramble
 from facetwise.llm.bloom import BloomFilter
 from facetwise.llm.rows import identity, packed
 from facetwise.llm.texts import per_batch, per_row, utf8

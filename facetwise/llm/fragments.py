@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from facetwise.llm.arrays import GOLDEN, SCRAMBLERS, lists_of_structs, offsets, run_starts
+from facetwise.functions.arrays import GOLDEN, SCRAMBLERS, lists_of_structs, offsets, run_starts
 
 FRAGMENTS = "array<struct<anchor: bigint, digest: bigint, start: int, length: int, recurs: boolean>>"
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetwise.llm.arrays import ranges
+from facetwise.functions.arrays import ranges
 from facetwise.sources.storage import materialize
 
 MAX_DISTANCE = 3

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from facetwise.llm.arrays import offsets
+from facetwise.functions.arrays import offsets
 from facetwise.llm.block_draws import SplittingTree
 from facetwise.llm.rows import identity
 from facetwise.llm.texts import per_batch, per_row, utf8

@@ -7,7 +7,7 @@ that length needs, and keeps long repeats from costing more than short ones.
 import numpy as np
 import pyarrow as pa
 
-from facetwise.llm.arrays import lists_of_structs, offsets, run_starts
+from facetwise.functions.arrays import lists_of_structs, offsets, run_starts
 
 # Suffixes compared per numpy call, few enough to stay in the CPU's cache.
 _COMPARED_AT_ONCE = 2048

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from facetwise.llm.arrays import GOLDEN, offsets, scramble
+from facetwise.functions.arrays import GOLDEN, offsets, scramble
 
 # For each character of Unicode's basic plane: its lower case if it is a letter, mark or number, else 0.
 _FOLDED = np.array(
