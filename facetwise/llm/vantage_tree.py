@@ -96,8 +96,8 @@ class VantageTree:
         """Each query's ``count`` best vectors, apart from those with its own id.
 
         A subtree is skipped if the least distance that the triangle inequality allows it exceeds
-        that of the query's last candidate. ``relaxation`` multiplies the part of that distance which
-        the subtree does not share with its sibling; where vectors are short, all are far from a query.
+        that of the query's last candidate. ``relaxation`` multiplies only what the subtree adds to
+        the least distance of its parent, since short vectors are all far from a query.
         """
         nearest = Nearest(query_ids, queries, count, self._longest)
         directions = np.pad(queries / np.linalg.norm(queries, axis=1, keepdims=True), ((0, 0), (0, 1)))
@@ -112,20 +112,20 @@ class VantageTree:
                 descend(node.inner.node, asking[inside])
                 descend(node.outer.node, asking[~inside])
 
-        def explore(node: _Fork | int, asking: np.ndarray) -> None:
+        def explore(node: _Fork | int, asking: np.ndarray, least: np.ndarray) -> None:
             if isinstance(node, int):
                 nearest.offer(asking[home[asking] != node], *self._leaves[node])
             elif len(asking):
                 distances = _distances(directions[asking], node.vantage)
-                to_both = np.maximum(np.maximum(node.inner.near - distances, distances - node.outer.far), 0)
+                least = np.max([least, node.inner.near - distances, distances - node.outer.far], axis=0)
                 for shell in (node.inner, node.outer):
-                    further = np.maximum(shell.near - distances, distances - shell.far) - to_both
-                    least = to_both + relaxation * further - _ROUNDING**0.5
-                    explore(shell.node, asking[least <= nearest.radius(asking)])
+                    own = np.max([least, shell.near - distances, distances - shell.far], axis=0)
+                    visits = least + relaxation * (own - least) <= nearest.radius(asking) + _ROUNDING**0.5
+                    explore(shell.node, asking[visits], own[visits])
 
         # The leaf in which a query would lie gives it a tight radius before any other is looked at.
         descend(self._root, np.arange(len(queries)))
-        explore(self._root, np.arange(len(queries)))
+        explore(self._root, np.arange(len(queries)), np.zeros(len(queries)))
         return nearest
 
 
