@@ -1,6 +1,7 @@
 """Calling numpy on Arrow batches, for the arithmetic that Spark has no expression for."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,20 @@ def to_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array(vectors, dtype=np.float64).T
 
 
+def in_batches(items: Iterable, limit: int, size: Callable[[Any], int] = len) -> Iterator[list]:
+    """Consecutive items whose sizes add up to ``limit`` at most. A larger item is a batch of its own."""
+    batch, total = [], 0
+    for item in items:
+        needed = size(item)
+        if batch and total + needed > limit:
+            yield batch
+            batch, total = [], 0
+        batch.append(item)
+        total += needed
+    if batch:
+        yield batch
+
+
 def in_chunks(kernel: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray, rows: int = CHUNK_ROWS) -> np.ndarray:
     return np.concatenate([kernel(matrix[start : start + rows]) for start in range(0, max(len(matrix), 1), rows)])
 
