@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facetwise.functions.vectorized import in_batches
 from facetwise.llm.fragments import FRAGMENTS, MAX_WINDOW, fragments
 from facetwise.llm.rows import identity
 from facetwise.llm.suffix_array import repeated_spans
-from facetwise.llm.texts import in_batches, per_batch, per_row, utf8
+from facetwise.llm.texts import BATCH_BYTES, per_batch, per_row, utf8
 from facetwise.session import setting
 from facetwise.sources.storage import Workspace, materialize
 
@@ -71,7 +72,7 @@ def _distinct_fragments(places: DataFrame, texts: DataFrame) -> DataFrame:
 def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["n_bytes"].to_pylist()
-        for anchors in in_batches(range(len(batch)), sizes.__getitem__):
+        for anchors in in_batches(range(len(batch)), BATCH_BYTES, sizes.__getitem__):
             shard = batch["members"].slice(anchors[0], len(anchors)).flatten()
             spans = repeated_spans(shard.field("text").to_pylist(), shard.field("copies").to_numpy(), window)
             yield pa.record_batch({"anchor": shard.field("anchor"), "digest": shard.field("digest"), "spans": spans})

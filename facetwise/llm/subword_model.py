@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from facetwise.llm.texts import in_batches
+from facetwise.functions.vectorized import in_batches
+from facetwise.llm.texts import BATCH_BYTES
 from facetwise.llm.words import split_words
 
 GRAM_LENGTHS = range(3, 7)
@@ -69,7 +70,7 @@ def _subwords(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted_subwords(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in in_batches(texts):
+    for batch in in_batches(texts, BATCH_BYTES):
         buckets, firsts = _subwords(batch)
         for own in np.split(buckets, firsts[1:], axis=1):
             yield np.unique(own[own != 0], return_counts=True)

@@ -1,7 +1,6 @@
 """Handing texts to Python in Arrow batches, as UTF-8 bytes."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Any
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from facetwise.functions.vectorized import in_batches
+
 # Bytes of text per numpy call: enough to hide Python's overhead, few enough to stay in the CPU's cache.
 BATCH_BYTES = 1 << 17
 
@@ -18,28 +19,14 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
 
 
-def in_batches(items: Iterable, size: Callable[[Any], int] = len, limit: int = BATCH_BYTES) -> Iterator[list]:
-    """Consecutive items whose sizes add up to ``limit`` at most. A larger item is a batch of its own."""
-    batch, total = [], 0
-    for item in items:
-        needed = size(item)
-        if batch and total + needed > limit:
-            yield batch
-            batch, total = [], 0
-        batch.append(item)
-        total += needed
-    if batch:
-        yield batch
-
-
 def per_batch(kernel: Callable[[list[bytes]], Sequence], returns: str, text: Column | str) -> Column:
     """Apply a function from a list of whole texts to one value for each."""
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
     def text_kernel(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(kernel(batch), kind) for batch in in_batches(cell.as_py() for cell in texts)]
-        return pa.chunked_array(parts, kind).combine_chunks()
+        batches = in_batches((cell.as_py() for cell in texts), BATCH_BYTES)
+        return pa.chunked_array([pa.array(kernel(batch), kind) for batch in batches], kind).combine_chunks()
 
     return text_kernel(utf8(text))
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from facetwise.functions.vectorized import in_batches
 from facetwise.llm import warc_format as warc
-from facetwise.llm.texts import in_batches
 from facetwise.llm.warc_writer import PAGE_ID
 from facetwise.sources.readers import require_path
 from facetwise.sources.storage import materialize
@@ -111,7 +111,7 @@ def _expanded(frame: DataFrame, rows_of: Callable[..., Iterator[dict]], schema:
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inputs = (cells for batch in batches for cells in zip(*batch.columns, strict=True))
         rows = (row for cells in inputs for row in rows_of(*(cell.as_py() for cell in cells)))
-        for some in in_batches(rows, weight, _BATCH_BYTES):
+        for some in in_batches(rows, _BATCH_BYTES, weight):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     return frame.mapInArrow(expand, from_arrow_schema(schema))
