@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facetwise.domain import DEFAULT_ERROR_PCT
-from facetwise.errors import CheckFailedError, MissingColumnsError, MissingInputError
-from facetwise.jobs import features, layers, reports, scoring, stages, tracking, training, uploads
-from facetwise.models.selection import DEFAULT_GRID, FINALIST_GRIDS, LIGHT_GRID
+from facetwise.domain import DEFAULT_ERROR_PCT, MODEL_NAME
+from facetwise.errors import CheckFailedError, MalformedInputError, MissingColumnsError, MissingInputError
+from facetwise.jobs import features, layers, reports, scoring, service, stages, tracking, training, uploads
+from facetwise.models.selection import DEFAULT_GRID, FINALIST_GRIDS, LIGHT_GRID, kinds
 from facetwise.models.stored import StoredModel
 from facetwise.plans.index import TOPICS, all_queries, queries_of
 from facetwise.session import get_session
@@ -34,6 +34,15 @@ OPTIONS = {
     "--skip-checks": {"action": "store_true", "help": "vet neither the split nor the model"},
     "--learning-curve": {"action": "store_true", "help": "also report R2 at five sizes of the training set"},
     "--csv": {"action": "store_true", "help": "also write the predictions as CSV"},
+    "--multiline": {
+        "action": argparse.BooleanOptionalAction,
+        "default": True,
+        "help": "allow line breaks in quoted CSV cells; without them, many tasks can share one large file",
+    },
+    "--kind": {"required": True, "help": "the kind of model, such as ridge, rate_card, forest or hist_boosting"},
+    "--settings": {"type": json.loads, "default": {}, "help": """the values to try, such as '{"ridge": [1, 100]}'"""},
+    "--runs": {"help": "the run log, whose test errors set the band of each price by the time of its release"},
+    "--model-name": {"default": MODEL_NAME, "help": "the model's name in the run log"},
     "--tolerant": {"action": "store_true", "help": "forgive case and padding in names and grades"},
     "--stages": {"nargs": "+", "choices": stages.STAGES, "default": stages.STAGES},
     "--resume": {"action": "store_true", "help": "skip the stages that have finished"},
@@ -59,17 +68,22 @@ def _arrivals(spark: SparkSession, args: argparse.Namespace, table: str, path: s
     return read_arrivals(spark, path or args.input, table, file_format=args.format)
 
 
-@_command("run", "--stages", "--grid", "--resume")
+def _error_pct(spark: SparkSession, args: argparse.Namespace) -> float:
+    return training.stored_error_pct(spark, args.metrics) if args.metrics else DEFAULT_ERROR_PCT
+
+
+@_command("run", "--stages", "--grid", "--resume", "--multiline")
 def _run(spark, args):
     """Go from a raw catalog to prices: features, training and scoring."""
-    options = {"stages": args.stages, "grid": GRIDS[args.grid], "resume": args.resume}
+    options = {"stages": args.stages, "grid": GRIDS[args.grid], "resume": args.resume, "multiline": args.multiline}
     return {"stages_run": stages.run_stages(spark, args.input, args.output, **options)}
 
 
-@_command("features", "--on-failure")
+@_command("features", "--on-failure", "--multiline")
 def _features(spark, args):
     """Clean a raw catalog into the feature table."""
-    built = features.build_features(spark, args.input, args.output, on_failure=args.on_failure)
+    options = {"on_failure": args.on_failure, "multiline": args.multiline}
+    built = features.build_features(spark, args.input, args.output, **options)
     return built.counts | {"published": built.published}
 
 
@@ -88,10 +102,33 @@ def _train(spark, args):
     ).metrics
 
 
-@_command("score", "--model", "--csv")
+@_command("tune", "--kind", "--settings", "--id-column")
+def _tune(spark, args):
+    """Fit or tune any kind of model, and store it for scoring."""
+    if args.kind not in (known := kinds()):
+        raise SystemExit(f"unknown kind {args.kind}; there are: {', '.join(known)}")
+    service.tune_model(spark, args.input, args.output, known[args.kind], args.settings, id_column=args.id_column)
+    return OutputFolder(spark, args.output).read_report(service.TUNING_REPORT)
+
+
+@_command("promote", "--model")
+def _promote(spark, args):
+    """Retrain on a catalog, and let the output folder serve the new model only if it is better."""
+    contest = service.retrain_and_promote(spark, args.input, args.model, args.output)
+    return {"promoted": not contest.where("promoted").isEmpty()}
+
+
+@_command("bands", "--model", "--id-column")
+def _bands(spark, args):
+    """Learn price bands from a model's errors on a feature table."""
+    service.calibrate_bands(spark, args.input, args.model, args.output, id_column=args.id_column)
+    return OutputFolder(spark, args.output).read_report(service.COVERAGE_REPORT)
+
+
+@_command("score", "--model", "--csv", "--multiline")
 def _score(spark, args):
     """Price every row of a raw catalog."""
-    scoring.score_catalog(spark, args.input, args.model, args.output, also_csv=args.csv)
+    scoring.score_catalog(spark, args.input, args.model, args.output, also_csv=args.csv, multiline=args.multiline)
     return OutputFolder(spark, args.output).read_report(scoring.SUMMARY)
 
 
@@ -151,10 +188,10 @@ def _masks(spark, args):
     return {row.column_name: row.asDict() for row in reports.report_masks(spark, args.input, args.output).collect()}
 
 
-@_command("typed-layer")
+@_command("typed-layer", "--multiline")
 def _typed_layer(spark, args):
     """Store the rows of a raw catalog whose cells match their patterns."""
-    return {"rows_kept": layers.build_typed_layer(spark, args.input, args.output).count()}
+    return {"rows_kept": layers.build_typed_layer(spark, args.input, args.output, multiline=args.multiline).count()}
 
 
 @_command("clean-layer", "--id-column")
@@ -180,16 +217,18 @@ def _stream_quality(spark, args):
 def _stream_quotes(spark, args):
     """Price single-stone requests as they arrive."""
     requests, model = _arrivals(spark, args, "quote_requests"), StoredModel.load(spark, args.model)
-    error_pct = training.stored_error_pct(spark, args.metrics) if args.metrics else DEFAULT_ERROR_PCT
-    quotes.start_quoting(requests, model, args.output, args.interval, error_pct).awaitTermination()
+    quotes.start_quoting(requests, model, args.output, args.interval, _error_pct(spark, args)).awaitTermination()
 
 
-@_command("stream-confirmations", "--decisions", "--model", "--format", "--interval")
+@_command(
+    "stream-confirmations", "--decisions", "--model", "--metrics", "--runs", "--model-name", "--format", "--interval"
+)
 def _stream_confirmations(spark, args):
     """Hold back doubtful requests until they are confirmed."""
     streams = _arrivals(spark, args, "quote_requests"), _arrivals(spark, args, "quote_decisions", args.decisions)
     model = StoredModel.load(spark, args.model)
-    confirmations.start_confirmations(*streams, model, args.output, args.interval).awaitTermination()
+    bands = confirmations.BandSource(_error_pct(spark, args), args.runs, args.model_name)
+    confirmations.start_confirmations(*streams, model, args.output, args.interval, bands).awaitTermination()
 
 
 def _query(spark, args):
@@ -226,14 +265,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if a check failed, and 2 if an input is missing or incomplete."""
+    """Run one command. Returns 1 if a check failed, and 2 if an input is missing or unreadable."""
     args = _parser().parse_args(argv)
     if args.command == "queries":
         _list_queries()
         return 0
     try:
         summary = args.handler(SparkSession.getActiveSession() or get_session(), args)
-    except (CheckFailedError, MissingInputError, MissingColumnsError) as error:
+    except (CheckFailedError, MalformedInputError, MissingInputError, MissingColumnsError) as error:
         print(error, file=sys.stderr)
         return 1 if isinstance(error, CheckFailedError) else 2
     if summary is not None:

@@ -51,3 +51,6 @@ TRAIN = "train"
 TEST = "test"
 
 SEED = 42
+
+# The name under which the price model's runs are logged.
+MODEL_NAME = "hist_boosting-v1"

@@ -19,6 +19,10 @@ class MissingColumnsError(ValueError):
         self.columns = list(columns)
 
 
+class MalformedInputError(ValueError):
+    """An input cannot be read without losing or inventing data."""
+
+
 class CheckFailedError(RuntimeError):
     """A quality gate failed. ``failures`` names everything that was wrong."""
 

@@ -34,6 +34,6 @@ def regression_scores(actual: str = "price", predicted: str = "predicted_price")
     ]
 
 
-def price_band(price: Column, error_pct: float) -> tuple[Column, Column]:
+def price_band(price: Column, error_pct: Column | float) -> tuple[Column, Column]:
     """The prices that lie ``error_pct`` percent below and above an estimate."""
     return price * (1 - error_pct / 100), price * (1 + error_pct / 100)

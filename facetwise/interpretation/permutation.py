@@ -1,8 +1,8 @@
 """How much the model worsens when one field is shuffled among the stones.
 
-Shuffling a column across a cluster hundreds of times would move the table as often. Instead the
-stones are dealt once into small random hands, and values are passed around within each hand.
-Since hands are random, every stone still receives the value of a uniformly chosen stone.
+The stones are numbered once as receivers, and once per repeat, in a new random order, as donors.
+Each receiver meets the donors of its number, so every repeat is a uniform shuffle of all stones.
+A donor brings all its fields, and one join serves them all.
 """
 
 import functools
@@ -12,19 +12,21 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from facetwise.domain import FIELDS, GRADES, INPUTS, LENGTHS, SEED
 from facetwise.functions.stones import as_double, grade_rank
 from facetwise.models.stored import StoredModel
 from facetwise.models.trees import Scorer
-from facetwise.operators.frames import aliased, local_frame
+from facetwise.operators.frames import aliased, local_frame, spread
 from facetwise.operators.moments import moments
+from facetwise.operators.splitting import ShuffledOrder, repeated
 from facetwise.session import concurrently, parallelism
 
 REPEATS = 30
-HAND_ROWS = 4096
+# Receivers that are priced together. The result does not depend on it.
+BLOCK_ROWS = 4096
 
 # Against the mean over all fields: a field is unused below this importance and above this spread.
 LOW_IMPORTANCE = 0.2
@@ -40,25 +42,11 @@ def _numeric_fields(stones: DataFrame) -> DataFrame:
     return stones.select("stone_id", "price", *aliased(fields))
 
 
-def _donors(random: np.random.Generator, size: int, may_keep_own: bool) -> np.ndarray:
-    """For each stone of a hand, the stone whose value it receives.
-
-    A shuffle of the whole table leaves one stone in place on average, as does a shuffle of one
-    hand. So only one hand is shuffled freely; the others pass their values around a random ring.
-    """
-    order = random.permutation(size)
-    if may_keep_own:
-        return order
-    donors = np.empty(size, int)
-    donors[order] = np.roll(order, 1)
-    return donors
-
-
-def _hand_errors(hand: pa.Table, scorer: Scorer, fields: Sequence[str], repeats: int, seed: int) -> pa.Table:
-    """A hand's summed errors, and their growth in each shuffle of each field."""
-    hand = hand.sort_by("stone_id")
-    hand_no = hand["hand"][0].as_py()
-    columns = {name: hand[name].to_numpy() for name in (*FIELDS, "price")}
+def _block_errors(receivers: pa.Table, donors: pa.Table, scorer: Scorer, fields: Sequence[str]) -> pa.Table:
+    """A block's summed errors, and their growth in each shuffle of each field."""
+    receivers = receivers.sort_by("position")
+    columns = {name: receivers[name].to_numpy() for name in (*FIELDS, "price")}
+    by_repeat = np.lexsort([donors[name].to_numpy() for name in ("position", "repeat_no")]).reshape(-1, len(receivers))
 
     def volume(lengths: dict) -> np.ndarray:
         return math.prod(lengths[name] for name in LENGTHS)
@@ -72,12 +60,10 @@ def _hand_errors(hand: pa.Table, scorer: Scorer, fields: Sequence[str], repeats:
     prices_along = functools.cache(lambda name: scorer.varying(stones, INPUTS.index(name)))
     rows = [(_UNSHUFFLED, 0, *totals(scorer.prices(stones)))]
     for field in fields:
-        random = np.random.default_rng([seed, hand_no, FIELDS.index(field)])
         affected = "volume" if field in LENGTHS else field
         prices_at = prices_along(affected)
         unshuffled = totals(prices_at(inputs[affected]))
-        for repeat in range(repeats):
-            dealt = columns[field][_donors(random, len(hand), may_keep_own=hand_no == 0)]
+        for repeat, dealt in enumerate(donors[field].to_numpy()[by_repeat]):
             predicted = prices_at(volume(columns | {field: dealt}) if field in LENGTHS else dealt)
             rows.append((field, repeat, *(totals(predicted) - unshuffled)))
     return pa.table(list(map(list, zip(*rows))), names=["field_name", "repeat", *_TOTALS])
@@ -87,18 +73,28 @@ def _shuffle_losses(
     stones: DataFrame, model: StoredModel, fields: Sequence[str], repeats: int, seed: int
 ) -> dict[str, list[Row]]:
     """Each field's loss in every shuffle, and under ``_UNSHUFFLED`` the model's own shortfall."""
-    prices = moments(stones, ["price"]).get(())
-    if prices is None:
+    spark, scorer, rows = stones.sparkSession, Scorer(model.ensemble), _numeric_fields(stones)
+    found, receivers, donors = concurrently(
+        spark,
+        lambda: moments(stones, ["price"]),
+        lambda: ShuffledOrder(rows, "stone_id", "receivers", seed),
+        lambda: ShuffledOrder(repeated(spread(rows), repeats), "stone_id", "donors", seed, ["repeat_no"]),
+    )
+    if not found:
         return {}
-    scorer, hands = Scorer(model.ensemble), math.ceil(prices.n / HAND_ROWS)
-    tasks = min(hands, parallelism(stones.sparkSession))
+    prices = found[()]
+    tasks = min(math.ceil(prices.n / BLOCK_ROWS), parallelism(spark))
+
+    def in_blocks(order: ShuffledOrder, *columns: str) -> GroupedData:
+        block = F.expr(f"int(position div {BLOCK_ROWS})").alias("block")
+        numbered = order.numbered().select(block, *(F.col(name).alias(name) for name in ("position", *columns)))
+        return numbered.repartitionById(tasks, "block").groupBy("block")
+
     losses = (
-        _numeric_fields(stones)
-        .withColumn("hand", F.pmod(F.xxhash64(F.lit(seed), "stone_id"), F.lit(hands)).cast("int"))
-        .repartitionById(tasks, "hand")
-        .groupBy("hand")
+        in_blocks(receivers, *FIELDS, "price")
+        .cogroup(in_blocks(donors, "repeat_no", *fields))
         .applyInArrow(
-            lambda hand: _hand_errors(hand, scorer, fields, repeats, seed),
+            lambda own, given: _block_errors(own, given, scorer, fields),
             "field_name string, repeat bigint, " + ", ".join(f"{name} double" for name in _TOTALS),
         )
         .groupBy("field_name", "repeat")

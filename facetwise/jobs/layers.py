@@ -18,10 +18,10 @@ TYPED_REPORT = "reports/typed_layer.json"
 CLEAN_REPORT = "reports/clean_layer.json"
 
 
-def build_typed_layer(spark: SparkSession, catalog_path: str, output_dir: str) -> DataFrame:
+def build_typed_layer(spark: SparkSession, catalog_path: str, output_dir: str, *, multiline: bool = True) -> DataFrame:
     """Store the catalog's rows whose ten cells all match their column's pattern, typed."""
     output = OutputFolder(spark, output_dir)
-    raw = spread(with_row_id(read_catalog(spark, catalog_path)))
+    raw = spread(with_row_id(read_catalog(spark, catalog_path, multiline=multiline)))
     cells = materialize(typed_by_pattern(raw).select("row_id", *CATALOG_COLUMNS), "typed-cells")
     missing, typed = concurrently(
         spark,

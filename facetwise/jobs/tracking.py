@@ -9,15 +9,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetwise.domain import FEATURE_COLUMNS, TEST, TRAIN
+from facetwise.domain import FEATURE_COLUMNS, MODEL_NAME, TEST, TRAIN
 from facetwise.errors import CheckFailedError
 from facetwise.functions.metrics import METRICS
 from facetwise.functions.stones import is_sound
 from facetwise.jobs.training import MODEL_FAMILY, FittedPriceModel, fit_price_model
 from facetwise.models.experiments import side
+from facetwise.models.growing_trees import TreeSettings
 from facetwise.models.selection import DEFAULT_GRID
 from facetwise.models.stored import StoredModel
-from facetwise.models.tree_growing import TreeSettings
 from facetwise.operators.frames import local_frame, spread
 from facetwise.operators.splitting import side_by_id
 from facetwise.sources.readers import read_parquet
@@ -82,7 +82,7 @@ def track_run(
     *,
     id_column: str = "stone_id",
     earlier_runs_path: str | None = None,
-    model_name: str = "hist_boosting-v1",
+    model_name: str = MODEL_NAME,
     grid: Sequence[TreeSettings] = DEFAULT_GRID,
 ) -> TrackedRun:
     """Train on the standing split, store the model, prove that it reloads, and log the run."""

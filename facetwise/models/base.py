@@ -1,28 +1,47 @@
 """What all price regressors share.
 
 They are Spark ML estimators over *input rows*: ``stone_id``, the seven inputs (grades as ranks)
-and ``price``. Models add ``predicted_price``, in dollars.
+and ``price``. Models add ``predicted_price``, in dollars. Settings are Spark ``Params``, and both
+regressors and models can be saved and loaded, alone or in a ``Pipeline``.
 
 Rows may carry a ``fit_id``. One model is then learned per id, from the same passes over the
 data, and each row is priced by the model of its id. That is how a hundred fits of a learning
 curve cost about as many Spark jobs as one.
 """
 
+import copy
+import importlib
+import json
 from abc import abstractmethod
+from collections.abc import Callable, Mapping
+from typing import Any, ClassVar, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import Evaluator
-from pyspark.sql import DataFrame
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.functions.metrics import regression_scores
 from facetwise.functions.stones import model_inputs
 from facetwise.operators.frames import aliased
+from facetwise.sources.storage import read_text, write_text
 
 FIT = "fit_id"
 # The id of the model that is fitted on all training rows.
 FULL_FIT = 0
 PREDICTION = "predicted_price"
+# The file, in a saved model's folder, with what it has learned.
+LEARNED = "learned.json"
 
 
 def input_rows(stones: DataFrame) -> DataFrame:
@@ -34,23 +53,86 @@ def with_fit_id(rows: DataFrame) -> DataFrame:
     return rows if FIT in rows.columns else rows.withColumn(FIT, F.lit(FULL_FIT))
 
 
-class PriceModel(Model):
-    """Fitted models by ``fit_id``. Rows whose id had nothing to learn from are left out."""
+def tunable(name: str, meaning: str, convert: Callable = TypeConverters.toInt) -> Param:
+    """Declare one of a regressor's settings. Where None has a meaning, it may stand in a grid too."""
+    return Param(Params._dummy(), name, meaning, lambda value: None if value is None else convert(value))
+
+
+class PriceModel(Model, MLWritable, MLReadable):
+    """What was learned for each ``fit_id``. Rows whose id had nothing to learn from are left out."""
+
+    # Whether pricing moves no row, so that rows stay in their order.
+    keeps_order: ClassVar[bool] = True
+
+    def __init__(self, fits: Mapping[int, Any]):
+        super().__init__()
+        self.fits = fits
 
     @abstractmethod
     def _price(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_price`` to rows that have a ``fit_id``."""
 
+    @staticmethod
+    def _stored(fit: Any, folder: str) -> Any:
+        """One fit in a form that JSON can hold. Its tables, if it has any, go to ``folder``."""
+        return fit
+
+    @staticmethod
+    def _restored(stored: Any, spark: SparkSession, folder: str) -> Any:
+        return stored
+
     def describe(self) -> dict:
         """What the full fit has learned, for models that a person can read."""
         return {}
 
+    def full_fit(self) -> Self:
+        """The same model without the fits of its folds."""
+        alone = copy.copy(self)
+        alone.fits = {fit: learned for fit, learned in self.fits.items() if fit == FULL_FIT}
+        return alone
+
+    def write(self) -> DefaultParamsWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         priced = self._price(with_fit_id(dataset))
         return priced if FIT in dataset.columns else priced.drop(FIT)
 
 
-class PriceRegressor(Estimator):
+class _ModelWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        model = self.instance
+        fits = {str(fit): model._stored(learned, f"{path}/fit-{fit}") for fit, learned in model.fits.items()}
+        write_text(self.sparkSession, f"{path}/{LEARNED}", json.dumps(fits))
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> PriceModel:
+        spark = self.sparkSession
+        module, _, name = DefaultParamsReader.loadMetadata(path, spark)["class"].rpartition(".")
+        kind = getattr(importlib.import_module(module), name)
+        fits = json.loads(read_text(spark, f"{path}/{LEARNED}"))
+        return kind({int(fit): kind._restored(stored, spark, f"{path}/fit-{fit}") for fit, stored in fits.items()})
+
+
+class PriceRegressor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    def __init__(self, **settings):
+        super().__init__()
+        self._set(**settings)
+
+    @property
+    def tunables(self) -> dict[str, Param]:
+        return {param.name: param for param in self.params}
+
+    @property
+    def settings(self) -> dict[str, Any]:
+        return {param.name: value for param, value in self.extractParamMap().items()}
+
     @abstractmethod
     def _learn(self, train: DataFrame) -> PriceModel:
         """Fit one model for each ``fit_id`` of the rows."""
@@ -59,15 +141,17 @@ class PriceRegressor(Estimator):
         return self._learn(with_fit_id(dataset))
 
 
-class PriceEvaluator(Evaluator):
+class PriceEvaluator(Evaluator, DefaultParamsReadable, DefaultParamsWritable):
     """A dollar metric for Spark ML's tuning tools, whose own evaluator has no percentage error."""
 
+    metric = tunable("metric", "mae, rmse, mape_pct or r2", TypeConverters.toString)
+
     def __init__(self, metric: str = "mape_pct"):
         super().__init__()
-        self.metric = metric
+        self._set(metric=metric)
 
     def _evaluate(self, dataset: DataFrame) -> float:
-        return dataset.agg(*regression_scores()).first()[self.metric]
+        return dataset.agg(*regression_scores()).first()[self.getOrDefault(self.metric)]
 
     def isLargerBetter(self) -> bool:
-        return self.metric == "r2"
+        return self.getOrDefault(self.metric) == "r2"

@@ -9,21 +9,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.domain import INPUTS
 from facetwise.functions.stones import model_inputs
 from facetwise.functions.vectorized import apply_rows
 from facetwise.models import shapley
+from facetwise.models.base import PREDICTION
 from facetwise.models.trees import Scorer, TreeEnsemble
 from facetwise.session import concurrently
 from facetwise.sources.readers import read_table
 from facetwise.sources.schemas import TABLES, ddl
+from facetwise.sources.versions import current_version
 from facetwise.sources.writers import OutputFolder
 
-# Every task gets a copy of the model, so its size is checked when it is loaded.
-MAX_NODES = 100_000
+# Every task gets a copy of the model, so its size is checked when it is saved and loaded.
+MAX_NODES = 1_000_000
+
+
+def filled_inputs(fill_values: Mapping[str, float]) -> list[Column]:
+    """The seven inputs, with fill values where they are null."""
+    return [F.coalesce(value, F.lit(fill_values[name])).alias(name) for name, value in model_inputs().items()]
+
+
+def _check_size(n_nodes: int, folder: str) -> None:
+    if not 0 < n_nodes <= MAX_NODES:
+        raise ValueError(f"the model in {folder} must have from 1 to {MAX_NODES} nodes")
 
 
 @dataclass(frozen=True)
@@ -35,6 +47,8 @@ class StoredModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "StoredModel":
+        folder = current_version(spark, folder)
+
         def fetch(name: str, key: str) -> pa.Table:
             return read_table(spark, folder, name).coalesce(1).limit(MAX_NODES + 1).toArrow().sort_by(key)
 
@@ -43,12 +57,12 @@ class StoredModel:
         )
         if inputs["input_name"].to_pylist() != list(INPUTS):
             raise ValueError(f"the model in {folder} does not take the inputs {', '.join(INPUTS)}")
-        if not 0 < len(nodes) <= MAX_NODES:
-            raise ValueError(f"the model in {folder} must have from 1 to {MAX_NODES} nodes")
+        _check_size(len(nodes), folder)
         return cls(_link_nodes(nodes, folder), dict(zip(INPUTS, inputs["fill_value"].to_pylist())))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         trees = self.ensemble
+        _check_size(len(trees.root), folder)
         tables = {
             "model_inputs": [np.arange(len(INPUTS)), list(INPUTS), [float(self.fill_values[name]) for name in INPUTS]],
             "model_nodes": [
@@ -68,15 +82,14 @@ class StoredModel:
             OutputFolder(spark, folder).write_table(f"{name}.parquet", frame.coalesce(1))
 
     def inputs(self) -> list[Column]:
-        """The seven inputs, with fill values where they are null."""
-        return [
-            F.coalesce(value, F.lit(float(self.fill_values[name]))).alias(name)
-            for name, value in model_inputs().items()
-        ]
+        return filled_inputs({name: float(value) for name, value in self.fill_values.items()})
 
     def price(self) -> Column:
         return apply_rows(Scorer(self.ensemble).prices, self.inputs())
 
+    def add_price(self, features: DataFrame) -> DataFrame:
+        return features.withColumn(PREDICTION, self.price())
+
     def prices_along(self, input_name: str, grid: Sequence[float]) -> Column:
         """An array of prices: one input takes each grid value, and the others stay as they are."""
         scorer, input_no, values = Scorer(self.ensemble), INPUTS.index(input_name), np.array(grid, float)

@@ -82,17 +82,20 @@ def consistent_rows(raw: DataFrame, depth_tolerance: float = CLEANING_DEPTH_TOLE
     )
 
 
-def clean_features(raw: DataFrame, depth_tolerance: float = CLEANING_DEPTH_TOLERANCE) -> DataFrame:
+def clean_features(
+    raw: DataFrame, depth_tolerance: float = CLEANING_DEPTH_TOLERANCE, carry: Sequence[str] = ()
+) -> DataFrame:
     """The feature table: one row per different consistent stone, under its lowest ``row_id``.
 
     Rows are filtered before the only shuffle, and compared before they are rounded to float.
+    The columns in ``carry`` are taken from the row of that id.
     """
     return (
         consistent_rows(raw, depth_tolerance)
         .groupBy(*STONE_COLUMNS)
-        .agg(F.min("row_id").alias("row_id"))
+        .agg(F.min("row_id").alias("row_id"), *(F.min_by(name, "row_id").alias(name) for name in carry))
         .withColumn("volume", volume())
-        .select("row_id", *stored_features())
+        .select("row_id", *stored_features(), *carry)
     )
 
 

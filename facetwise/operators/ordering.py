@@ -21,48 +21,55 @@ SLABS_PER_LOG_UNIT = 1024
 LOWEST_LOG = -746
 # The most sub-slabs that one refining pass counts, over all the slabs it looks into.
 SUB_SLABS_PER_PASS = 1 << 18
+# The most counts, over all groups, that a pass may collect.
+MAX_COUNTS = 5_000_000
+# A slab may hold any number of different doubles. Cut twice more into this many, it holds as few as of floats.
+SUB_SLABS = 1 << 14
+DOUBLE_LEVELS = 3
 
 
-def slab_of(value: Column) -> Column:
-    """The number of a finite value's slab. It never falls as the value rises; 0 for null."""
-    magnitude = F.floor((F.log(F.abs(value.cast("double"))) - LOWEST_LOG) * SLABS_PER_LOG_UNIT)
+def slab_of(value: Column, level: int = 0) -> Column:
+    """The number of a finite value's slab, or sub-slab of some level. It never falls as the value rises; 0 for null."""
+    magnitude = F.floor((F.log(F.abs(value.cast("double"))) - LOWEST_LOG) * (SLABS_PER_LOG_UNIT * SUB_SLABS**level))
     return F.coalesce(F.signum(value).cast("bigint") * magnitude, F.lit(0))
 
 
-def running_totals(tally: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
+def running_totals(tally: DataFrame, by: Sequence[str], weights: Sequence[str], levels: int = 1) -> DataFrame:
     """Add ``<weight>_through``, the sum up to each ``value``, and the group's ``<weight>_total``.
 
     ``tally`` has one row per group and ``value``; there may be any number of groups, of any size.
-    Each slab gets an opening row with the weight of all earlier slabs, and is summed on its own.
+    One level of slabs is enough for floats and prices. Values of full precision need ``DOUBLE_LEVELS``.
     """
-    slabbed = tally.withColumn("_slab", slab_of(F.col("value")))
-    slabs = Window.partitionBy(*by).orderBy("_slab")
-    earlier_slabs = slabs.rowsBetween(Window.unboundedPreceding, -1)
-    all_slabs = slabs.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = (
-        slabbed.groupBy(*by, "_slab")
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(
-            *by,
-            "_slab",
-            F.lit(True).alias("_opening"),
-            *(F.sum(weight).over(earlier_slabs).alias(weight) for weight in weights),
-            *(F.sum(weight).over(all_slabs).alias(f"{weight}_total") for weight in weights),
-        )
+    slabs = {f"_slab_{level}": slab_of(F.col("value"), level) for level in range(levels)}
+    return _summed_through(tally.withColumns(slabs), by, [*slabs, "value"], weights).drop(*slabs)
+
+
+def _summed_through(rows: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Each slab gets an opening row with the weight of all earlier slabs, and is summed on its own."""
+    *slabs, last = order
+    if not slabs:
+        group = Window.partitionBy(*by).orderBy(last)
+        ends = {"through": Window.currentRow, "total": Window.unboundedFollowing}
+        frames = {name: group.rowsBetween(Window.unboundedPreceding, end) for name, end in ends.items()}
+        return rows.withColumns({f"{w}_{name}": F.sum(w).over(frame) for name, frame in frames.items() for w in weights})
+
+    per_slab = rows.groupBy(*by, *slabs).agg(*(F.sum(weight).alias(weight) for weight in weights))
+    openings = _summed_through(per_slab, by, slabs, weights).select(
+        *by,
+        *slabs,
+        F.lit(True).alias("_opening"),
+        *((F.col(f"{weight}_through") - F.col(weight)).alias(weight) for weight in weights),
+        *(f"{weight}_total" for weight in weights),
     )
     so_far = (
-        Window.partitionBy(*by, "_slab")
-        .orderBy(F.asc_nulls_last("_opening"), "value")
+        Window.partitionBy(*by, *slabs)
+        .orderBy(F.asc_nulls_last("_opening"), last)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     through = {f"{weight}_through": F.sum(weight).over(so_far) for weight in weights}
     totals = {f"{weight}_total": F.max(f"{weight}_total").over(so_far) for weight in weights}
-    return (
-        slabbed.unionByName(openings, allowMissingColumns=True)
-        .withColumns(through | totals)
-        .where("_opening IS NULL")
-        .drop("_slab", "_opening")
-    )
+    with_openings = rows.unionByName(openings, allowMissingColumns=True)
+    return with_openings.withColumns(through | totals).where("_opening IS NULL").drop("_opening")
 
 
 class _Stretch(NamedTuple):
@@ -151,9 +158,12 @@ def _count_stretches(rows: DataFrame, by: list[str], cut_by: list[str]) -> dict[
     table = (
         rows.groupBy(*by, "_slab", *cut_by)
         .agg(F.min("_value").alias("_min"), F.max("_value").alias("_max"), F.count("*").alias("_n"))
+        .limit(MAX_COUNTS + 1)
         .toArrow()
         .sort_by("_min")
     )
+    if len(table) > MAX_COUNTS:
+        raise ValueError(f"too many groups of {', '.join(by)} to collect their counts; use grouped_quantiles")
     members = defaultdict(list)
     for position, *group in zip(range(len(table)), *(table[name].to_pylist() for name in by)):
         members[tuple(group)].append(position)

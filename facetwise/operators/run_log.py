@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from facetwise.domain import DEFAULT_ERROR_PCT
 from facetwise.functions.values import json_number
 from facetwise.operators.frames import compute_once, top_per_group
+from facetwise.operators.joins import latest_at_or_before, lookup_join, measured
 
 
 def latest_errors(runs: DataFrame, default: float = DEFAULT_ERROR_PCT) -> DataFrame:
@@ -23,6 +24,19 @@ def latest_errors(runs: DataFrame, default: float = DEFAULT_ERROR_PCT) -> DataFr
     )
 
 
+def with_error_at(rows: DataFrame, time: str, runs: DataFrame, model_name: str) -> DataFrame:
+    """Add the ``run_id`` and ``mape_pct`` of a model's latest run that had finished by each row's ``time``.
+
+    Both are null without such a run, and the error also if it is unusable.
+    """
+    run = F.struct("run_id", json_number(F.col("metrics_json"), "mape_pct").alias("mape_pct"))
+    finished = runs.where((F.col("model_name") == model_name) & F.col("finished_at").isNotNull())
+    marks = finished.select("model_name", F.col("finished_at").cast("timestamp").alias(time), run.alias("run"))
+    moments = rows.select(F.lit(model_name).alias("model_name"), time).dropna()
+    latest = latest_at_or_before(moments, marks, "model_name", time, "run").select(time, "run.*")
+    return lookup_join(rows, measured(latest), [time], "left")
+
+
 def leaderboard(runs: DataFrame, count: int = 3) -> DataFrame:
     """Each model's ``count`` finished runs with the lowest test error, and their settings."""
     named = F.filter("params", lambda param: param.param_name.isNotNull())

@@ -10,7 +10,8 @@ import warnings
 from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,8 @@ from facetwise.operators.frames import attach
 from facetwise.operators.ordering import SortedValues
 
 TEST_SHARE = Fraction(1, 5)
+# The highest bits of a row's hash are its slab.
+SLAB_BITS = 10
 
 # A range of positions in the shuffled order, and the values that its rows are labelled with.
 Run = tuple[range, tuple]
@@ -39,9 +42,21 @@ class ShuffledOrder:
         self._columns = frame.columns
         self._by = by
         self._drawn = frame.withColumn("_draw", F.xxhash64(F.lit(seed), F.lit(purpose), *by, key))
-        self._order = SortedValues(self._drawn, "_draw", by, slab=F.shiftright("_draw", 54))
+        self._slab = F.shiftright("_draw", 64 - SLAB_BITS) + (1 << SLAB_BITS - 1)
+        self._order = SortedValues(self._drawn, "_draw", by, slab=self._slab)
         self.sizes = self._order.sizes
 
+    def numbered(self) -> DataFrame:
+        """Add each row's ``position`` in its group, from 0. This takes a shuffle, but sorts only single slabs."""
+        firsts = {
+            group: [np.append(0, counts.ends)[np.searchsorted(counts.slabs, range(1 << SLAB_BITS))].tolist()]
+            for group, counts in self._order.slabs.items()
+        }
+        rows = attach(self._drawn, self._by, firsts, "_firsts array<bigint>")
+        rows = rows.select(*self._columns, "_draw", F.get("_firsts", self._slab.cast("int")).alias("_first"))
+        in_slab = F.row_number().over(Window.partitionBy(*self._by, "_first").orderBy("_draw"))
+        return rows.select(*self._columns, (F.col("_first") + in_slab - 1).alias("position"))
+
     def deal(self, runs_of: Callable[[tuple, int], Iterable[Run]], labels: str) -> DataFrame:
         """Give each row once for every run that covers its position, with that run's labels.
 
@@ -131,6 +146,20 @@ def stratified_split(
     return sides.withColumn("stratified", F.lit(True))
 
 
+def chronological_split(frame: DataFrame, time: str, key: str, test_share: Fraction = TEST_SHARE) -> DataFrame:
+    """Add ``side``, with the latest ``test_share`` of the rows, rounded up, in test. The unique ``key`` breaks ties."""
+    timed = frame.withColumn("_time", F.unix_micros(F.col(time).cast("timestamp")))
+    times = SortedValues(timed, "_time")
+    if not times.sizes:
+        return frame.withColumn("side", F.lit(TEST))
+    n_train = math.floor(times.sizes[()] * (1 - test_share))
+    cut_time = times.at({(): [n_train]})[()][n_train]
+    tied = n_train - timed.where(F.col("_time") < cut_time).count()
+    cut_key = SortedValues(timed.where(F.col("_time") == cut_time), key).at({(): [tied]})[()][tied]
+    is_late = (F.col("_time") > cut_time) | (F.col("_time") == cut_time) & (F.col(key) >= cut_key)
+    return timed.withColumn("side", F.when(is_late, TEST).otherwise(TRAIN)).drop("_time")
+
+
 def assign_folds(frame: DataFrame, key: str, fold_counts: Sequence[int], seed: int = SEED) -> DataFrame:
     """Add ``fold_of_<k>``, from 1 to k, for each k. Folds differ in size by at most one row."""
 

@@ -6,7 +6,7 @@ from facetwise.functions.stones import is_sound
 from facetwise.models.base import input_rows
 from facetwise.operators.frames import spread
 from facetwise.operators.splitting import side_by_id
-from facetwise.operators.trials import with_true_price
+from facetwise.operators.trials import scorable_estimates, with_true_price
 from facetwise.sources.readers import read_table
 from facetwise.sources.storage import scratch_folder
 from facetwise.sources.writers import OutputFolder
@@ -33,8 +33,10 @@ def proposed_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "split_rows")
 
 
-def priced_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_true_price(read_table(spark, data_dir, "trial_estimates"), all_stones(spark, data_dir))
+def priced_estimates(spark: SparkSession, data_dir: str, *phases: str) -> DataFrame:
+    """All estimates with their true prices, or only the scorable ones of the given phases."""
+    tables = read_table(spark, data_dir, "trial_estimates"), all_stones(spark, data_dir)
+    return scorable_estimates(*tables, phases) if phases else with_true_price(*tables)
 
 
 def new_output(spark: SparkSession, purpose: str) -> OutputFolder:

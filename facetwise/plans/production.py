@@ -1,5 +1,6 @@
 """Training the price model for service, and pricing catalogs and uploads with a stored one."""
 
+import functools
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +9,21 @@ from pyspark.sql import functions as F
 from facetwise.domain import FIELDS, GRADES
 from facetwise.errors import CheckFailedError, QualityWarning
 from facetwise.interpretation.errors import monthly_errors
-from facetwise.jobs import features, scoring, tracking, training, uploads
+from facetwise.jobs import features, scoring, service, tracking, training, uploads
 from facetwise.jobs.stages import run_stages
 from facetwise.models import pricing
 from facetwise.models.base import PREDICTION
-from facetwise.models.selection import LIGHT_GRID
+from facetwise.models.ensembles import BoostedTrees
+from facetwise.models.growing_trees import TreeSettings
+from facetwise.models.selection import LIGHT_GRID, kinds
 from facetwise.models.stored import StoredModel
 from facetwise.operators.binning import histograms
 from facetwise.operators.frames import local_frame, spread
 from facetwise.operators.uploads import admit_strictly, column_types
 from facetwise.plans.inputs import new_output, raw_catalog
+from facetwise.session import concurrently
 from facetwise.sources.readers import read_table, table_path
-from facetwise.sources.storage import materialize, scratch_folder
+from facetwise.sources.storage import exists, materialize, scratch_folder
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +63,47 @@ def score_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_catalog(spark, table_path(data_dir, "stones_raw"), data_dir, scratch_folder(spark, "scoring"))
 
 
+def serve_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog row priced by a linear model, the hedonic formula, a rate card and a forest, each as reloaded."""
+    output, table = new_output(spark, "serving"), table_path(data_dir, "stone_features")
+    served = {"linear": "linear", "log_linear": "log_linear_model", "rate_card": "rate_card", "forest": "forest"}
+    fit = functools.partial(service.tune_model, spark, table, grid={})
+    concurrently(spark, *(functools.partial(fit, output.path(name), kinds()[kind]) for name, kind in served.items()))
+    folders = {name: output.path(f"{name}/{service.MODEL}") for name in served}
+    if not exists(spark, folders["linear"]):
+        return local_frame(spark, [], "row_id bigint, " + ", ".join(f"{name}_price double" for name in served))
+    return scoring.score_side_by_side(spark, table_path(data_dir, "stones_raw"), folders, output.root)
+
+
+def tune_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated error of several ridge penalties, numbers of size bands and penalties on leaf values."""
+    output, table = new_output(spark, "tuning"), table_path(data_dir, "stone_features")
+    searches = {
+        "ridge": (kinds()["ridge"], {"ridge": [1, 100, 10_000]}),
+        "rate_card": (kinds()["rate_card"], {"bands": [5, 10, 20]}),
+        "hist_boosting": (BoostedTrees(TreeSettings(trees=300, max_depth=10, learning_rate=0.05)), {"l2": [0, 1]}),
+    }
+    jobs = (functools.partial(service.tune_model, spark, table, output.path(name), *searches[name]) for name in searches)
+    rows = [
+        (name, *map(int, trial.settings.values()), *trial.report().values())
+        for name, trials in zip(searches, concurrently(spark, *jobs), strict=True)
+        for trial in trials
+    ]
+    scores = "fold_mapes array<double>, cv_mape_pct double, best boolean, test_mape_pct double"
+    return local_frame(spark, rows, f"model_name string, setting int, {scores}")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest listings priced by the model in service, a rate card and a challenger, and whether that one won."""
+    return service.retrain_and_promote(spark, table_path(data_dir, "stones_raw"), data_dir, scratch_folder(spark, "model"))
+
+
+def calibrated_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test stone's price band, learned from the stored model's errors on train stones of its segment."""
+    table = table_path(data_dir, "stone_features")
+    return service.calibrate_bands(spark, table, data_dir, scratch_folder(spark, "bands"))
+
+
 def prediction_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stored model's prices for the catalog are distributed: a first check of a scoring run."""
     priced = pricing.price_catalog(raw_catalog(spark, data_dir).select(*FIELDS), StoredModel.load(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from facetwise.domain import FIELDS
 from facetwise.functions.forms import form_signature
 from facetwise.interpretation.contributions import explanations
+from facetwise.models.base import PREDICTION
 from facetwise.models.pricing import read_forms
 from facetwise.models.stored import StoredModel
 from facetwise.sources.readers import read_arrivals, read_table, table_path
@@ -24,12 +25,23 @@ def quote_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.read_quotes(spark, output_dir)
 
 
-def quote_stream_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's state after all decisions, with its price once that may be shown."""
+def _confirm_all(spark: SparkSession, data_dir: str, bands: confirmations.BandSource) -> str:
     model, output_dir = StoredModel.load(spark, data_dir), scratch_folder(spark, "confirmations")
     streams = (_arrivals(spark, data_dir, table) for table in ("quote_requests", "quote_decisions"))
-    confirmations.start_confirmations(*streams, model, output_dir).awaitTermination()
-    return confirmations.request_table(spark, output_dir).read()
+    confirmations.start_confirmations(*streams, model, output_dir, bands=bands).awaitTermination()
+    return output_dir
+
+
+def quote_stream_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's state after all decisions, with its price once that may be shown."""
+    output_dir = _confirm_all(spark, data_dir, confirmations.BandSource())
+    return confirmations.request_table(spark, output_dir).read().select(*confirmations.STATE_TYPES, PREDICTION)
+
+
+def released_quote_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price that stands released, with its notes and the band of the test error logged at that time."""
+    bands = confirmations.BandSource(runs_path=table_path(data_dir, "training_runs"))
+    return confirmations.read_ledger(spark, _confirm_all(spark, data_dir, bands))
 
 
 def feature_stream_merge(spark: SparkSession, data_dir: str, files_per_delivery: int | None = None) -> DataFrame:
@@ -37,7 +49,7 @@ def feature_stream_merge(spark: SparkSession, data_dir: str, files_per_delivery:
     output_dir = scratch_folder(spark, "feature-stream")
     deliveries = _arrivals(spark, data_dir, "stones_raw", files_per_delivery)
     catalog.start_feature_merge(deliveries, output_dir).awaitTermination()
-    return catalog.feature_table(spark, output_dir).read().drop("stone")
+    return catalog.read_features(spark, output_dir)
 
 
 def daily_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,22 +18,23 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tried model's train, cross-validated and test score side by side, per metric."""
-    return trials.score_comparison(priced_estimates(spark, data_dir))
+    return trials.score_comparison(priced_estimates(spark, data_dir, TRAIN, trials.CV, TEST))
 
 
 def candidate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's candidates ranked by test R2, with the overfitted and the weak marked."""
-    return trials.screen(trials.r2_by_phase(priced_estimates(spark, data_dir), [TRAIN, TEST]), ["study_id"])
+    r2 = trials.r2_by_phase(priced_estimates(spark, data_dir, TRAIN, TEST), [TRAIN, TEST])
+    return trials.screen(r2, ["study_id"])
 
 
 def fold_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's scores fold by fold, with their mean and spread."""
-    return trials.summarize_folds(trials.fold_scores(priced_estimates(spark, data_dir)), trials.MODEL)
+    return trials.summarize_folds(trials.fold_scores(priced_estimates(spark, data_dir, trials.CV)), trials.MODEL)
 
 
 def fold_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the cross-validated R2 of each study's models differs by more than chance."""
-    return trials.compare_means(trials.fold_scores(priced_estimates(spark, data_dir)), ["study_id"])
+    return trials.compare_means(trials.fold_scores(priced_estimates(spark, data_dir, trials.CV)), ["study_id"])
 
 
 def fit_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def fit_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_evaluation_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each tried model's errors and estimates change from train to test."""
-    return trials.degradation(priced_estimates(spark, data_dir))
+    return trials.degradation(priced_estimates(spark, data_dir, TRAIN, TEST))
 
 
 def latest_model_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.domain import STONE_COLUMNS
-from facetwise.errors import MissingColumnsError, MissingInputError
+from facetwise.errors import MalformedInputError, MissingColumnsError, MissingInputError
 from facetwise.sources import storage
 from facetwise.sources.schemas import TABLES, ddl
 
 # Shorter names under which CSV files may carry two of the fields.
 HEADER_ALIASES = {"depth": "depth_pct", "table": "table_pct"}
 
+# A quoted cell with inner quotes doubled, or a bare one, in which a quote is just a character.
+_CSV_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+
 
 def require_path(spark: SparkSession, path: str) -> None:
     if not storage.exists(spark, path):
@@ -50,32 +53,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def read_csv(
-    spark: SparkSession, path: str, *, infer_types: bool = False, multiline: bool = False
-) -> DataFrame:
+def _refuse_malformed_records(spark: SparkSession, path: str, n_columns: int, options: dict) -> None:
+    """Spark would drop surplus cells, and let an open quote swallow rows, without a word."""
+    # No record fits this schema, so each is handed over as the text that was written.
+    unfitting = "first boolean, second date, record string"
+    records = spark.read.csv(path, unfitting, columnNameOfCorruptRecord="record", **options)
+    well_formed = rf"\A[\r\n]*+{_CSV_CELL}(?:,{_CSV_CELL}){{0,{n_columns - 1}}}+[\r\n]*\z"
+    for bad in records.where(~F.col("record").rlike(well_formed)).select("*", "_metadata.file_path").take(1):
+        raise MalformedInputError(
+            f"{bad.file_path} has a record with broken quotes or more than {n_columns} cells: {bad.record[:200]!r}"
+        )
+
+
+def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multiline: bool = True) -> DataFrame:
     """Headed CSV files, by default with every cell as the text that was written.
 
-    Files whose headers differ are an error, not a silent mix-up of columns. ``multiline``
-    allows line breaks inside quoted cells, at the price of one task per file.
+    A short record's last cells are null. Broken quotes, surplus cells and files whose headers
+    differ are errors. Quoted cells may hold line breaks, at the price of one task per file; without
+    ``multiline`` a large file is split among many, and such a cell is an error too.
     """
     require_path(spark, path)
-    return spark.read.csv(
-        path,
-        header=True,
-        escape='"',
-        enforceSchema=False,
-        inferSchema=infer_types,
-        multiLine=multiline,
-    )
+    options = {"header": True, "escape": '"', "multiLine": multiline}
+    table = spark.read.csv(path, enforceSchema=False, inferSchema=infer_types, **options)
+    if table.columns:
+        _refuse_malformed_records(spark, path, len(table.columns), options)
+    return table
 
 
 def read_catalog(
-    spark: SparkSession, path: str, required: Iterable[str] = STONE_COLUMNS
+    spark: SparkSession, path: str, required: Iterable[str] = STONE_COLUMNS, *, multiline: bool = True
 ) -> DataFrame:
     """A raw catalog with its stone columns as text: ``*.csv`` files, or else Parquet."""
     if not (path.endswith((".csv", ".csv.gz")) or storage.exists(spark, f"{path}/*.{{csv,csv.gz}}")):
         return read_parquet(spark, path, required)
-    catalog = read_csv(spark, path)
+    catalog = read_csv(spark, path, multiline=multiline)
     aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name not in catalog.columns}
     return require_columns(catalog.withColumnsRenamed(aliases), required, path)
 

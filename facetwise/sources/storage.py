@@ -37,6 +37,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that a glob matches."""
+    file_system, location = _locate(spark, pattern)
+    return [match.getPath().getName() for match in file_system.globStatus(location) or ()]
+
+
 def list_files(spark: SparkSession, pattern: str) -> Iterator[StoredFile]:
     """The files that a path or glob names, and those directly inside the folders that it names.
 
@@ -49,6 +55,15 @@ def list_files(spark: SparkSession, pattern: str) -> Iterator[StoredFile]:
                 yield StoredFile(status.getPath().toString(), status.getLen(), status.getModificationTime())
 
 
+def on_one_file_system(spark: SparkSession, path: str, other: str) -> bool:
+    return _locate(spark, path)[0].getUri().equals(_locate(spark, other)[0].getUri())
+
+
+def copy_file(spark: SparkSession, path: str, new_path: str) -> None:
+    copier = spark._jvm.org.apache.hadoop.fs.FileUtil
+    copier.copy(*_locate(spark, path), *_locate(spark, new_path), False, spark._jsc.hadoopConfiguration())
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     file_system, target = _locate(spark, new_path)
@@ -105,11 +120,12 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, and later steps get column pruning and a true size for join planning.
     """
-    return _store(frame, scratch_folder(frame.sparkSession, purpose))
+    return store(frame, scratch_folder(frame.sparkSession, purpose))
 
 
-def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def store(frame: DataFrame, path: str, **options) -> DataFrame:
+    """Write a frame as Parquet to a new path, and return it as read from there."""
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -129,6 +145,6 @@ class Workspace:
         file_system, location = _locate(self._spark, self._folder)
         file_system.delete(location, True)
 
-    def keep(self, result: DataFrame) -> DataFrame:
+    def keep(self, result: DataFrame, **options) -> DataFrame:
         """Materialize a result that outlives the block."""
-        return _store(result, f"{self._folder}-kept-{uuid.uuid4().hex}")
+        return store(result, f"{self._folder}-kept-{uuid.uuid4().hex}", **options)

@@ -1,39 +1,62 @@
 """Turning a folder of CSV files, each with its own header, into the two upload tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwise.operators.frames import local_frame, union_all
 from facetwise.operators.joins import lookup_join
+from facetwise.sources import storage
 from facetwise.sources.readers import require_path
-from facetwise.sources.storage import materialize
+
+
+def _name(file: storage.StoredFile) -> str:
+    return file.path.rpartition("/")[2]
+
+
+def _alias(file: storage.StoredFile) -> str:
+    return hashlib.sha256(file.path.encode()).hexdigest()
+
+
+def _scan(spark: SparkSession, path: str, upload_id: Column) -> DataFrame:
+    serial = F.monotonically_increasing_id().alias("serial")
+    return spark.read.text(path).select(upload_id.alias("upload_id"), "_metadata.file_block_start", serial, "value")
 
 
 def read_upload_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The tables ``uploads`` and ``upload_lines``. An upload's id is the hash of its file's path.
+    """The tables ``uploads`` and ``upload_lines``, with every file. An upload's id is a hash of its path.
 
     A large file is read in blocks by many tasks. Lines are numbered from their block's byte
-    offset, which keeps the file's order and leaves gaps between blocks. Spark passes over files
-    of zero bytes, so those get no row.
+    offset, which keeps the file's order and leaves gaps between blocks. An empty file has a null header.
     """
     require_path(spark, path)
-    upload_id = F.xxhash64("_metadata.file_path").alias("upload_id")
-    block = ["upload_id", "file_block_start"]
-    scanned = materialize(
-        spark.read.text(path).select(
-            upload_id, "_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"), "value"
-        ),
-        "upload-text",
+    upload_id = F.xxhash64("_metadata.file_path")
+    # Only the listing is read here, not the files' content.
+    listed = spark.read.format("binaryFile").load(path).where("length > 0")
+    listed = listed.select(upload_id, "modificationTime", F.substring_index("path", "/", -1))
+    scans = [_scan(spark, path, upload_id)]
+
+    # Spark passes over empty files and hidden names. The latter are read from copies under other names.
+    unseen = [file for file in storage.list_files(spark, path) if not file.n_bytes or _name(file).startswith(("_", "."))]
+    if hidden := [file for file in unseen if file.n_bytes]:
+        copies = storage.scratch_folder(spark, "hidden-uploads")
+        for file in hidden:
+            storage.copy_file(spark, file.path, f"{copies}/{_alias(file)}-{_name(file)}")
+        scans.append(_scan(spark, copies, F.xxhash64(F.substring_index("_metadata.file_name", "-", 1))))
+    added = local_frame(
+        spark,
+        [(_alias(file), datetime.fromtimestamp(file.modified_ms / 1000, UTC), _name(file)) for file in unseen],
+        "upload_id string, uploaded_at timestamp, file_name string",
     )
+    uploads = added.withColumn("upload_id", F.xxhash64("upload_id")).union(listed)
+
+    block = ["upload_id", "file_block_start"]
+    scanned = storage.materialize(union_all(scans), "upload-text")
     first_lines = scanned.groupBy(*block).agg(F.min("serial").alias("first_serial"))
     lines = lookup_join(scanned, first_lines, block).selectExpr(
         "upload_id", "file_block_start + serial - first_serial AS line_no", "value AS line_text"
     )
-    # Only the listing is read here, not the files' content.
-    uploads = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(upload_id, "modificationTime", F.substring_index("path", "/", -1))
-        .toDF("upload_id", "uploaded_at", "file_name")
-    )
     headers = lines.where("line_no = 0").selectExpr("upload_id", "line_text AS header_line")
     return uploads.join(headers, "upload_id", "left"), lines.where("line_no > 0")

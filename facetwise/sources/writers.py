@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,18 @@ class OutputFolder:
         frame.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
+    def adopt_table(self, name: str, staged_path: str) -> DataFrame:
+        """Publish a table that this run has stored in scratch space, without writing it again if that can be avoided.
+
+        An earlier table of that name is then kept under ``replaced/``.
+        """
+        if not storage.on_one_file_system(self.spark, staged_path, self.root):
+            return self.write_table(name, read_parquet(self.spark, staged_path))
+        if self.has(name):
+            storage.rename(self.spark, self.path(name), self.path(f"replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+        storage.rename(self.spark, staged_path, self.path(name))
+        return self.read_table(name)
+
     def read_table(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self.path(name))
 

@@ -1,7 +1,5 @@
 """Streams over arriving deliveries of the raw catalog."""
 
-import operator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,26 +9,23 @@ from facetwise.functions.stones import is_swapped, volume
 from facetwise.functions.values import holds, utc_day
 from facetwise.operators import cleaning
 from facetwise.operators.frames import spread
-from facetwise.sources.schemas import FEATURE_TYPES, ddl
+from facetwise.sources.schemas import ddl
 from facetwise.sources.writers import OutputFolder
-from facetwise.streaming.sinks import KeyedTable, start
+from facetwise.streaming.sinks import StreamTable, for_each_batch, start
 
 
-def feature_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The growing feature table. Its key, ``stone``, holds the values before rounding."""
+def _stone_table(spark: SparkSession, output_dir: str) -> StreamTable:
+    """What is known of each ``stone``, whose values are kept as they were before rounding."""
     exact = ddl({name: "string" if name in GRADES else "double" for name in STONE_COLUMNS})
-    return KeyedTable(
-        OutputFolder(spark, output_dir),
-        "stone",
-        {
-            "row_id": "bigint",
-            **FEATURE_TYPES,
-            "n_copies": "bigint",
-            "last_listed_at": "timestamp",
-            "stone": f"struct<{exact}>",
-        },
-        combine={"row_id": F.least, "n_copies": operator.add, "last_listed_at": F.greatest},
-    )
+    types = {"stone": f"struct<{exact}>", "row_id": "bigint", "n_copies": "bigint", "last_listed_at": "timestamp"}
+    combine = {"row_id": F.min, "n_copies": F.sum, "last_listed_at": F.max}
+    return StreamTable(OutputFolder(spark, output_dir), types, "stone", combine)
+
+
+def read_features(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The feature table of all deliveries so far."""
+    stones = _stone_table(spark, output_dir).read().select("*", "stone.*").withColumn("volume", volume())
+    return stones.select("row_id", *cleaning.stored_features(), "n_copies", "last_listed_at")
 
 
 def delivered_stones(raw: DataFrame) -> DataFrame:
@@ -44,25 +39,24 @@ def delivered_stones(raw: DataFrame) -> DataFrame:
             F.count("*").alias("n_copies"),
             F.max("listed_at").alias("last_listed_at"),
         )
-        .withColumns({"stone": F.struct(*STONE_COLUMNS), "volume": volume()})
-        .select("row_id", *cleaning.stored_features(), "n_copies", "last_listed_at", "stone")
+        .withColumn("stone", F.struct(*STONE_COLUMNS))
     )
 
 
 def start_feature_merge(deliveries: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Merge each delivery into ``feature_table``. The table is the stream's only state."""
-    table = feature_table(deliveries.sparkSession, output_dir)
+    """Merge each delivery into the table of ``read_features``, which is the stream's only state."""
+    table = _stone_table(deliveries.sparkSession, output_dir)
 
     def merge(delivery: DataFrame, batch_id: int) -> None:
         table.merge(delivered_stones(spread(delivery)), batch_id)
 
-    return start(deliveries.writeStream.foreachBatch(merge), table.output, interval)
+    return start(for_each_batch(deliveries.writeStream, merge), table.output, interval)
 
 
-def quality_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def quality_table(spark: SparkSession, output_dir: str) -> StreamTable:
     counts = dict.fromkeys(("n_rows", "n_complete", "n_swapped", "n_contradicting"), "bigint")
     types = {"listed_on": "date", **counts, "usable_share": "double"}
-    return KeyedTable(OutputFolder(spark, output_dir), "listed_on", types)
+    return StreamTable(OutputFolder(spark, output_dir), types, "listed_on")
 
 
 def daily_quality(raw: DataFrame) -> DataFrame:

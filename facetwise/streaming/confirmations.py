@@ -3,35 +3,94 @@
 A decision answers its session's latest request. Since either may arrive late, a new request can
 even take a decision away from an older one. Keeping each session's history as operator state
 would put a busy session in one task, so events go to a stored log instead, and each batch
-settles again just the stretch of each session that it can have changed.
+settles again just the stretch of each session that it can have changed. The log is sorted by
+session and time, so the rest of it is skipped, not read.
 """
 
+import functools
+import operator
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from facetwise.domain import DEFAULT_ERROR_PCT, MODEL_NAME
 from facetwise.functions.forms import form_signature, signature_of
+from facetwise.functions.metrics import price_band
 from facetwise.models.base import PREDICTION
 from facetwise.models.pricing import quote
 from facetwise.models.stored import StoredModel
 from facetwise.operators.joins import latest_at_or_before, lookup_join, measured
+from facetwise.operators.run_log import with_error_at
+from facetwise.sources.readers import read_parquet
+from facetwise.sources.storage import exists, materialize
 from facetwise.sources.writers import OutputFolder
-from facetwise.streaming.sinks import KeyedTable, start
+from facetwise.streaming.sinks import StreamTable, for_each_batch, start
 
 EVENT_LOG = "events"
+# A decision's request is nearly always this recent, so older events are read only for the sessions that need them.
+USUAL_DELAY = "INTERVAL 1 DAY"
+# The log is scanned with one filter for each of so many ranges of session ids.
+SESSION_RANGES = 64
 
-STATE_TYPES = {
-    "request_id": "bigint",
+EVENT_TYPES = {
     "session_id": "bigint",
+    "moment": "timestamp",
     "state": "string",
+    "signature": "string",
+    "request_id": "bigint",
     "decision_id": "bigint",
     PREDICTION: "double",
+    "notes": "array<string>",
+}
+# Parquet keeps no statistics of Spark's default timestamps, so the log holds microseconds.
+_LOG_TYPES = EVENT_TYPES | {"moment": "bigint"}
+
+RELEASE_TYPES = {
+    "released_at": "timestamp",
+    "notes": "array<string>",
+    "run_id": "bigint",
+    "mape_pct": "double",
+    PREDICTION: "double",
+    "low_price": "double",
+    "high_price": "double",
 }
+STATE_TYPES = {"request_id": "bigint", "session_id": "bigint", "state": "string", "decision_id": "bigint"}
+
+
+@dataclass(frozen=True)
+class BandSource:
+    """The test error that sets a released price's band.
+
+    It is that of the model's latest run, at the time of the release, in the log at ``runs_path``.
+    Without a log, such a run or a usable error, it is ``error_pct``.
+    """
+
+    error_pct: float = DEFAULT_ERROR_PCT
+    runs_path: str | None = None
+    model_name: str = MODEL_NAME
+
+    def add_bands(self, states: DataFrame) -> DataFrame:
+        spark = states.sparkSession
+        if self.runs_path and exists(spark, self.runs_path):
+            runs = read_parquet(spark, self.runs_path)
+            states = with_error_at(materialize(states, "states"), "released_at", runs, self.model_name)
+        else:
+            states = states.withColumns({name: F.lit(None).cast(RELEASE_TYPES[name]) for name in ("run_id", "mape_pct")})
+        error = F.when(F.col("state") == "ready", F.coalesce("mape_pct", F.lit(self.error_pct)))
+        low, high = price_band(F.col(PREDICTION), error)
+        return states.withColumns({"mape_pct": error, "low_price": low, "high_price": high})
+
 
+def request_table(spark: SparkSession, output_dir: str) -> StreamTable:
+    """Each request's ``state``: 'rejected', 'awaiting', 'declined', or 'ready' with its price and band."""
+    return StreamTable(OutputFolder(spark, output_dir), STATE_TYPES | RELEASE_TYPES, "request_id")
 
-def request_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """Each request's ``state``: 'rejected', 'awaiting', 'declined', or 'ready' with its price."""
-    return KeyedTable(OutputFolder(spark, output_dir), "request_id", STATE_TYPES)
+
+def read_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The prices that stand released, with their notes and bands. One that later input withdraws is gone."""
+    return request_table(spark, output_dir).read().where("state = 'ready'").select("request_id", *RELEASE_TYPES)
 
 
 def session_events(requests: DataFrame, decisions: DataFrame, model: StoredModel) -> DataFrame:
@@ -47,6 +106,7 @@ def session_events(requests: DataFrame, decisions: DataFrame, model: StoredModel
         "signature",
         "request_id",
         PREDICTION,
+        "notes",
     )
     confirms = (F.col("choice") == "confirm") & F.col("shown").isNotNull()
     answered = decisions.where(confirms | (F.col("choice") == "decline")).select(
@@ -62,7 +122,7 @@ def session_events(requests: DataFrame, decisions: DataFrame, model: StoredModel
 def settle(events: DataFrame) -> DataFrame:
     """The current state of each request among ``session_events``, which may be repeated."""
     requests = events.where("request_id IS NOT NULL").drop("decision_id")
-    decisions = events.where("decision_id IS NOT NULL").drop("request_id", PREDICTION)
+    decisions = events.where("decision_id IS NOT NULL").drop("request_id", PREDICTION, "notes")
     owners = measured(latest_at_or_before(decisions, requests, "session_id", "moment", "request_id"))
     held = requests.where("state = 'awaiting'").select("request_id", F.col("signature").alias("form")).distinct()
     last_word = (
@@ -78,7 +138,40 @@ def settle(events: DataFrame) -> DataFrame:
         state.alias("state"),
         "decision.decision_id",
         F.when(state == "ready", F.col(PREDICTION)).alias(PREDICTION),
+        F.when(state == "ready", F.coalesce("decision.moment", "moment")).alias("released_at"),
+        "notes",
+    )
+
+
+def _events_since(log: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each (session_id, since), the session's logged events from then on. The scan is told which those can be."""
+    wanted = materialize(wanted.withColumn("since", F.unix_micros("since")), "wanted")
+    lowest, highest = wanted.agg(F.min("session_id"), F.max("session_id")).first()
+    width = ((highest or 0) - (lowest or 0)) // SESSION_RANGES + 1
+    ranges = wanted.groupBy(F.expr(f"session_id div {width}")).agg(F.min("session_id"), F.max("session_id"), F.min("since"))
+    within = (F.col("session_id").between(low, high) & (F.col("moment") >= since) for _, low, high, since in ranges.collect())
+    near = log.where(functools.reduce(operator.or_, within, F.lit(False)))
+    events = lookup_join(near, wanted, ["session_id"]).where("moment >= since").drop("since")
+    return materialize(events.withColumn("moment", F.timestamp_micros("moment")), "history")
+
+
+def relevant_history(log: DataFrame, new: DataFrame) -> DataFrame:
+    """The logged events that are needed to settle the sessions of the ``new`` ones."""
+    touched = materialize(new.groupBy("session_id").agg(F.min("moment").alias("earliest")), "touched")
+    recent = _events_since(log, touched.selectExpr("session_id", f"earliest - {USUAL_DELAY} AS since"))
+
+    # An older request matters if it gets a new decision, or may lose a logged one to a new request.
+    known = recent.withColumn("logged", F.lit(True)).unionByName(new.withColumn("logged", F.lit(False)))
+    unanchored = (
+        lookup_join(known, touched, ["session_id"])
+        .groupBy("session_id", "earliest")
+        .agg(
+            F.expr("min(if(request_id IS NOT NULL, moment, null)) AS first_request"),
+            F.expr("any(logged AND decision_id IS NOT NULL AND moment >= earliest) AS may_lose"),
+        )
+        .where("first_request IS NULL OR first_request > earliest OR first_request = earliest AND may_lose")
     )
+    return recent.unionByName(_events_since(log, unanchored.selectExpr("session_id", "timestamp '0001-01-01' AS since")))
 
 
 def affected_events(log: DataFrame, new: DataFrame) -> DataFrame:
@@ -97,17 +190,24 @@ def affected_events(log: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def start_confirmations(
-    requests: DataFrame, decisions: DataFrame, model: StoredModel, output_dir: str, interval: str | None = None
+    requests: DataFrame,
+    decisions: DataFrame,
+    model: StoredModel,
+    output_dir: str,
+    interval: str | None = None,
+    bands: BandSource = BandSource(),
 ) -> StreamingQuery:
     """Keep ``request_table`` current from a stream of requests and a stream of decisions."""
     table = request_table(requests.sparkSession, output_dir)
-    output = table.output
+    log = StreamTable(table.output, _LOG_TYPES, sort_by=["session_id", "moment"], name=EVENT_LOG)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        events = output.write_table(f"{EVENT_LOG}/batch={batch_id}", batch)
+        events = new = materialize(batch, "events")
+        log.merge(new.withColumn("moment", F.unix_micros("moment")), batch_id)
         if batch_id > 0:
-            log = output.read_table(EVENT_LOG).drop("batch")
-            events = output.write_table("work/affected", affected_events(log, events))
-        table.merge(settle(events), batch_id)
+            known = relevant_history(log.read(batch_id), new).unionByName(new)
+            events = materialize(affected_events(known, new), "affected")
+        table.merge(bands.add_bands(settle(events)), batch_id)
 
-    return start(session_events(requests, decisions, model).writeStream.foreachBatch(absorb), output, interval)
+    events = session_events(requests, decisions, model).writeStream
+    return start(for_each_batch(events, absorb), table.output, interval)

@@ -1,9 +1,5 @@
 """Pricing single-stone requests as they arrive."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,12 +21,6 @@ QUOTE_TYPES = {
 }
 
 
-def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)
-
-
 def start_quoting(
     requests: DataFrame,
     model: StoredModel,
@@ -40,12 +30,10 @@ def start_quoting(
 ) -> StreamingQuery:
     """Append one row per request, priced or rejected, however late or often it arrives.
 
-    The ids seen are the stream's state. Streaming deduplication shuffles every copy to its key's
-    task, so copies are thinned out beforehand, in case one request is sent again without end.
+    The ids seen are the stream's state.
     """
     output = OutputFolder(requests.sparkSession, output_dir)
-    forms = requests.select("request_id", *FIELDS)
-    first_arrivals = forms.mapInArrow(_without_local_copies, forms.schema).dropDuplicates(["request_id"])
+    first_arrivals = requests.select("request_id", *FIELDS).dropDuplicates(["request_id"])
     quotes = quote(first_arrivals, model, error_pct).select(*QUOTE_TYPES)
     return start(quotes.writeStream.format("parquet").option("path", output.path(TABLE)), output, interval)
 

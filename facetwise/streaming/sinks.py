@@ -1,103 +1,100 @@
-"""Starting a stream, and merging its batches into a plain Parquet table exactly once."""
+"""Starting a stream, and merging its batches into plain Parquet tables exactly once."""
 
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from facetwise.operators.frames import aliased, local_frame
+from facetwise.operators.frames import aliased, local_frame, union_all
+from facetwise.session import ROCKS_DB, STATE_STORE, setting
 from facetwise.sources.schemas import ddl
+from facetwise.sources.storage import Workspace
 from facetwise.sources.writers import OutputFolder
 
 TABLE = "table"
 CHECKPOINT = "checkpoint"
-CHANGES = "work/changes"
-UPDATES = "work/updates"
-STAGED = "work/staged"
-# Lies inside the staged folder, so that staging the next batch clears it.
-STAGED_MARK = "work/staged/_batch.json"
-
-PART_ROWS = 2_000_000
-PARTS_PER_BATCH = 1_000_000
+# So many deltas of one size are compacted into one of the next.
+FAN_IN = 8
 
 
 def start(writer: DataStreamWriter, output: OutputFolder, interval: str | None) -> StreamingQuery:
-    """Poll at an interval such as '30 seconds', or without one stop after what has arrived."""
+    """Poll at an interval such as '30 seconds', or without one stop after what has arrived.
+
+    State is kept in RocksDB, off the heap, unless the session has chosen a store itself.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", output.path(CHECKPOINT)).trigger(**trigger).start()
+    with setting(output.spark, STATE_STORE, output.spark.conf.get(STATE_STORE, None) or ROCKS_DB):
+        return writer.option("checkpointLocation", output.path(CHECKPOINT)).trigger(**trigger).start()
+
+
+def for_each_batch(writer: DataStreamWriter, absorb: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Like ``foreachBatch``, but a batch's scratch tables are freed when it ends."""
+
+    def in_workspace(batch: DataFrame, batch_id: int) -> None:
+        with Workspace(batch.sparkSession, "batch"):
+            absorb(batch, batch_id)
+
+    return writer.foreachBatch(in_workspace)
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A stored table with one current row per ``key``.
+class StreamTable:
+    """A stored table to which each batch adds a delta, so that it costs what its own rows cost.
 
-    A row stays in the ``part`` that it was inserted in, so a batch rewrites only the parts that
-    hold keys it updates. They are staged before they replace the old ones: a batch that is
-    replayed after a crash publishes what it staged instead of merging again.
+    With a ``key``, reading gives one row per key: that of the latest batch, except for the columns
+    that ``combine`` has an aggregate for. Files are sorted by ``sort_by``, so that filters on those
+    columns skip most of them.
 
-    An update replaces the stored values, except where ``combine`` has a function of (old, new).
+    Deltas are compacted as a counter carries: every 8th batch also takes in the 7 before it, every
+    64th the 63. So a row is rewritten about log8(batches) times, and the number of batches alone
+    tells which folders are current. A batch never writes to a folder that it reads, and a replay
+    after a crash writes the same again.
     """
 
     output: OutputFolder
-    key: str
     types: Mapping[str, str]
-    combine: Mapping[str, Callable[[Column, Column], Column]] = field(default_factory=dict)
-    part_rows: int = PART_ROWS
-
-    def read(self) -> DataFrame:
-        return self._with_parts(TABLE).drop("part")
+    key: str | None = None
+    combine: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    sort_by: Sequence[str] = ()
+    name: str = TABLE
+
+    def read(self, n_batches: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before the batch in progress, whose id is ``n_batches``."""
+        if n_batches is None:
+            n_batches = self.output.read_report(self._mark)["n_batches"] if self.output.has(self._mark) else 0
+        deltas = [self._delta(folder) for folder in self._folders(n_batches)]
+        return self._combined(deltas or [local_frame(self.output.spark, [], ddl(self.types))])
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or update ``changes``, which has one row per key."""
-        output, first_part = self.output, batch_id * PARTS_PER_BATCH
-        inserts = changes = output.write_table(CHANGES, changes.select(*self.types))
-        if batch_id > 0:
-            if not output.has(STAGED_MARK) or output.read_report(STAGED_MARK)["batch_id"] != batch_id:
-                # What an earlier attempt of this batch inserted is written again, not updated.
-                self._stage(self._with_parts(TABLE).where(F.col("part") < first_part), changes)
-                output.write_report(STAGED_MARK, {"batch_id": batch_id})
-            inserts = changes.join(self._with_parts(UPDATES), self.key, "left_anti")
-
-        n_parts = max(math.ceil(changes.count() / self.part_rows), 1)
-        parts = inserts.withColumn("part", first_part + F.pmod(F.xxhash64(self.key), F.lit(n_parts)))
-        if n_parts > 1:
-            parts = parts.hint("rebalance", "part")
-        self._publish(parts.unionByName(self._with_parts(STAGED)) if batch_id > 0 else parts)
-
-    def _stage(self, stored: DataFrame, changes: DataFrame) -> None:
-        """Store the new values of the known keys, and the parts that hold them as they will be."""
-        names = [name for name in self.types if name != self.key]
-        old, new = F.col("old"), F.col("new")
-        # Sorting by the hash first is much faster than comparing composite keys.
-        keys = [F.xxhash64(self.key).alias("hash"), self.key]
-        known = (
-            stored.where(self._within_keys_of(changes))
-            .select(*keys, "part", F.struct(*names).alias("old"))
-            .join(changes.select(*keys, F.struct(*names).alias("new")), ["hash", self.key])
-        )
-        values = {name: new[name] for name in names}
-        values |= {name: combine(old[name], new[name]) for name, combine in self.combine.items()}
-        updates = self.output.write_table(UPDATES, known.select(self.key, *aliased(values), "part"))
-
-        touched = [part for [part] in updates.select("part").distinct().collect()]
-        unchanged = stored.where(F.col("part").isin(touched)).join(updates, self.key, "left_anti")
-        self.output.write_table(STAGED, unchanged.unionByName(updates).hint("rebalance", "part"))
-
-    def _within_keys_of(self, changes: DataFrame) -> Column:
-        """Ids and days rise over time, so their range lets Parquet skip most old files."""
-        if self.types[self.key].startswith("struct"):
-            return F.lit(True)
-        return F.col(self.key).between(*changes.agg(F.min(self.key), F.max(self.key)).first())
-
-    def _with_parts(self, name: str) -> DataFrame:
-        schema = ddl({**self.types, "part": "bigint"})
-        if not self.output.has(name):
-            return local_frame(self.output.spark, [], schema)
-        return self.output.spark.read.schema(schema).parquet(self.output.path(name))
-
-    def _publish(self, parts: DataFrame) -> None:
-        writer = parts.select(*self.types, "part").write.partitionBy("part").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.output.path(TABLE))
+        """Add a batch's rows, of which there is at most one per key. Batches count up from 0."""
+        *kept, target = self._folders(batch_id + 1)
+        compacted = [self._delta(folder) for folder in self._folders(batch_id) if folder not in kept]
+        delta = self._combined([*compacted, changes.select(*self.types)])
+        self.output.write_table(target, delta.sort(*self.sort_by) if self.sort_by else delta)
+        self.output.write_report(self._mark, {"n_batches": batch_id + 1})
+
+    @property
+    def _mark(self) -> str:
+        return f"{self.name}/batches.json"
+
+    def _folders(self, n_batches: int) -> list[str]:
+        """From oldest to newest: each digit of the number, in base ``FAN_IN``, counts the deltas of one level."""
+        folders, level = [], 0
+        while n_batches:
+            n_batches, digit = divmod(n_batches, FAN_IN)
+            folders[:0] = [f"{self.name}/level-{level}/delta-{no}" for no in range(digit)]
+            level += 1
+        return folders
+
+    def _delta(self, folder: str) -> DataFrame:
+        return self.output.spark.read.schema(ddl(self.types)).parquet(self.output.path(folder))
+
+    def _combined(self, deltas: Sequence[DataFrame]) -> DataFrame:
+        if self.key is None or len(deltas) == 1:
+            return union_all(deltas)
+        rows = union_all(delta.withColumn("_delta_no", F.lit(no)) for no, delta in enumerate(deltas))
+        values = {name: F.max_by(name, "_delta_no") for name in self.types if name != self.key}
+        values |= {name: aggregate(name) for name, aggregate in self.combine.items()}
+        return rows.groupBy(self.key).agg(*aliased(values)).select(*self.types)

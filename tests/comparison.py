@@ -4,10 +4,12 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from facetwise.domain import INPUTS, NUMERIC_INPUTS
 from facetwise.plans.sql import statement
 
 
@@ -60,3 +62,12 @@ def scores_of(priced: pd.DataFrame) -> dict[str, float]:
         "mape_pct": 100 * (error.abs() / priced.price).mean(),
         "r2": 1 - (error**2).mean() / priced.price.var(ddof=0),
     }
+
+
+def standardized(stones: pd.DataFrame) -> np.ndarray:
+    inputs = stones[list(INPUTS)].astype(float)
+    train = inputs[stones.side == "train"]
+    for name in NUMERIC_INPUTS:
+        scale = train[name].std(ddof=0) if train[name].nunique() > 1 else 1
+        inputs[name] = (inputs[name] - train[name].mean()) / scale
+    return inputs.to_numpy()

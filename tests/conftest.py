@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from facetwise.models.stored import StoredModel
+from facetwise.plans.index import all_queries
 from facetwise.session import get_session
+from facetwise.sources.storage import materialize
 from tests import awkward, rows
 from tests.settings import spark_setting
 
@@ -55,6 +58,24 @@ def awkward_dir(spark, small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def marked_results(request, spark, small_dir) -> dict:
+    """The queries that the selected tests are marked with, run side by side since boosting leaves most cores idle."""
+
+    def run(name: str):
+        return materialize(all_queries()[name](spark, small_dir).coalesce(1), name)
+
+    names = {mark.args[0] for item in request.session.items for mark in item.iter_markers("query")}
+    with ThreadPoolExecutor(len(names)) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def result(request, marked_results):
+    """What the test's marked query returns on the smallest tables."""
+    return marked_results[request.node.get_closest_marker("query").args[0]].result()
+
+
 @pytest.fixture
 def without_broadcast(spark):
     """Make every lookup count as too large to broadcast, as it would be on a cluster."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from facetwise.domain import FIELDS, GRADE_SCALES, GRADES
+from facetwise.domain import FIELDS, GRADE_SCALES, GRADES, INPUTS
 from facetwise.sources.schemas import TABLES, ddl
 
 FORM = {
@@ -110,3 +110,17 @@ def write(folder: Path, name: str, rows: Iterable[Mapping], file_name: str | Non
 
 def read(folder, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def write_step_model(folder: Path) -> None:
+    """A stored model that asks $1,000 up to one carat and $4,000 above, and twice that from clarity VVS2 up."""
+    nodes = []
+    for root, input_no, threshold, factors in ((0, 0, 1.0, (1000, 4000)), (3, 6, 4.5, (1, 2))):
+        tree = {"root_id": root, "input_no": input_no, "threshold": threshold}
+        links = {"node_id": root, "left_id": root + 1, "right_id": root + 2}
+        nodes.append(tree | links | {"is_leaf": False, "leaf_value": 0.0, "n_rows": 2})
+        for leaf, factor in enumerate(factors, root + 1):
+            nodes.append(tree | dict.fromkeys(links, leaf) | {"is_leaf": True, "leaf_value": np.log(factor), "n_rows": 1})
+    inputs = [{"input_no": no, "input_name": name, "fill_value": 1.0} for no, name in enumerate(INPUTS)]
+    write(folder, "model_nodes", nodes)
+    write(folder, "model_inputs", inputs)

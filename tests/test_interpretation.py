@@ -13,6 +13,7 @@ from facetwise.interpretation import contributions, permutation
 from facetwise.models import stored
 from facetwise.models.stored import StoredModel
 from facetwise.models.trees import Scorer
+from facetwise.operators.splitting import ShuffledOrder, repeated
 from facetwise.plans import interpretation
 from tests import rows
 from tests.comparison import to_pandas
@@ -136,9 +137,9 @@ def test_absent_broken_and_oversized_models_are_refused(spark, tmp_path, monkeyp
         StoredModel.load(spark, store_model(tmp_path / "whole", NODES.values()))
 
 
-@pytest.mark.parametrize("hand_rows", [20, 4096])
-def test_shuffling_losses_match_their_expectation(spark, model, monkeypatch, hand_rows):
-    monkeypatch.setattr(permutation, "HAND_ROWS", hand_rows)
+@pytest.mark.parametrize("block_rows", [20, 4096])
+def test_shuffling_losses_match_their_expectation(spark, model, monkeypatch, block_rows):
+    monkeypatch.setattr(permutation, "BLOCK_ROWS", block_rows)
     stones = rows.frame(spark, "stone_features", rows.market(400))
     found = to_pandas(permutation.permutation_importance(stones, model)).set_index(["field_name", "metric"])
     table, scorer = to_pandas(stones), Scorer(model.ensemble)
@@ -152,15 +153,25 @@ def test_shuffling_losses_match_their_expectation(spark, model, monkeypatch, han
         miss = np.abs(scorer.prices(np.column_stack([own[name] for name in INPUTS])) - own["price"])
         return np.array([100 * (miss / own["price"]).mean(), miss.mean(), (miss**2).mean() / own["price"].var()])
 
-    base = shortfalls(columns)
+    base, random = shortfalls(columns), np.random.default_rng(0)
     for field in FIELDS:
         # Over all rotations, every stone receives every value exactly once.
         rotations = (columns | {field: np.roll(columns[field], by)} for by in range(400))
         expected = np.mean(list(map(shortfalls, rotations)), axis=0) - base
-        for metric, base_score, loss in zip(("mape_pct", "mae", "r2"), (base[0], base[1], 1 - base[2]), expected):
+        spread = np.std([shortfalls(columns | {field: random.permutation(columns[field])}) for _ in range(200)], axis=0)
+        for no, metric in enumerate(("mape_pct", "mae", "r2")):
             row = found.loc[field, metric]
-            assert row.base_score == pytest.approx(base_score)
-            assert abs(row.mean_loss - loss) <= 5 * row.std_loss / math.sqrt(30)
+            assert row.base_score == pytest.approx(1 - base[no] if metric == "r2" else base[no])
+            assert abs(row.mean_loss - expected[no]) <= 5 * row.std_loss / math.sqrt(30)
+            assert spread[no] / 2 <= row.std_loss + 1e-12 and row.std_loss <= 2 * spread[no]
+
+
+def test_each_repeat_is_a_permutation_of_all_stones(spark):
+    copies = repeated(spark.range(9000).toDF("stone_id"), 2)
+    numbered = to_pandas(ShuffledOrder(copies, "stone_id", "donors", by=["repeat_no"]).numbered())
+    first, second = numbered.pivot(index="stone_id", columns="repeat_no", values="position").to_numpy().T
+    assert sorted(first) == sorted(second) == list(range(9000))
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.05
 
 
 def test_shuffling_repeats_and_ties_share_their_place(spark, stones, tmp_path):
@@ -180,6 +191,17 @@ def test_size_redundancy_sets_both_views_side_by_side(spark, small_dir):
     assert [name for name, row in found.items() if row.mean_abs is not None] == ["carat", "volume"]
 
 
+def test_size_redundancy_of_a_model_that_sees_only_carat(spark, tmp_path):
+    rows.write_step_model(tmp_path)
+    stones = [rows.stone(no, carat=0.5, price=1000) if no % 2 else rows.stone(no, price=4000) for no in range(400)]
+    rows.write(tmp_path, "stone_features", stones)
+    found = {row.column_name: row for row in interpretation.size_redundancy(spark, str(tmp_path)).collect()}
+    # A quarter of the stones are then priced 300% too high, and a quarter 75% too low.
+    assert found["carat"].mape_loss == pytest.approx(93.75, abs=4.3)
+    assert found["carat"].mean_abs == pytest.approx(math.log(2))
+    assert [found[name].mape_loss for name in LENGTHS] == [0, 0, 0] and found["volume"].mean_abs == 0
+
+
 def test_a_varied_field_that_hardly_matters_is_unused(spark, small_dir):
     found = {row.field_name: row.unused for row in interpretation.unused_features(spark, small_dir).collect()}
     assert found.keys() == set(FIELDS)

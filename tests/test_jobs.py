@@ -5,11 +5,18 @@ import math
 from pathlib import Path
 from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from facetwise.domain import CATALOG_COLUMNS, FEATURE_COLUMNS, FIELDS
-from facetwise.errors import CheckFailedError, MissingColumnsError, MissingInputError, QualityWarning
+from facetwise.errors import (
+    CheckFailedError,
+    MalformedInputError,
+    MissingColumnsError,
+    MissingInputError,
+    QualityWarning,
+)
 from facetwise.jobs import features, layers, modelling, reports, scoring, uploads
 from facetwise.models.preprocessing import Preprocessor
 from facetwise.operators.frames import union_all
@@ -17,7 +24,7 @@ from facetwise.operators.split_checks import as_split, check_splits
 from facetwise.operators.uploads import returned_files
 from facetwise.operators.validation import Rule, validate
 from facetwise.sources.readers import normalize_names, read_csv
-from facetwise.sources.storage import materialize, scratch_folder, shared_folder
+from facetwise.sources.storage import Workspace, exists, materialize, scratch_folder, shared_folder
 from facetwise.sources.writers import OutputFolder
 from tests import rows
 from tests.comparison import assert_same_rows
@@ -64,6 +71,7 @@ def test_a_rerun_replaces_the_features_unless_a_rule_fails(spark, tmp_path, outp
         unpublished = build("fourth", broken, on_failure="warn")
     assert (unpublished.published, unpublished.features.count()) == (False, 3)
     assert [row.row_id for row in output.read_table(features.FEATURES).collect()] == [2]
+    assert [row.row_id for row in output.read_table("replaced/*").collect()] == [1]
 
 
 def test_missing_paths_and_columns_are_named(spark, small_dir, tmp_path, output):
@@ -182,6 +190,39 @@ def test_scoring_keeps_every_row_and_cell_of_a_csv(spark, small_dir, tmp_path, o
     assert_same_rows(as_csv.drop("predicted_price"), priced.drop("predicted_price"))
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_long_csv_comes_back_in_its_order(spark, small_dir, tmp_path, output, multiline):
+    catalog = write_csv(tmp_path / "long.csv", ["sku", *FIELDS], [rows.FORM | {"sku": no} for no in range(10_000)])
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "150000"):
+        scoring.score_catalog(spark, catalog, small_dir, output.root, also_csv=True, multiline=multiline)
+    for name, read in ((scoring.PREDICTIONS, pd.read_parquet), (scoring.PREDICTIONS_CSV, pd.read_csv)):
+        files = sorted(Path(output.path(name)).glob("part-*"))
+        assert multiline or len(files) > 1
+        assert pd.concat(map(read, files)).sku.astype(int).tolist() == list(range(10_000))
+
+
+def test_a_quoted_line_break_stays_in_its_cell_or_is_refused(spark, small_dir, tmp_path, output):
+    notes = ["two\nlines", 'a "b", c', "plain"]
+    catalog = write_csv(tmp_path / "notes.csv", ["note", *FIELDS], [rows.FORM | {"note": note} for note in notes])
+    assert [row.note for row in scoring.score_catalog(spark, catalog, small_dir, output.root).collect()] == notes
+    with pytest.raises(MalformedInputError, match="broken quotes"):
+        scoring.score_catalog(spark, catalog, small_dir, output.root, multiline=False)
+    assert output.read_table(scoring.PREDICTIONS).count() == 3
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("record", ["1,2,3,4", "1,2,3,,5", '1,2,"open', '"a"b,2,3'])
+def test_records_that_would_lose_cells_are_refused(spark, tmp_path, record, multiline):
+    # Records corrupted on purpose for the test. The short one, and the quote inside a bare cell, are fine.
+    sound = 'a,b,c\r\n1,5" ring,3\r\n\r\n1\r\n'
+    (tmp_path / "sound.csv").write_text(sound)
+    (tmp_path / "broken.csv").write_text(f"{sound}{record}\r\n7,8,9\r\n")
+    found = read_csv(spark, str(tmp_path / "sound.csv"), multiline=multiline).collect()
+    assert found == [("1", '5" ring', "3"), ("1", None, None)]
+    with pytest.raises(MalformedInputError, match="broken.csv"):
+        read_csv(spark, str(tmp_path / "broken.csv"), multiline=multiline)
+
+
 def test_csv_types_can_be_inferred_and_names_normalised(spark, tmp_path):
     (tmp_path / "mixed.csv").write_text('Carat , PRICE,Note\n1.5,300,"two\nlines"\nheavy,400,\n')
     table = normalize_names(read_csv(spark, str(tmp_path / "mixed.csv"), infer_types=True, multiline=True))
@@ -231,6 +272,22 @@ def test_csv_files_become_upload_tables_in_their_own_order(spark, tmp_path, outp
     }
 
 
+def test_empty_files_and_hidden_names_get_their_verdict(spark, small_dir, tmp_path, output):
+    good = f"{rows.HEADER}\n{rows.LINE}\n"
+    (tmp_path / "in").mkdir()
+    for name, text in {"a.csv": good, "empty.csv": "", "_b.csv": good, ".c.csv": "carat\n1\n"}.items():
+        (tmp_path / "in" / name).write_text(text)
+    tables = uploads.import_uploads(spark, str(tmp_path / "in"), output.root)
+    assert uploads.score_uploads(spark, *tables, small_dir, output.root).count() == 2
+    verdicts = output.read_table(uploads.VERDICTS).join(spark.read.parquet(tables[0]), "upload_id")
+    assert sorted(verdicts.select("file_name", "verdict").collect()) == [
+        (".c.csv", "missing_columns"),
+        ("_b.csv", "admitted"),
+        ("a.csv", "admitted"),
+        ("empty.csv", "unreadable"),
+    ]
+
+
 def test_stored_preprocessing_applies_to_new_rows(spark, output):
     train = [rows.stone(no, carat=carat, volume=None, color="") for no, carat in enumerate((1.0, 3.0, None, math.inf))]
     modelling.learn_preprocessing(rows.frame(spark, "stone_features", train), output)
@@ -246,6 +303,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_workspace_frees_all_but_what_it_keeps(spark):
+    with Workspace(spark, "trial") as workspace:
+        step = materialize(spark.range(3), "step")
+        result = workspace.keep(step)
+    assert not any(exists(spark, file) for file in step.inputFiles())
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -11,6 +11,7 @@ from facetwise.operators import ordering
 from facetwise.operators.binning import histograms, with_quantile_bin
 from facetwise.operators.frames import local_frame
 from facetwise.operators.quantiles import equal_shares, grouped_quantiles, quantiles, tally_values
+from tests.settings import spark_setting
 
 SHARES = equal_shares(12, ends=True)
 
@@ -61,13 +62,23 @@ def test_selection_keeps_all_bits_of_a_bigint(spark):
     assert ordering.SortedValues(numbers, "id").at({(): [1, 3333]}) == {(): {1: 2**62 + 1, 3333: 2**62 + 3333}}
 
 
-def test_running_totals(values):
-    totals = ordering.running_totals(tally_values(values, ["name"]), ["name"], ["n"])
+@pytest.mark.parametrize("levels", [1, ordering.DOUBLE_LEVELS])
+def test_running_totals(values, levels):
+    totals = ordering.running_totals(tally_values(values, ["name"]), ["name"], ["n"], levels)
     for _, own in pd.DataFrame(totals.toArrow().to_pydict()).sort_values("value").groupby("name"):
         assert own.n_through.tolist() == own.n.cumsum().tolist()
         assert set(own.n_total) == {own.n.sum()}
 
 
+def test_nearly_constant_doubles_are_summed_in_many_tasks(spark):
+    tally = spark.range(4000).selectExpr("1 AS model", "5000 + id * 1e-7 AS value", "1 AS n")
+    with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        totals = ordering.running_totals(tally, ["model"], ["n"], ordering.DOUBLE_LEVELS)
+        found = totals.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().sort_values("value")
+    assert found.n_through.tolist() == list(range(1, 4001))
+    assert found.task.value_counts().max() < 1000
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.integers(0, 9).map(float), min_size=1, max_size=40))
 def test_quantile_bins_hold_their_values(spark, numbers):

@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from facetwise.domain import GRADES
 from facetwise.errors import CheckFailedError, QualityWarning
 from facetwise.jobs import modelling
 from facetwise.models import experiments, selection
@@ -19,7 +21,7 @@ from facetwise.plans.inputs import priced_estimates, standing_split
 from facetwise.plans.trials import fold_anova
 from facetwise.sources.writers import OutputFolder
 from tests import rows
-from tests.comparison import scores_of, to_pandas
+from tests.comparison import scores_of, standardized, to_pandas
 
 
 @pytest.fixture
@@ -63,8 +65,9 @@ def test_learning_curves_fit_nested_sets_of_exact_size(stones, curve, splits, pe
     assert len({frozenset(own) for own in recorder.seen.values()}) == 5 * splits
 
 
-def test_more_data_helps_both_models(spark, small_dir):
-    first, *_, last = queries.learning_curve(spark, small_dir).collect()
+@pytest.mark.query("learning_curve")
+def test_more_data_helps_both_models(spark, small_dir, result):
+    first, *_, last = result.collect()
     assert first.validation_r2 < last.validation_r2 < last.train_r2 <= 1
     assert last.validation_r2 > 0.9
     first, *_, last = queries.rate_card_learning_curve(spark, small_dir).collect()
@@ -72,6 +75,27 @@ def test_more_data_helps_both_models(spark, small_dir):
     assert 0 < last.train_std < first.train_std
 
 
+def card_error(fitted: pd.DataFrame, scored: pd.DataFrame) -> float:
+    rate, edges = fitted.price / fitted.carat, np.unique(fitted.carat.quantile(np.linspace(0, 1, 11)))[1:-1]
+    by_band = rate.groupby(np.searchsorted(edges, fitted.carat)).mean()
+    price = scored.carat * by_band.reindex(np.searchsorted(edges, scored.carat)).fillna(rate.mean()).to_numpy()
+    for grade in GRADES:
+        price *= scored[grade].map(rate.groupby(fitted[grade]).mean() / rate.mean()).fillna(1)
+    return 100 * (abs(price - scored.price) / scored.price).mean()
+
+
+def test_the_rate_card_curve_agrees_with_many_random_splits(spark, small_dir, stones):
+    train = to_pandas(stones).query("side == 'train'")
+    n_held = math.ceil(len(train) / 5)
+    splits = [train.sample(frac=1, random_state=seed) for seed in range(100)]
+    for point in queries.rate_card_learning_curve(spark, small_dir).collect()[::2]:
+        pairs = [(split.iloc[n_held : n_held + point.n_fit], split.iloc[:n_held]) for split in splits]
+        for no, name in enumerate(("train", "validation")):
+            errors = np.array([card_error(pair[0], pair[no]) for pair in pairs])
+            assert abs(point[f"{name}_mean"] - errors.mean()) <= 5 * errors.std() / math.sqrt(20)
+            assert 1 / 3 < point[f"{name}_std"] / errors.std() < 3
+
+
 def test_baselines_are_scored_as_their_own_predictions_are(spark, awkward_dir):
     stones = to_pandas(standing_split(spark, awkward_dir))
     train = stones[stones.side == "train"]
@@ -97,8 +121,9 @@ def test_tuning_equals_cross_validating_each_setting_alone(stones):
     assert tuning.scores[grid[1]].get("test") == pytest.approx(alone.get("test"))
 
 
-def test_grid_search_marks_the_lowest_error(spark, small_dir):
-    found = queries.grid_search(spark, small_dir).collect()
+@pytest.mark.query("grid_search")
+def test_grid_search_marks_the_lowest_error(result):
+    found = result.collect()
     assert [(row.trees, row.max_depth, row.learning_rate) for row in found] == [
         (trees, depth, rate) for trees in (200, 400) for depth in (6, None) for rate in (0.05, 0.1)
     ]
@@ -108,8 +133,9 @@ def test_grid_search_marks_the_lowest_error(spark, small_dir):
     assert best.test_mape_pct < 25
 
 
-def test_tuned_finalists_are_accurate_and_one_wins(spark, small_dir):
-    found = queries.tuned_model_comparison(spark, small_dir).collect()
+@pytest.mark.query("tuned_model_comparison")
+def test_tuned_finalists_are_accurate_and_one_wins(result):
+    found = result.collect()
     assert all(row.mape_pct < 25 and row.r2 > 0.9 for row in found)
     assert [row.winner for row in sorted(found, key=lambda row: row.mape_pct)] == [True, False]
 
@@ -130,17 +156,35 @@ def test_selection_discards_the_weak_and_the_overfitted(spark, stones, tmp_path)
     assert report["candidates"]["overfitted"]["train_minus_test"]["r2"] > 0.03
 
 
-def test_all_eight_candidates_are_tried(spark, small_dir):
-    found = {row.model_name: row for row in queries.select_best_model(spark, small_dir).collect()}
+@pytest.mark.query("select_best_model")
+def test_all_eight_candidates_are_tried(spark, small_dir, result):
+    found = {row.model_name: row for row in result.collect()}
     assert len(found) == 8
     assert all(found[name].test_r2 > 0.9 and found[name].test_mape_pct < 25 for name in ("boosting", "hist_boosting"))
     for row in found.values():
         assert row.kept == (row.train_r2 - row.test_r2 <= 0.03 and row.test_r2 >= 0.84) == (row.cv_r2 is not None)
         assert row.winner == (row.cv_r2 == max(other.cv_r2 or 0 for other in found.values()))
 
+    table = to_pandas(standing_split(spark, small_dir))
+    inputs, is_train = standardized(table), (table.side == "train").to_numpy()
+    known, asked, log_price = inputs[is_train], inputs[~is_train], np.log(table.price[is_train].to_numpy())
+    centred = known - known.mean(axis=0)
+    ridge = np.linalg.solve(centred.T @ centred + np.eye(7), centred.T @ log_price)
+    intercept, *lasso = (row.coefficient for row in regressors.lasso_model(spark, small_dir).collect())
+    nearest = np.argsort(((asked[:, None] - known) ** 2).sum(axis=2), axis=1)[:, :10]
+    direct = {
+        "ridge": (asked - known.mean(axis=0)) @ ridge + log_price.mean(),
+        "lasso": asked @ lasso + intercept,
+        "knn": log_price[nearest].mean(axis=1),
+    }
+    for name, predicted in direct.items():
+        expected = scores_of(table[~is_train].assign(predicted_price=np.exp(predicted)))
+        assert (found[name].test_r2, found[name].test_mape_pct) == pytest.approx((expected["r2"], expected["mape_pct"]))
+
 
-def test_a_learnable_price_passes_validation(spark, small_dir):
-    found = queries.model_validation_gate(spark, small_dir).collect()
+@pytest.mark.query("model_validation_gate")
+def test_a_learnable_price_passes_validation(result):
+    found = result.collect()
     assert {(row.verdict, row.passed, len(row.fold_scores)) for row in found} == {("good_fit", True, 5)}
     for row in found:
         assert (row.cv_mean, row.cv_std) == pytest.approx((np.mean(row.fold_scores), np.std(row.fold_scores)))
