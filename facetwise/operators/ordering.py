@@ -51,7 +51,9 @@ def _summed_through(rows: DataFrame, by: Sequence[str], order: Sequence[str], we
         group = Window.partitionBy(*by).orderBy(last)
         ends = {"through": Window.currentRow, "total": Window.unboundedFollowing}
         frames = {name: group.rowsBetween(Window.unboundedPreceding, end) for name, end in ends.items()}
-        return rows.withColumns({f"{w}_{name}": F.sum(w).over(frame) for name, frame in frames.items() for w in weights})
+        return rows.withColumns(
+            {f"{weight}_{name}": F.sum(weight).over(frame) for name, frame in frames.items() for weight in weights}
+        )
 
     per_slab = rows.groupBy(*by, *slabs).agg(*(F.sum(weight).alias(weight) for weight in weights))
     openings = _summed_through(per_slab, by, slabs, weights).select(

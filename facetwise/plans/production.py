@@ -83,7 +83,8 @@ def tune_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "rate_card": (kinds()["rate_card"], {"bands": [5, 10, 20]}),
         "hist_boosting": (BoostedTrees(TreeSettings(trees=300, max_depth=10, learning_rate=0.05)), {"l2": [0, 1]}),
     }
-    jobs = (functools.partial(service.tune_model, spark, table, output.path(name), *searches[name]) for name in searches)
+    tune = functools.partial(service.tune_model, spark, table)
+    jobs = (functools.partial(tune, output.path(name), *search) for name, search in searches.items())
     rows = [
         (name, *map(int, trial.settings.values()), *trial.report().values())
         for name, trials in zip(searches, concurrently(spark, *jobs), strict=True)
@@ -95,7 +96,8 @@ def tune_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest listings priced by the model in service, a rate card and a challenger, and whether that one won."""
-    return service.retrain_and_promote(spark, table_path(data_dir, "stones_raw"), data_dir, scratch_folder(spark, "model"))
+    catalog = table_path(data_dir, "stones_raw")
+    return service.retrain_and_promote(spark, catalog, data_dir, scratch_folder(spark, "model"))
 
 
 def calibrated_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def read_upload_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     scans = [_scan(spark, path, upload_id)]
 
     # Spark passes over empty files and hidden names. The latter are read from copies under other names.
-    unseen = [file for file in storage.list_files(spark, path) if not file.n_bytes or _name(file).startswith(("_", "."))]
+    files = storage.list_files(spark, path)
+    unseen = [file for file in files if not file.n_bytes or _name(file).startswith(("_", "."))]
     if hidden := [file for file in unseen if file.n_bytes]:
         copies = storage.scratch_folder(spark, "hidden-uploads")
         for file in hidden:

@@ -40,7 +40,8 @@ class OutputFolder:
         if not storage.on_one_file_system(self.spark, staged_path, self.root):
             return self.write_table(name, read_parquet(self.spark, staged_path))
         if self.has(name):
-            storage.rename(self.spark, self.path(name), self.path(f"replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
+            retired = f"replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            storage.rename(self.spark, self.path(name), self.path(retired))
         storage.rename(self.spark, staged_path, self.path(name))
         return self.read_table(name)
 

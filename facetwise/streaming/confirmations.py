@@ -77,7 +77,7 @@ class BandSource:
             runs = read_parquet(spark, self.runs_path)
             states = with_error_at(materialize(states, "states"), "released_at", runs, self.model_name)
         else:
-            states = states.withColumns({name: F.lit(None).cast(RELEASE_TYPES[name]) for name in ("run_id", "mape_pct")})
+            states = states.withColumns({"run_id": F.lit(None).cast("bigint"), "mape_pct": F.lit(None)})
         error = F.when(F.col("state") == "ready", F.coalesce("mape_pct", F.lit(self.error_pct)))
         low, high = price_band(F.col(PREDICTION), error)
         return states.withColumns({"mape_pct": error, "low_price": low, "high_price": high})
@@ -148,8 +148,9 @@ def _events_since(log: DataFrame, wanted: DataFrame) -> DataFrame:
     wanted = materialize(wanted.withColumn("since", F.unix_micros("since")), "wanted")
     lowest, highest = wanted.agg(F.min("session_id"), F.max("session_id")).first()
     width = ((highest or 0) - (lowest or 0)) // SESSION_RANGES + 1
-    ranges = wanted.groupBy(F.expr(f"session_id div {width}")).agg(F.min("session_id"), F.max("session_id"), F.min("since"))
-    within = (F.col("session_id").between(low, high) & (F.col("moment") >= since) for _, low, high, since in ranges.collect())
+    bounds = F.min("session_id"), F.max("session_id"), F.min("since")
+    ranges = wanted.groupBy(F.expr(f"session_id div {width}")).agg(*bounds).collect()
+    within = (F.col("session_id").between(low, high) & (F.col("moment") >= since) for _, low, high, since in ranges)
     near = log.where(functools.reduce(operator.or_, within, F.lit(False)))
     events = lookup_join(near, wanted, ["session_id"]).where("moment >= since").drop("since")
     return materialize(events.withColumn("moment", F.timestamp_micros("moment")), "history")
@@ -171,7 +172,8 @@ def relevant_history(log: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where("first_request IS NULL OR first_request > earliest OR first_request = earliest AND may_lose")
     )
-    return recent.unionByName(_events_since(log, unanchored.selectExpr("session_id", "timestamp '0001-01-01' AS since")))
+    from_the_start = unanchored.selectExpr("session_id", "timestamp '0001-01-01' AS since")
+    return recent.unionByName(_events_since(log, from_the_start))
 
 
 def affected_events(log: DataFrame, new: DataFrame) -> DataFrame:

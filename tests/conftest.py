@@ -59,21 +59,21 @@ def awkward_dir(spark, small_dir, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def marked_results(request, spark, small_dir) -> dict:
+def marked_results(request, spark, data_root) -> dict:
     """The queries that the selected tests are marked with, run side by side since boosting leaves most cores idle."""
 
-    def run(name: str):
-        return materialize(all_queries()[name](spark, small_dir).coalesce(1), name)
+    def run(name: str, tables: str = "sf0.001"):
+        return materialize(all_queries()[name](spark, str(data_root / tables)).coalesce(1), name)
 
-    names = {mark.args[0] for item in request.session.items for mark in item.iter_markers("query")}
-    with ThreadPoolExecutor(len(names)) as pool:
-        return {name: pool.submit(run, name) for name in names}
+    wanted = {mark.args for item in request.session.items for mark in item.iter_markers("query")}
+    with ThreadPoolExecutor(len(wanted)) as pool:
+        return {arguments: pool.submit(run, *arguments) for arguments in wanted}
 
 
 @pytest.fixture
 def result(request, marked_results):
-    """What the test's marked query returns on the smallest tables."""
-    return marked_results[request.node.get_closest_marker("query").args[0]].result()
+    """What the test's marked query returns, by default on the smallest tables."""
+    return marked_results[request.node.get_closest_marker("query").args].result()
 
 
 @pytest.fixture

@@ -120,7 +120,8 @@ def write_step_model(folder: Path) -> None:
         links = {"node_id": root, "left_id": root + 1, "right_id": root + 2}
         nodes.append(tree | links | {"is_leaf": False, "leaf_value": 0.0, "n_rows": 2})
         for leaf, factor in enumerate(factors, root + 1):
-            nodes.append(tree | dict.fromkeys(links, leaf) | {"is_leaf": True, "leaf_value": np.log(factor), "n_rows": 1})
+            values = {"is_leaf": True, "leaf_value": np.log(factor), "n_rows": 1}
+            nodes.append(tree | dict.fromkeys(links, leaf) | values)
     inputs = [{"input_no": no, "input_name": name, "fill_value": 1.0} for no, name in enumerate(INPUTS)]
     write(folder, "model_nodes", nodes)
     write(folder, "model_inputs", inputs)

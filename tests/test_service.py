@@ -135,7 +135,8 @@ def test_a_challenger_replaces_a_worse_model_but_not_its_equal(spark, tmp_path):
     metrics = OutputFolder(spark, current_version(spark, str(folder))).read_report(service.TEST_METRICS)
     assert metrics == pytest.approx(scores_of(first.assign(predicted_price=first.challenger_price)))
 
-    second = to_pandas(service.retrain_and_promote(spark, catalog, str(folder), f"{tmp_path}/next")).sort_values("row_id")
+    again = service.retrain_and_promote(spark, catalog, str(folder), f"{tmp_path}/next")
+    second = to_pandas(again).sort_values("row_id")
     assert second.serving_price.tolist() == first.challenger_price.tolist() and not second.promoted.any()
     kept, promoted = (load_model(spark, str(path)).ensemble for path in (tmp_path / "next", folder))
     assert np.array_equal(kept.value, promoted.value)
