@@ -4,8 +4,12 @@ Each stage takes (spark, docs, sf_dir) and works on all that the one before it k
 holds the tables ``documents``, ``labels`` and ``benchmark``. All stages but the last return just
 the columns of ``documents``; further columns of ``docs`` are dropped. A null text counts as empty
 and stays null, nulls elsewhere are carried, and an empty table stays empty.
+
+Run it with ``spark-submit corpus_pipeline.py <sf_dir> <output>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from facetwise.llm.queries import STANDARD_MIX, TABLES, read_table, toxicity_mod
 from facetwise.llm.secret_scan import scan_secrets
 from facetwise.llm.simhash import drop_near_duplicates
 from facetwise.llm.toxicity import drop_toxic
-from facetwise.sources.storage import materialize
+from facetwise.session import get_session
+from facetwise.sources.storage import Workspace, scratch_folder, store
 
 COLUMNS = TABLES["documents"]
 
@@ -56,9 +61,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    They go to the shared folder, but the last goes to ``output`` if that is given, one file per shard.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = output if output and name == STAGES[-1][0] else scratch_folder(spark, name)
+        with Workspace(spark, name):
+            docs = store(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mask and mix a corpus.")
+    parser.add_argument("sf_dir", help="the folder of tables")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.sf_dir, arguments.output)

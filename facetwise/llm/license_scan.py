@@ -12,18 +12,20 @@ out pairs without losing a match:
 The corpus is read once. Only its template words are stored, and only matches are shuffled.
 """
 
+import json
 import math
 import re
 import string
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.llm.license_templates import NOTICES, PHRASES, Template
 from facetwise.llm.rows import identity
-from facetwise.operators.frames import compute_once, local_frame
+from facetwise.operators.frames import compute_once
 from facetwise.sources.storage import materialize
 
 # Digits, small ASCII letters and everything beyond ASCII.
@@ -32,9 +34,18 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_INDEX_WORDS = 10_000_000
 
 _LOWER_CASE = string.ascii_uppercase, string.ascii_lowercase
-_INDEX = (
-    "rank int, n_from_here int, label string, needed int, template_ranks array<int>, phrase array<string>"
-)
+_INDEX = "array<struct<rank int, n_from_here int, label string, needed int, wanted array<int>, phrase array<string>>>"
+
+
+class _Entry(NamedTuple):
+    """One of a template's rarest words. Of the ranks in ``wanted``, a match holds at least ``needed``."""
+
+    rank: int
+    n_from_here: int
+    label: str
+    needed: int
+    wanted: list[int]
+    phrase: list[str] | None
 
 
 def _template_words(template: Template) -> list[str]:
@@ -57,7 +68,8 @@ def _blocks(texts: DataFrame, vocabulary: Sequence[str], stride: int) -> DataFra
         split.withColumn("n_words", F.size("all_words"))
         .select("row", "n_words", F.inline(cut))
         .withColumn("places", places)
-        .select("row", "n_words", "start", "places", F.transform("places", lambda at: F.get("block", at)).alias("words"))
+        .withColumn("words", F.transform("places", lambda place: F.get("block", place)))
+        .drop("block")
     )
 
 
@@ -67,42 +79,45 @@ def _frequency_ranks(blocks: DataFrame, vocabulary: Sequence[str]) -> dict[str,
     return {word: rank for rank, word in enumerate(sorted(vocabulary, key=lambda word: (counts.get(word, 0), word)))}
 
 
-def _prefix_index(templates: dict[Template, list[str]], ranks: dict[str, int], threshold: float) -> list[tuple]:
+def _prefix_index(templates: dict[Template, list[str]], ranks: dict[str, int], threshold: float) -> list[_Entry]:
     """An entry for each of a template's rarest words: one more than a match may lack."""
     entries = []
     for template, words in templates.items():
         own = sorted({ranks[word] for word in words})
         needed = len(own) if template.verbatim else math.ceil(Fraction(str(threshold)) * len(own))
         phrase = words if template.verbatim else None
-        entries += [(own[at], len(own) - at, template.label, needed, own, phrase) for at in range(len(own) - needed + 1)]
-    if sum(len(entry[4]) for entry in entries) > MAX_INDEX_WORDS:
+        for at in range(len(own) - needed + 1):
+            entries.append(_Entry(own[at], len(own) - at, template.label, needed, own, phrase))
+    if sum(len(entry.wanted) for entry in entries) > MAX_INDEX_WORDS:
         raise ValueError("the templates are too large to broadcast; scan for them in several parts")
     return entries
 
 
-def _similar_pairs(blocks: DataFrame, entries: list[tuple], ranks: dict[str, int]) -> DataFrame:
+def _similar_pairs(blocks: DataFrame, entries: list[_Entry], ranks: dict[str, int]) -> DataFrame:
     """Each pair of block and template that meets the template's threshold, once, with its ``containment``."""
-    indexed = {entry[0] for entry in entries}
+    indexed = {entry.rank for entry in entries}
     prefix_words = [word for word, rank in ranks.items() if rank in indexed]
-    least_needed = min(entry[3] for entry in entries)
+    least_needed = min(entry.needed for entry in entries)
 
     rank_of = F.map_from_arrays(F.lit(list(ranks)), F.lit(list(ranks.values())))
     ordered = F.sort_array(F.transform(F.array_distinct("words"), lambda word: rank_of[word]))
     hopeful = compute_once(blocks.where(F.exists("words", lambda word: word.isin(prefix_words))), {"ranks": ordered})
 
+    listed = F.from_json(F.lit(json.dumps([entry._asdict() for entry in entries])), _INDEX)
+    index = blocks.sparkSession.range(1).select(F.inline(listed))
     length = F.size("ranks")
     prefix = F.slice("ranks", 1, F.greatest(length - least_needed + 1, F.lit(0)))
     candidates = (
         hopeful.select("*", F.posexplode(prefix).alias("position", "rank"))
-        .join(F.broadcast(local_frame(blocks.sparkSession, entries, _INDEX)), "rank")
+        .join(F.broadcast(index), "rank")
         .where(length >= F.col("needed"))
         .where(F.least(length - F.col("position"), "n_from_here") >= F.col("needed"))
     )
     # A pair meets under each prefix word that it shares. Keeping only the rarest needs no shuffle.
     return (
-        compute_once(candidates, {"shared": F.array_intersect("ranks", "template_ranks")})
+        compute_once(candidates, {"shared": F.array_intersect("ranks", "wanted")})
         .where((F.size("shared") >= F.col("needed")) & (F.array_min("shared") == F.col("rank")))
-        .withColumn("containment", F.size("shared") / F.size("template_ranks"))
+        .withColumn("containment", F.size("shared") / F.size("wanted"))
     )
 
 
@@ -145,9 +160,8 @@ def scan_licenses(
     pairs = _similar_pairs(blocks, _prefix_index(worded, ranks, threshold), ranks)
 
     verbatim = F.col("phrase").isNotNull()
-    match = F.struct(
-        (F.col("start") + F.col("place")).cast("bigint").alias("word"), "label", verbatim.alias("verbatim"), "containment"
-    )
+    word = (F.col("start") + F.col("place")).cast("bigint")
+    match = F.struct(word.alias("word"), "label", verbatim.alias("verbatim"), "containment")
     matches = (
         pairs.withColumn("place", F.explode(F.when(verbatim, _phrase_starts()).otherwise(F.lit([0]))))
         .groupBy("row")

@@ -123,7 +123,12 @@ class Mix:
     """
 
     def __init__(
-        self, documents: DataFrame, recipe: Recipe, id_column: str = "doc_id", text: str = "text", source: str = "source"
+        self,
+        documents: DataFrame,
+        recipe: Recipe,
+        id_column: str = "doc_id",
+        text: str = "text",
+        source: str = "source",
     ):
         self._spark, self._id_column = documents.sparkSession, id_column
         self._texts = documents.select(
@@ -142,7 +147,9 @@ class Mix:
         targets = capped_targets(sizes, recipe.weigh(names), recipe.total_share * sum(sizes), recipe.max_epochs)
 
         wanted = np.array([math.floor(target) for target in targets], dtype=np.int64)
-        self._tree = SplittingTree(np.array(sizes, np.int64), wanted, recipe.block_words, recipe.shard_blocks, recipe.seed)
+        self._tree = SplittingTree(
+            np.array(sizes, dtype=np.int64), wanted, recipe.block_words, recipe.shard_blocks, recipe.seed
+        )
         self._sources = F.broadcast(
             local_frame(
                 self._spark,

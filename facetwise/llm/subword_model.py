@@ -7,12 +7,15 @@ vectors, with the word that it stands for.
 """
 
 import functools
+import itertools
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from facetwise.functions.arrays import offsets
 from facetwise.functions.vectorized import in_batches
 from facetwise.llm.texts import BATCH_BYTES
 from facetwise.llm.words import split_words
@@ -23,6 +26,7 @@ BUCKET_BITS = 22
 
 # Odd multipliers that roll and then spread an n-gram's hash.
 _ROLL, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
+_SPACE = re.compile(rb"\s")
 # The decay rates of Adam's two moments.
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
@@ -69,11 +73,26 @@ def _subwords(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return buckets, words.text_starts[:-1] - 1
 
 
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """A text cut at white space, which no subword crosses, so that a long one needs little memory."""
+    start = 0
+    while space := _SPACE.search(text, start + BATCH_BYTES):
+        yield text[start : space.start()]
+        start = space.end()
+    yield text[start:]
+
+
 def _counted_subwords(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the buckets that it holds and how often."""
     for batch in in_batches(texts, BATCH_BYTES):
-        buckets, firsts = _subwords(batch)
-        for own in np.split(buckets, firsts[1:], axis=1):
-            yield np.unique(own[own != 0], return_counts=True)
+        if len(batch[0]) > BATCH_BYTES:
+            of_pieces = (_subwords([piece])[0].ravel() for piece in _pieces(batch[0]))
+            counts = sum(np.bincount(buckets, minlength=1 << BUCKET_BITS) for buckets in of_pieces)
+            held = np.flatnonzero(counts[1:]) + 1
+            yield held, counts[held]
+        else:
+            buckets, firsts = _subwords(batch)
+            yield from (np.unique(own[own != 0], return_counts=True) for own in np.split(buckets, firsts[1:], axis=1))
 
 
 def _telling_subwords(texts: Sequence[bytes], labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
@@ -120,11 +139,17 @@ class SubwordModel:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Each text's chance of class 1. A text without words has the zero vector."""
-        buckets, firsts = _subwords(texts)
-        totals = np.add.reduceat(self._margins.take(buckets).sum(axis=0), firsts, dtype=np.float64)
-        counts = np.add.reduceat((buckets != 0).sum(axis=0, dtype=np.uint8), firsts, dtype=np.int64)
+        pieces = [list(_pieces(text)) for text in texts]
+        sums = np.hstack([self._sums(batch) for batch in in_batches(itertools.chain(*pieces), BATCH_BYTES)])
+        totals, counts = np.add.reduceat(sums, offsets(list(map(len, pieces)))[:-1], axis=1)
         return _chance_of_one(totals / np.maximum(counts, 1) + self.bias[1] - self.bias[0])
 
+    def _sums(self, texts: list[bytes]) -> np.ndarray:
+        """The summed margins of each text's subwords, and below them their number."""
+        buckets, firsts = _subwords(texts)
+        at_each_character = self._margins.take(buckets).sum(axis=0), (buckets != 0).sum(axis=0, dtype=np.uint8)
+        return np.array([np.add.reduceat(values, firsts, dtype=np.float64) for values in at_each_character])
+
     @functools.cached_property
     def _margins(self) -> np.ndarray:
         """Mean and layer are linear, so the layer can go first, and leaves one number per bucket."""

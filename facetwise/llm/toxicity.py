@@ -82,6 +82,8 @@ def toxicity(model: SubwordModel, text: Column | str = "text") -> Column:
     return per_batch(model.scores, "double", text)
 
 
-def drop_toxic(documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: SubwordModel, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``. Each row is judged on its own."""
     return documents.where(toxicity(model, text) < threshold)

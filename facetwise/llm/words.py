@@ -14,6 +14,7 @@ _FOLDED = np.array(
 )
 # Kana and ideographs are written without spaces, so each is a word.
 _UNSPACED = 0x3040, 0x9FFF
+_WORDS_AT_ONCE = 1 << 13
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
@@ -27,6 +28,15 @@ class Words(NamedTuple):
     hashes: np.ndarray
 
 
+def _word_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A word's polynomial is a difference of two running sums, divided by the power at its start."""
+    origin = starts[0] - 1
+    codes, starts, ends = codes[origin : ends[-1]], starts - origin, ends - origin
+    running = np.cumsum(np.cumprod(np.full(len(codes), GOLDEN)) * codes)
+    inverse_powers = np.cumprod(np.full(len(codes), _GOLDEN_INVERSE))
+    return scramble((running[ends - 1] - running[starts - 1]) * inverse_powers[starts])
+
+
 def split_words(texts: list[bytes]) -> Words:
     """Words are runs of letters, marks and numbers. All else separates them, broken UTF-8 included."""
     decoded = [text.decode(errors="replace") for text in texts]
@@ -38,9 +48,7 @@ def split_words(texts: list[bytes]) -> Words:
     parted = ~(joinable[:-1] & joinable[1:])
     starts = np.flatnonzero(parted & in_word[1:]) + 1
     ends = np.flatnonzero(parted & in_word[:-1]) + 1
-
-    # A word's polynomial is a difference of two running sums, divided by the power at its start.
-    running = np.cumsum(np.cumprod(np.full(len(codes), GOLDEN)) * codes)
-    inverse_powers = np.cumprod(np.full(len(codes), _GOLDEN_INVERSE))
-    hashes = scramble((running[ends - 1] - running[starts - 1]) * inverse_powers[starts])
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    for some in (slice(first, first + _WORDS_AT_ONCE) for first in range(0, len(starts), _WORDS_AT_ONCE)):
+        hashes[some] = _word_hashes(codes, starts[some], ends[some])
     return Words(codes, offsets([len(text) + 1 for text in decoded]) + 1, starts, ends, hashes)

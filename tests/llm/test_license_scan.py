@@ -71,5 +71,6 @@ def test_the_query_summarises_phrases_and_labels(spark, medium_dir):
     for row in result:
         n_words, places = brute_force(texts[row.doc_id], PHRASES, 1)
         starts, labels = [place[0] for place in places], sorted({place[1] for place in places})
-        assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (n_words, len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)

@@ -14,6 +14,7 @@ from facetwise.llm.secret_scan import MASK, Scanner, scan_secrets, window_entrop
 from tests.llm.corpora import frame, odd_documents, prose, unordered
 
 RANDOM_KEY = "q7Zr+Lm2Xv9Tb/Kd4Wn8Yc1Hs6Gf3Jp0"
+PARTS = ["toKen", "to\u212aen", "API_KEY", "=", ": ", '"', "é", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f"]
 SHAPES = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
@@ -38,7 +39,7 @@ def test_running_entropy_equals_that_of_each_window_counted_anew(string, window)
     assert list(window_entropies(string, window)) == pytest.approx(expected, abs=1e-8)
 
 
-@given(st.lists(st.sampled_from(["toKen", "to\u212aen", "API_KEY", "=", ": ", '"', "é", "AKIA", "A1B2C3D4", "0a1b2c3d4e5f"])))
+@given(st.lists(st.sampled_from(PARTS)))
 def test_known_shapes_are_found_as_their_patterns_say(parts):
     text = "".join(parts)
     [(spans, _)] = Scanner().findings([text.encode()])

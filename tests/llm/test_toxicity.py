@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from facetwise.llm import queries, toxicity
+from facetwise.llm import queries, subword_model, toxicity
 from facetwise.llm.subword_model import Training, fit
 from tests.comparison import to_pandas
 from tests.llm.corpora import frame, odd_documents, prose, unordered
@@ -43,6 +43,14 @@ def test_a_score_depends_on_the_whole_text_and_on_no_other(classifier):
     assert list(together >= toxicity.THRESHOLD) == [False, True, False, True]
 
 
+def test_cutting_long_texts_into_pieces_changes_neither_model_nor_scores(examples, monkeypatch):
+    texts, labels = [text.encode() for _, text in examples[:60]], np.array([1, 0, 0, 0, 0] * 12)
+    monkeypatch.setattr(subword_model, "BUCKET_BITS", 16)
+    whole = fit(texts, labels, np.ones(60), Training()).scores(texts)
+    monkeypatch.setattr(subword_model, "BATCH_BYTES", 40)
+    assert fit(texts, labels, np.ones(60), Training()).scores(texts) == pytest.approx(whole)
+
+
 def test_odd_rows_are_learned_around_and_kept(spark, examples):
     labels = [(no, int(no % 5 == 0)) for no, _ in examples]
     labels += [(None, 1), (1, None), (2, 7), (5, 0), (12345, 1), (9001, 0), (9007, 0), (9007, 0), (9008, 0)]
@@ -70,7 +78,8 @@ def test_without_a_toxic_example_nothing_is_toxic(spark, labels):
 
 def test_held_out_documents_are_told_apart(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    scored = to_pandas(queries.toxicity_scores(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id"))
+    labels = queries.read_table(spark, data_dir, "labels")
+    scored = to_pandas(queries.toxicity_scores(spark, data_dir).join(labels, "doc_id"))
     assert list(scored.held_out) == [zlib.crc32(str(no).encode()) % 4 == 2 for no in scored.doc_id]
     assert (scored.predicted == (scored.score >= 0.3)).all()
     unseen = scored[scored.held_out]
@@ -79,7 +88,8 @@ def test_held_out_documents_are_told_apart(spark, data_root):
 
 def test_held_out_labels_change_no_score(spark, medium_dir, tmp_path):
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
-    queries.read_table(spark, medium_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = queries.read_table(spark, medium_dir, "labels")
+    labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     queries.read_table(spark, medium_dir, "documents").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     one, other = (sorted(queries.toxicity_scores(spark, folder).collect()) for folder in (medium_dir, str(tmp_path)))
     assert [row.score for row in one] == pytest.approx([row.score for row in other])

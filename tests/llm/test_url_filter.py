@@ -52,7 +52,8 @@ def test_odd_urls_and_rules_have_defined_verdicts(spark):
         "a://x.net/b://example.org/es/": ("x.net", "/b://example.org/es/", None, "allow"),
         f"http://example.org{long_path}": ("example.org", long_path, "example.org/es/", "block"),
     }
-    ignored = [(None, "/", "block"), ("", "", "block"), ("net", "/", None), ("net", "/?", "block"), ("net", "b", "block")]
+    ignored = [(host, path, "block") for host, path in ((None, "/"), ("", ""), ("net", "/?"), ("net", "b"))]
+    ignored.append(("net", "/", None))
     assert judged(spark, list(cases), [*queries.URL_RULES, *ignored]) == list(cases.values())
 
 
