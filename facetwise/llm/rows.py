@@ -10,7 +10,9 @@ def identity(id_column: str, *content: Column | str) -> Column:
     Rows share it only if they agree in the id and in all of ``content``, so it lets a verdict
     find its row again even among rows with one id.
     """
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(*content, *map(F.isnull, content)).alias("digest"))
+    # A stored key has nullable fields. Unless this one has too, joins cast it and shuffle its rows anew.
+    digest = F.try_add(F.xxhash64(*content, *map(F.isnull, content)), F.lit(0))
+    return F.struct(F.col(id_column).alias("id"), digest.alias("digest"))
 
 
 def packed(frame: DataFrame, key: Column) -> DataFrame:
