@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from facetwise.functions.arrays import offsets
@@ -109,6 +109,18 @@ def _laid_end_to_end(sized: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _draws(spark: SparkSession, tree: SplittingTree) -> DataFrame:
+    """The blocks of all shards. Unless they are stored, Spark takes them to be as few as the shards."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch["id"].to_pylist():
+                yield pa.record_batch(tree.draws(shard))
+
+    shards = spark.range(0, tree.n_shards, 1, min(tree.n_shards, parallelism(spark)))
+    return materialize(shards.mapInArrow(draw, _DRAWS), "draws")
+
+
 class Mix:
     """A planned mix of ``documents``. Sizes are counted in words, which ASCII white space separates.
 
@@ -130,7 +142,7 @@ class Mix:
         text: str = "text",
         source: str = "source",
     ):
-        self._spark, self._id_column = documents.sparkSession, id_column
+        spark, self._id_column = documents.sparkSession, id_column
         self._texts = documents.select(
             identity(id_column, text, source).alias("row"),
             F.col(source).cast("string").alias("name"),
@@ -152,13 +164,14 @@ class Mix:
         )
         self._sources = F.broadcast(
             local_frame(
-                self._spark,
+                spark,
                 zip(itertools.count(), names, sizes, map(float, targets), map(math.isqrt, counts)),
                 "source_no bigint, source string, source_size bigint, target double, n_buckets bigint",
             )
         )
         self._sized = sized.join(self._sources, F.col("name").eqNullSafe(F.col("source")))
         self._placed = _laid_end_to_end(self._sized.where("size > 0"), recipe.seed)
+        self._draws = _draws(spark, self._tree)
 
     def taken(self) -> DataFrame:
         """For each input row: its id, size, source_size, target, the words ``taken`` with repeats, and source."""
@@ -197,20 +210,13 @@ class Mix:
     def _pieces(self, how: str) -> DataFrame:
         """Each document with the drawn blocks that it reaches into, and the words that the two share."""
         tree = self._tree
-
-        def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard in batch["id"].to_pylist():
-                    yield pa.record_batch(tree.draws(shard))
-
-        shards = self._spark.range(0, tree.n_shards, 1, min(tree.n_shards, parallelism(self._spark)))
         blocks = F.expr(f"sequence(start div {tree.block_words}, (start + size - 1) div {tree.block_words})")
         block_start = F.col("block") * tree.block_words
         first = F.greatest("start", block_start)
         end = F.least(F.col("start") + F.col("size"), block_start + F.coalesce("n_drawn", F.lit(0)))
         return (
             self._placed.withColumn("block", F.explode(blocks))
-            .join(shards.mapInArrow(draw, _DRAWS), ["source_no", "block"], how)
+            .join(self._draws, ["source_no", "block"], how)
             .withColumns(
                 {
                     "offset": first - block_start,
