@@ -14,7 +14,6 @@ No machine can hold one suffix array of the whole corpus, so the corpus is dealt
 import functools
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,30 +95,29 @@ def _spans_in_fragments(distinct: DataFrame, window: int, grams: Sequence[int],
     return functools.reduce(DataFrame.unionByName, parts, searched.where(F.size("spans") > 0))
 
 
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """From (row, span), each row's ``spans`` with those joined that overlap or touch."""
+    bounds = (F.sort_array(F.collect_set("span")[bound]).alias(f"{bound}s") for bound in ("start", "end"))
+    # With starts and ends sorted apart, there is a gap wherever a start lies beyond the end before it.
+    starts = F.filter("starts", lambda start, no: (no == 0) | (start > F.get("ends", no - 1)))
+    ends = F.filter("ends", lambda end, no: (no == F.size("ends") - 1) | (F.get("starts", no + 1) > end))
+    runs = F.arrays_zip(starts.alias("start"), ends.alias("end"))
+    return spans.groupBy("row").agg(*bounds).select("row", runs.alias("spans"))
+
+
 def _spans_in_texts(texts: DataFrame, window: int, grams: Sequence[int], shard_bytes: int) -> DataFrame:
-    """For (row, copies, text): the rows with repeats, and ``spans`` that cover these and may overlap."""
+    """For (row, copies, text): the rows with repeats, and the maximal ``spans`` that these cover."""
     with Workspace(texts.sparkSession, "repeats") as workspace:
         places = _shared_fragments(texts, window, grams[0])
         distinct = materialize(_distinct_fragments(places, texts), "fragments")
         found = materialize(_spans_in_fragments(distinct, window, grams[1:], shard_bytes), "spans")
         span = F.struct(*((F.col("start") + F.col("span")[bound]).alias(bound) for bound in ("start", "end")))
-        return workspace.keep(
-            places.join(found, ["anchor", "digest"])
-            .select("row", "start", F.explode("spans").alias("span"))
-            .groupBy("row")
-            .agg(F.collect_set(span).alias("spans"))
-        )
+        in_places = places.join(found, ["anchor", "digest"]).select("row", "start", F.explode("spans").alias("span"))
+        return workspace.keep(_maximal_runs(in_places.select("row", span.alias("span"))))
 
 
-def _without_spans(text: bytes | None, starts: list[int], ends: list[int]) -> tuple[list[tuple], bytes] | None:
-    """The maximal runs that the spans cover, and the bytes between them."""
-    if text is None:
-        return None
-    starts, ends = np.sort(starts), np.sort(ends)
-    gaps = starts[1:] > ends[:-1]
-    starts, ends = starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist()
-    kept = b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)], strict=True))
-    return list(zip(starts, ends, strict=True)), kept
+def _between(text: bytes | None, starts: list[int], ends: list[int]) -> bytes | None:
+    return text and b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)], strict=True))
 
 
 def remove_repeats(
@@ -149,14 +147,14 @@ def remove_repeats(
         spans = _spans_in_texts(texts, min_bytes, grams, shard_bytes)
 
     affected = F.when(F.col("spans").isNotNull(), F.col("text"))
-    cut = per_row(_without_spans, f"struct<removed: {_SPANS}, kept: binary>", affected, "spans.start", "spans.end")
+    kept = per_row(_between, "binary", affected, "spans.start", "spans.end")
     return (
         texts.join(spans, "row", "left")
         .select(
             F.col("row.id").alias(id_column),
             F.length("text").cast("bigint").alias("n_bytes"),
-            F.coalesce(cut["removed"], F.array()).alias("removed"),
-            F.coalesce(cut["kept"], "text").alias("kept"),
+            F.coalesce("spans", F.array()).alias("removed"),
+            F.coalesce(kept, "text").alias("kept"),
         )
         .withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     )
