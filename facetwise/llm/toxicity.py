@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from facetwise.llm.subword_model import SubwordModel, Training, fit
 from facetwise.llm.texts import per_batch, utf8
-from facetwise.operators.frames import local_frame, top_per_group
+from facetwise.operators.frames import local_frame
 from facetwise.sources.storage import Workspace, materialize
 
 THRESHOLD = 0.3
@@ -29,6 +29,16 @@ class Sample:
     max_bytes: int = 32 << 20
 
 
+def _drawn(marked: DataFrame, totals: dict[int, int], count: int, seed: int) -> DataFrame:
+    """The ``count`` ids of each label with the lowest hash, and their ``place``. About twice as many are collected."""
+    chance = F.xxhash64(F.lit(seed), "id") / 2.0**64 + 0.5
+    limits = F.lit([(2 * count + 100) / totals.get(label, 1) for label in (0, 1)])
+    hopeful = sorted(marked.where(chance < F.get(limits, "label")).select(chance, "id", "label").collect())
+    of_label = ([row for row in hopeful if row.label == label][:count] for label in (0, 1))
+    placed = [(row.id, row.label, place) for rows in of_label for place, row in enumerate(rows)]
+    return local_frame(marked.sparkSession, placed, marked.withColumn("place", F.lit(0)).schema)
+
+
 def _within(sizes: DataFrame, max_bytes: int) -> DataFrame:
     """Of (place, label, n_bytes), the places and labels that fit, taken by turns from the classes."""
     chosen = []
@@ -61,16 +71,15 @@ def train_toxicity(
     with Workspace(documents.sparkSession, "toxicity"):
         marked = materialize(marked.join(texts.select("id").distinct(), "id", "left_semi"), "labels")
         totals = dict(marked.groupBy("label").count().collect())
-        drawn = top_per_group(marked, ["label"], sample.per_class, F.xxhash64(F.lit(training.seed), "id"), "id")
+        drawn = _drawn(marked, totals, sample.per_class, training.seed)
         examples = texts.join(F.broadcast(drawn), "id").groupBy("place", "label").agg(F.max("text").alias("text"))
         examples = materialize(examples, "examples")
         fitting = _within(examples.select("place", "label", F.length("text")), sample.max_bytes)
-        examples = examples.join(F.broadcast(fitting), fitting.columns).toArrow()
+        rows = sorted(examples.join(F.broadcast(fitting), fitting.columns).collect())
 
-    examples = examples.sort_by([("place", "ascending"), ("label", "ascending")])
-    classes = examples["label"].to_numpy()
+    classes = np.array([row.label for row in rows], dtype=int)
     weights = np.array([totals.get(0, 0), totals.get(1, 0)]) / np.maximum(np.bincount(classes, minlength=2), 1)
-    return fit(examples["text"].to_pylist(), classes, weights[classes], training)
+    return fit([bytes(row.text) for row in rows], classes, weights[classes], training)
 
 
 def toxicity(model: SubwordModel, text: Column | str = "text") -> Column:
