@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 from facetwise.functions.arrays import offsets
-from facetwise.functions.vectorized import in_batches
+from facetwise.functions.vectorized import in_batches, in_chunks
 from facetwise.llm.texts import BATCH_BYTES
 from facetwise.llm.words import split_words
 
@@ -27,6 +27,7 @@ BUCKET_BITS = 22
 # Odd multipliers that roll and then spread an n-gram's hash.
 _ROLL, _SPREAD = np.uint32(0x01000193), np.uint32(0x9E3779B1)
 _SPACE = re.compile(rb"\s")
+_ENTRIES_AT_ONCE = 1 << 16
 # The decay rates of Adam's two moments.
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
 
@@ -50,7 +51,7 @@ class Training:
 
 
 class _Bags(NamedTuple):
-    """A sparse matrix: which ``share`` of a ``text``'s subwords is this ``subword``."""
+    """Part of a sparse matrix: which ``share`` of a ``text``'s subwords is this ``subword``."""
 
     text: np.ndarray
     subword: np.ndarray
@@ -95,6 +96,15 @@ def _counted_subwords(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.n
             yield from (np.unique(own[own != 0], return_counts=True) for own in np.split(buckets, firsts[1:], axis=1))
 
 
+def _g_statistics(holding: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """From the texts of each class that hold a subword, and all its texts: the evidence that the classes differ."""
+    evidence = np.zeros(holding.shape[1])
+    for observed in (holding, totals - holding):
+        expected = totals * observed.sum(axis=0) / max(totals.sum(), 1)
+        evidence += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    return evidence
+
+
 def _telling_subwords(texts: Sequence[bytes], labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose presence says most about the label, and their G statistics."""
     holding = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int32)
@@ -102,25 +112,24 @@ def _telling_subwords(texts: Sequence[bytes], labels: np.ndarray, training: Trai
         holding[label, buckets] += 1
     seen = np.flatnonzero(holding.any(axis=0))
     totals = np.bincount(labels, minlength=2)[:, None]
-    evidence = np.zeros(len(seen))
-    for observed in (holding[:, seen], totals - holding[:, seen]):
-        expected = totals * observed.sum(axis=0) / len(labels)
-        evidence += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    evidence = in_chunks(lambda buckets: _g_statistics(holding[:, buckets], totals), seen)
     best = np.argsort(-evidence, kind="stable")[: training.max_subwords]
     best = best[evidence[best] >= training.min_evidence]
     return seen[best], evidence[best]
 
 
-def _bags(texts: Sequence[bytes], vocabulary: np.ndarray) -> _Bags:
+def _bags(texts: Sequence[bytes], vocabulary: np.ndarray) -> list[_Bags]:
     number = np.full(1 << BUCKET_BITS, -1, dtype=np.int32)
     number[vocabulary] = np.arange(len(vocabulary))
-    subwords, shares = [], []
-    for buckets, counts in _counted_subwords(texts):
-        known = number[buckets] >= 0
-        subwords.append(number[buckets[known]])
-        shares.append(counts[known] / max(counts.sum(), 1))
-    owners = np.repeat(np.arange(len(texts)), [len(own) for own in subwords])
-    return _Bags(owners, np.concatenate(subwords).astype(np.int64), np.concatenate(shares))
+
+    def of_each_text() -> Iterator[_Bags]:
+        for text_no, (buckets, counts) in enumerate(_counted_subwords(texts)):
+            known = number[buckets] >= 0
+            shares = (counts[known] / max(counts.sum(), 1)).astype(np.float32)
+            yield _Bags(np.full(len(shares), text_no, dtype=np.int32), number[buckets[known]], shares)
+
+    batches = in_batches(of_each_text(), _ENTRIES_AT_ONCE, lambda bag: len(bag.text))
+    return [_Bags(*map(np.concatenate, zip(*batch, strict=True))) for batch in batches]
 
 
 def _chance_of_one(margins: np.ndarray) -> np.ndarray:
@@ -176,15 +185,17 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray, trainin
     # A subword is a tiny share of its text, so vectors are learned in units that make up for it. Those
     # with more evidence get larger units, which lets them grow sooner and decay less.
     bags = _bags(texts, buckets)
-    units = evidence / evidence.max() / np.median(bags.share)
-    values, weights = bags.share * units[bags.subword], weights / weights.sum()
+    units = evidence / evidence.max() / np.median(np.concatenate([part.share for part in bags]))
+    weights = weights / weights.sum()
 
     parameters, signs = (vectors, layer, bias), np.array([-1.0, 1.0])
     moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in parameters]
     for step in range(1, training.epochs + 1):
-        margins = np.bincount(bags.text, values * (vectors @ (layer @ signs))[bags.subword], len(texts))
+        of_subword = units * (vectors @ (layer @ signs))
+        margins = sum(np.bincount(part.text, part.share * of_subword.take(part.subword), len(texts)) for part in bags)
         errors = weights * (_chance_of_one(margins + bias @ signs) - labels)
-        pulls = np.outer(np.bincount(bags.subword, values * errors[bags.text], len(buckets)), signs)
+        blame = sum(np.bincount(part.subword, part.share * errors.take(part.text), len(buckets)) for part in bags)
+        pulls = np.outer(units * blame, signs)
         gradients = (
             pulls @ layer.T + training.weight_decay * vectors,
             vectors.T @ pulls + training.weight_decay * layer,
