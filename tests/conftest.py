@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Halves the fixed cost of a Python task, of which boosting runs thousands.
+        "spark.python.unix.domain.socket.enabled": "true",
         # Far from UTC, so that a result that depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
