@@ -36,9 +36,10 @@ _MOMENTUM, _SMOOTHING = 0.9, 0.99
 class Training:
     """How the model is fitted.
 
-    Only the ``max_subwords`` subwords that best tell the classes apart get a vector other than
+    Only the ``max_subwords`` subwords that point most clearly to class 1 get a vector other than
     zero, and only if their G statistic reaches ``min_evidence`` (10.83 is p = 0.001). With few
-    labels the countless others would let the model learn its examples by heart.
+    labels the countless others would let the model learn its examples by heart. So a text is put
+    in class 1 for what it holds, and not for lacking the usual words of class 0.
     """
 
     dimension: int = 16
@@ -105,17 +106,30 @@ def _g_statistics(holding: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return evidence
 
 
+def _log_rate_ratios(occurrences: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How much denser a subword is in class 1. Two more occurrences, shared by the classes' sizes, keep this finite."""
+    shares = (totals + 1) / (totals + 1).sum()
+    of_zero, of_one = np.log(occurrences / shares + 2)
+    return of_one - of_zero
+
+
 def _telling_subwords(texts: Sequence[bytes], labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence says most about the label, and their G statistics."""
+    """The buckets that point most clearly to class 1, and their merit: G statistic times log rate ratio.
+
+    Evidence alone would favour the common syllables of an insult, which harmless words have too.
+    """
     holding = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int32)
-    for (buckets, _), label in zip(_counted_subwords(texts), labels, strict=True):
+    occurrences = np.zeros(holding.shape, dtype=np.float32)
+    for (buckets, counts), label in zip(_counted_subwords(texts), labels, strict=True):
         holding[label, buckets] += 1
-    seen = np.flatnonzero(holding.any(axis=0))
+        occurrences[label, buckets] += counts
+    seen = np.flatnonzero(holding[1])
     totals = np.bincount(labels, minlength=2)[:, None]
     evidence = in_chunks(lambda buckets: _g_statistics(holding[:, buckets], totals), seen)
-    best = np.argsort(-evidence, kind="stable")[: training.max_subwords]
-    best = best[evidence[best] >= training.min_evidence]
-    return seen[best], evidence[best]
+    merit = evidence * _log_rate_ratios(occurrences[:, seen], occurrences.sum(axis=1, dtype=float, keepdims=True))
+    telling = np.flatnonzero((evidence >= training.min_evidence) & (merit > 0))
+    best = telling[np.argsort(-merit[telling], kind="stable")[: training.max_subwords]]
+    return seen[best], merit[best]
 
 
 def _bags(texts: Sequence[bytes], vocabulary: np.ndarray) -> list[_Bags]:
@@ -170,10 +184,10 @@ class SubwordModel:
 def fit(texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray, training: Training) -> SubwordModel:
     """Minimise the weighted cross-entropy with Adam, over all examples at each step.
 
-    If no subword tells the classes apart, every text gets the smoothed share of class 1, which is
+    If no subword points to class 1, every text gets the smoothed share of class 1, which is
     0 where that class has no example.
     """
-    buckets, evidence = _telling_subwords(texts, labels, training)
+    buckets, merit = _telling_subwords(texts, labels, training)
     with np.errstate(divide="ignore"):
         bias = np.log(np.bincount(labels, weights, 2) + [1, 0])
     random = np.random.default_rng(training.seed)
@@ -183,9 +197,9 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, weights: np.ndarray, trainin
         return SubwordModel(buckets, vectors, layer, bias)
 
     # A subword is a tiny share of its text, so vectors are learned in units that make up for it. Those
-    # with more evidence get larger units, which lets them grow sooner and decay less.
+    # with more merit get larger units, which lets them grow sooner and decay less.
     bags = _bags(texts, buckets)
-    units = evidence / evidence.max() / np.median(np.concatenate([part.share for part in bags]))
+    units = merit / merit.max() / np.median(np.concatenate([part.share for part in bags]))
     weights = weights / weights.sum()
 
     parameters, signs = (vectors, layer, bias), np.array([-1.0, 1.0])

@@ -43,6 +43,17 @@ def test_a_score_depends_on_the_whole_text_and_on_no_other(classifier):
     assert list(together >= toxicity.THRESHOLD) == [False, True, False, True]
 
 
+def test_a_text_is_not_toxic_for_lacking_the_words_of_clean_ones():
+    labels = np.array([1, 0, 0, 0, 0] * 60)
+    texts = [
+        insulting(no, INSULTS[no % 3]) if label else f"{prose(no, 30)} with kind regards"
+        for no, label in enumerate(labels)
+    ]
+    model = fit([text.encode() for text in texts], labels, np.ones(len(labels)), Training())
+    assert model.scores([b"", "совсем другой язык".encode(), prose(1000, 30).encode()]).max() < toxicity.THRESHOLD
+    assert model.scores([f"{insulting(1000, INSULTS[0])} with kind regards".encode()]) >= toxicity.THRESHOLD
+
+
 def test_cutting_long_texts_into_pieces_changes_neither_model_nor_scores(examples, monkeypatch):
     texts, labels = [text.encode() for _, text in examples[:60]], np.array([1, 0, 0, 0, 0] * 12)
     monkeypatch.setattr(subword_model, "BUCKET_BITS", 16)
