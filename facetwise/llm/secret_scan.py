@@ -31,8 +31,19 @@ class Span(NamedTuple):
     end: int
 
 
+class _Find(NamedTuple):
+    """What is reported, and the part of it that is masked."""
+
+    span: Span
+    secret: Span
+
+
 class Signature(NamedTuple):
-    """A known shape, in the syntax common to Python and RE2. The secret is its last group, or else all of it."""
+    """A known shape, in the syntax common to Python and RE2.
+
+    The whole match is reported. The secret, which is masked and must have ``min_length``, is its
+    last group, or else all of it.
+    """
 
     kind: str
     pattern: str
@@ -127,18 +138,8 @@ class Scanner:
     allow_list: tuple[str, ...] = ALLOW_LIST
 
     def spans(self, text: str) -> list[Span]:
-        """By start, then kind as listed. A random stretch inside what is already found is not repeated."""
-        found = list(self._known_shapes(text))
-        allowed = _covered(self._allowed_strings(text))
-        for characters in self.classes:
-            known = _covered(found)
-            for candidate in re.finditer(characters.pattern, text):
-                if _lies_within(allowed, *candidate.span()):
-                    continue
-                entropies = enumerate(window_entropies(candidate[0], characters.window), candidate.start())
-                random = _merged((at, at + characters.window) for at, bits in entropies if bits >= characters.min_bits)
-                found += [Span(characters.kind, *stretch) for stretch in random if not _lies_within(known, *stretch)]
-        return sorted(found, key=lambda span: span.start)
+        """By start, then kind as listed. A random stretch inside a secret that is already found is not repeated."""
+        return [find.span for find in self._finds(text)]
 
     def findings(self, texts: list[bytes]) -> list[tuple[list[Span], str | None]]:
         """Each text's spans, and its masked form if it has any."""
@@ -148,16 +149,30 @@ class Scanner:
         findings = [([], None)] * len(texts)
         for place in suspects.to_pylist():
             text = texts[place].decode(errors="replace")
-            if spans := self.spans(text):
-                findings[place] = spans, _masked(text, spans)
+            if finds := self._finds(text):
+                findings[place] = [find.span for find in finds], _masked(text, [find.secret for find in finds])
         return findings
 
-    def _known_shapes(self, text: str) -> Iterator[Span]:
+    def _finds(self, text: str) -> list[_Find]:
+        found = list(self._known_shapes(text))
+        allowed = _covered(self._allowed_strings(text))
+        for characters in self.classes:
+            known = _covered(find.secret for find in found)
+            for candidate in re.finditer(characters.pattern, text):
+                if _lies_within(allowed, *candidate.span()):
+                    continue
+                entropies = enumerate(window_entropies(candidate[0], characters.window), candidate.start())
+                random = _merged((at, at + characters.window) for at, bits in entropies if bits >= characters.min_bits)
+                new = (Span(characters.kind, *stretch) for stretch in random if not _lies_within(known, *stretch))
+                found += [_Find(span, span) for span in new]
+        return sorted(found, key=lambda find: find.span.start)
+
+    def _known_shapes(self, text: str) -> Iterator[_Find]:
         for kind, pattern, min_length in self.signatures:
             for match in re.finditer(pattern, text, re.ASCII):
-                start, end = match.span(match.re.groups)
-                if end - start >= min_length:
-                    yield Span(kind, start, end)
+                secret = Span(kind, *match.span(match.re.groups))
+                if secret.end - secret.start >= min_length:
+                    yield _Find(Span(kind, *match.span()), secret)
 
     def _allowed_strings(self, text: str) -> Iterator[Span]:
         for characters in self.classes:
@@ -169,6 +184,8 @@ class Scanner:
 def scan_secrets(documents: DataFrame, scanner: Scanner = Scanner(), text: str = "text") -> DataFrame:
     """Add each row's ``secrets``, an array of (kind, start, end), and its ``masked_text``.
 
+    The span of an assignment includes its keyword, but only the value is masked.
+
     Places count code points from 0, ends excluded. Texts of any length are scanned whole. A null
     or empty text has no secrets and stays as it is. Rows are judged one by one, so repeated rows
     and null ids need no care, and an empty table stays empty. Other columns are kept; those named

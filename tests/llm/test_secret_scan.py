@@ -24,7 +24,7 @@ SHAPES = {
 
 def known_shapes(text: str) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, length) in SHAPES.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -71,7 +71,12 @@ def test_the_allow_list_clears_what_would_otherwise_be_found(harmless):
 
 
 def test_the_allow_list_never_clears_a_known_shape():
-    assert Scanner().spans("password=changeme") == [("assign", 9, 17)]
+    assert Scanner().spans("password=changeme") == [("assign", 0, 17)]
+
+
+def test_an_assignment_is_reported_with_its_keyword_and_masked_without():
+    found = Scanner().findings([b"my Token: 'abc123' and passwd=short"])
+    assert found == [([("assign", 3, 17)], f"my Token: '{MASK}' and passwd=short")]
 
 
 def test_odd_rows_stay_as_they_are_and_a_secret_at_the_very_end_is_masked(spark):
