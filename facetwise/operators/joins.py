@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetwise.operators.frames import estimated_bytes, in_one_wave
@@ -27,6 +27,19 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if _fits_broadcast(summary) else materialize(summary, "lookup")
 
 
+def _n_lanes(rows: DataFrame) -> int:
+    return min(max(parallelism(rows.sparkSession), 2), MAX_LANES)
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """From one pass, a condition that holds for every key with more than a task's share of the rows, and few others."""
+    if not keys:
+        return F.lit(True)
+    key_hash = F.xxhash64(*keys)
+    [hot] = in_one_wave(rows.select(key_hash.alias("key"))).freqItems(["key"], 1 / _n_lanes(rows)).first()
+    return key_hash.isin(hot)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key and may itself be large.
 
@@ -37,10 +50,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    width = min(max(parallelism(rows.sparkSession), 2), MAX_LANES)
-    key_hash = F.xxhash64(*keys)
-    [hot] = in_one_wave(rows.select(key_hash.alias("key"))).freqItems(["key"], 1 / width).first()
-    lanes = F.when(key_hash.isin(hot), width).otherwise(1)
+    lanes = F.when(has_hot_key(rows, keys), _n_lanes(rows)).otherwise(1)
     # The partition number separates rows that are exact copies. Unlike a random salt, it gives
     # a row the same lane when a lost task is run again.
     lane = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), lanes)

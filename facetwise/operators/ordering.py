@@ -34,13 +34,19 @@ def slab_of(value: Column, level: int = 0) -> Column:
     return F.coalesce(F.signum(value).cast("bigint") * magnitude, F.lit(0))
 
 
-def running_totals(tally: DataFrame, by: Sequence[str], weights: Sequence[str], levels: int = 1) -> DataFrame:
+def running_totals(
+    tally: DataFrame, by: Sequence[str], weights: Sequence[str], levels: int = 1, hot: Column | None = None
+) -> DataFrame:
     """Add ``<weight>_through``, the sum up to each ``value``, and the group's ``<weight>_total``.
 
     ``tally`` has one row per group and ``value``; there may be any number of groups, of any size.
     One level of slabs is enough for floats and prices. Values of full precision need ``DOUBLE_LEVELS``.
+
+    A small group has about as many slabs as values, which quadruples what it shuffles. A caller
+    that knows which groups are ``hot`` lets each of the others be a single slab.
     """
-    slabs = {f"_slab_{level}": slab_of(F.col("value"), level) for level in range(levels)}
+    cut = F.col("value") if hot is None else F.when(hot, F.col("value"))
+    slabs = {f"_slab_{level}": slab_of(cut, level) for level in range(levels)}
     return _summed_through(tally.withColumns(slabs), by, [*slabs, "value"], weights).drop(*slabs)
 
 

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwise.operators.frames import melt_numbers
@@ -54,10 +54,13 @@ def column_quantiles(
     return {name: found[(name,)] for name in columns if (name,) in found}
 
 
-def grouped_quantiles(tally: DataFrame, by: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
+def grouped_quantiles(
+    tally: DataFrame, by: Sequence[str], shares: Sequence[Fraction], hot: Column | None = None
+) -> DataFrame:
     """``by`` and an array of ``quantiles``, for any number of groups of any size.
 
-    ``tally`` has one row per group and non-null ``value``, with its count ``n``.
+    ``tally`` has one row per group and non-null ``value``, with its count ``n``. For ``hot``, see
+    ``running_totals``.
     """
     places = []
     for share in shares:
@@ -71,7 +74,7 @@ def grouped_quantiles(tally: DataFrame, by: Sequence[str], shares: Sequence[Frac
 
     values = ", ".join(interpolated(*place) for place in places)
     return (
-        running_totals(tally, by, ["n"])
+        running_totals(tally, by, ["n"], hot=hot)
         .groupBy(*by, "n_total")
         .agg(F.expr(f"array({values})").alias("quantiles"))
         .drop("n_total")

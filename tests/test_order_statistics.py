@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from facetwise.operators import ordering
 from facetwise.operators.binning import histograms, with_quantile_bin
 from facetwise.operators.frames import local_frame
+from facetwise.operators.joins import has_hot_key
 from facetwise.operators.quantiles import equal_shares, grouped_quantiles, quantiles, tally_values
+from facetwise.session import parallelism
 from tests.settings import spark_setting
 
 SHARES = equal_shares(12, ends=True)
@@ -70,6 +72,17 @@ def test_running_totals(values, levels):
         assert set(own.n_total) == {own.n.sum()}
 
 
+def test_only_hot_groups_are_cut_into_slabs(spark):
+    tally = spark.range(9000).selectExpr("if(id % 3 = 0, null, id % 200) AS name", "id + 1.0D AS value", "2 AS n")
+    with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        totals = ordering.running_totals(tally, ["name"], ["n"], hot=has_hot_key(tally, ["name"]))
+        found = totals.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().sort_values("value")
+    for _, own in found.groupby("name", dropna=False):
+        assert own.n_through.tolist() == own.n.cumsum().tolist() and set(own.n_total) == {own.n.sum()}
+    assert found[found.name.isna()].task.value_counts().max() < 750
+    assert (found.groupby("name").task.nunique() > 1).sum() <= parallelism(spark)
+
+
 def test_nearly_constant_doubles_are_summed_in_many_tasks(spark):
     tally = spark.range(4000).selectExpr("1 AS model", "5000 + id * 1e-7 AS value", "1 AS n")
     with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
