@@ -28,13 +28,21 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Let rows from small files use several cores for costly work. Large inputs are left as they are."""
+def spread(frame: DataFrame, *, in_order: bool = False) -> DataFrame:
+    """Let rows from small files use several cores for costly work. Large inputs are left as they are.
+
+    ``in_order`` gives each task a run of consecutive rows, so that their order is that of the scan.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(sources.apply(no).stats().sizeInBytes())) for no in range(sources.size()))
     tasks = min(cores, math.ceil(size / MIN_TASK_BYTES)) if size < cores * SPLIT_BYTES else 1
-    return frame.repartition(tasks) if tasks > 1 else frame
+    if tasks <= 1:
+        return frame
+    if not in_order:
+        return frame.repartition(tasks)
+    numbered = frame.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("cells"))
+    return numbered.repartitionByRange(tasks, "place").sortWithinPartitions("place").select("cells.*")
 
 
 def in_one_wave(frame: DataFrame) -> DataFrame:
