@@ -2,9 +2,9 @@
 
 1. The corpus is read once. A Bloom filter of the benchmark's word n-grams leaves only the
    passages around possible hits, so the rest of the text is never shuffled.
-2. The hits are counted over the whole corpus and joined to the items. Rare n-grams are the seeds
-   that pair a passage with an item; stock phrases alone pair nothing.
-3. Smith-Waterman alignment of each pair's words decides.
+2. The hits of each distinct passage are joined to the items. Shared n-grams are the seeds that
+   pair a passage with an item.
+3. Smith-Waterman alignment of each pair's words decides, once for all rows that hold the passage.
 """
 
 import functools
@@ -32,11 +32,10 @@ _STRETCH = 2
 class Matching:
     """When a passage counts as a copy of an item.
 
-    The two are aligned if they share ``min_seeds`` n-grams of ``seed_words`` words and one of
-    these is rare: it occurs at most ``rare_count`` times, or ``rare_rate`` times per document of
-    the corpus. A widely copied item has no rare n-grams, so sharing ``dense_share`` of its n-grams
-    is enough too. N-grams of more than ``template_items`` items are a question template and no
-    seeds, unless most of an item is as common.
+    The two are aligned if they share ``min_seeds`` n-grams of ``seed_words`` words. How common
+    these are in the corpus plays no part, since every copy of an item makes them more common.
+    N-grams of more than ``template_items`` items are a question template and no seeds, unless most
+    of an item is as common.
 
     The alignment must reach ``min_similarity`` of the item's perfect score, or the score of
     ``long_match_words`` equal words in a row.
@@ -44,9 +43,6 @@ class Matching:
 
     seed_words: int = 3
     min_seeds: int = 2
-    rare_count: int = 20
-    rare_rate: float = 0.001
-    dense_share: float = 0.2
     template_items: int = 8
     min_similarity: float = 0.5
     long_match_words: int = 13
@@ -79,7 +75,7 @@ def _item_grams(texts: list[bytes], length: int) -> list[tuple[int, np.ndarray]]
 
 
 def _passages(texts: list[bytes], wanted: BloomFilter, reach: int, matching: Matching) -> list[list[tuple]]:
-    """Group each text's hits that lie within ``reach`` words. Groups too small to match bring no text."""
+    """Group each text's hits that lie within ``reach`` words. Groups too small to match are left out."""
     words, first_words, places, hashes = _grams(texts, matching.seed_words, wanted)
     bounds = np.searchsorted(places, first_words)
     passages = [[] for _ in texts]
@@ -87,11 +83,12 @@ def _passages(texts: list[bytes], wanted: BloomFilter, reach: int, matching: Mat
         text, origin = texts[owner].decode(errors="replace"), words.text_starts[owner]
         own = np.arange(bounds[owner], bounds[owner + 1])
         for near in np.split(own, np.flatnonzero(np.diff(places[own]) > reach) + 1):
+            if len(near) < matching.min_seeds:
+                continue
             start = words.starts[max(places[near[0]] - reach, first_words[owner])]
             end = words.ends[min(places[near[-1]] + reach, first_words[owner + 1] - 1)]
             hits = list(zip(hashes[near].tolist(), (words.starts[places[near]] - start).tolist(), strict=True))
-            excerpt = text[start - origin : end - origin] if len(hits) >= matching.min_seeds else None
-            passages[owner].append((int(start - origin), excerpt, hits))
+            passages[owner].append((int(start - origin), text[start - origin : end - origin], hits))
     return passages
 
 
@@ -106,7 +103,7 @@ def _aligned(item: bytes, passage: bytes, first_seed: int, last_seed: int) -> tu
 
 
 def _seed_index(items: DataFrame, matching: Matching) -> DataFrame:
-    """(gram, item, n_grams) without the n-grams of question templates."""
+    """(gram, item) without the n-grams of question templates."""
     grams = items.select("item", F.explode("grams").alias("gram"))
     holders = materialize(grams.groupBy("gram").agg(F.count("*").alias("n_items")), "holders")
     of_item = Window.partitionBy("item")
@@ -114,25 +111,37 @@ def _seed_index(items: DataFrame, matching: Matching) -> DataFrame:
         grams.join(holders, "gram")
         .withColumn("usual", F.median("n_items").over(of_item))
         .where(F.col("n_items") <= F.greatest("usual", F.lit(matching.template_items)))
-        .select("gram", "item", F.count("*").over(of_item).alias("n_grams"))
+        .select("gram", "item")
     )
 
 
-def _seeded_pairs(passages: DataFrame, index: DataFrame, n_documents: int, matching: Matching) -> DataFrame:
-    hits = passages.select("row", "start", F.inline("hits"))
-    is_rare = F.count("*") <= max(matching.rare_count, matching.rare_rate * n_documents)
-    seeds = materialize(index.join(hits.groupBy("gram").agg(is_rare.alias("rare")), "gram"), "seeds")
-    is_dense = F.col("n_seeds") >= matching.dense_share * F.col("n_grams")
+def _seeded_pairs(passages: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
     return (
-        hits.join(seeds, "gram")
-        .groupBy("row", "start", "item", "n_grams")
-        .agg(
-            F.count("*").alias("n_seeds"),
-            F.bool_or("rare").alias("any_rare"),
-            F.min("place").alias("first_seed"),
-            F.max("place").alias("last_seed"),
-        )
-        .where((F.col("n_seeds") >= matching.min_seeds) & (F.col("any_rare") | is_dense))
+        passages.select("passage", F.inline("hits"))
+        .join(index, "gram")
+        .groupBy("passage", "item")
+        .agg(F.count("*").alias("n_seeds"), F.min("place").alias("first_seed"), F.max("place").alias("last_seed"))
+        .where(F.col("n_seeds") >= matching.min_seeds)
+    )
+
+
+def _copies(passages: DataFrame, items: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    """The accepted alignments of each distinct passage, with places counted from its start."""
+    distinct = passages.select("passage", "text", "hits").dropDuplicates(["passage"])
+    best = per_row(
+        _aligned, "struct<score: int, start: int, end: int>", "item_text", utf8("text"), "first_seed", "last_seed"
+    )
+    alignments = (
+        _seeded_pairs(distinct, index, matching)
+        .join(items.drop("grams"), "item")
+        .join(distinct.drop("hits"), "passage")
+        .select("passage", "item", "n_words", best.alias("best"))
+    )
+    is_long = F.col("best.score") >= MATCH * matching.long_match_words
+    return (
+        materialize(alignments, "alignments")
+        .withColumn("similarity", F.col("best.score") / (MATCH * F.col("n_words")))
+        .where((F.col("similarity") >= matching.min_similarity) | is_long)
     )
 
 
@@ -153,28 +162,22 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> Dat
         wanted = BloomFilter.of(index, "gram")
 
         near_hits = per_batch(lambda batch: _passages(batch, wanted, reach, matching), _PASSAGES, "text")
-        passages = materialize(texts.select("row", F.inline(near_hits)), "passages")
-        excerpts = passages.select("row", "start", "text").dropna().dropDuplicates(["row", "start"])
+        passages = texts.select("row", F.inline(near_hits)).withColumn("passage", F.md5(utf8("text")))
+        passages = materialize(passages, "passages")
 
-        best = per_row(
-            _aligned, "struct<score: int, start: int, end: int>", "item_text", utf8("text"), "first_seed", "last_seed"
-        )
         copy = F.struct(
-            best["score"].alias("score"),
-            (best["score"] / (MATCH * F.col("n_words"))).alias("similarity"),
-            (F.col("start") + best["start"]).alias("start"),
-            (F.col("start") + best["end"]).alias("end"),
+            F.col("best.score").alias("score"),
+            "similarity",
+            (F.col("start") + F.col("best.start")).alias("start"),
+            (F.col("start") + F.col("best.end")).alias("end"),
         )
-        is_long = F.col("score") >= MATCH * matching.long_match_words
         return workspace.keep(
-            _seeded_pairs(passages, index, texts.count(), matching)
-            .join(items.drop("grams"), "item")
-            .join(excerpts, ["row", "start"])
+            passages.select("row", "start", "passage")
+            .join(_copies(passages, items, index, matching), "passage")
             .select("row", "item", copy.alias("copy"))
             .groupBy("row", "item")
             .agg(F.max("copy").alias("copy"))
             .select("row", "item", "copy.*")
-            .where((F.col("similarity") >= matching.min_similarity) | is_long)
             .join(named.select("item", "item_id").distinct(), "item")
             .select("row", "item_id", "score", "similarity", "start", "end")
         )

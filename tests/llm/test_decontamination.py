@@ -74,6 +74,24 @@ def test_a_widely_copied_item_is_dropped_and_clean_rows_with_its_id_stay(spark):
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(clean)
 
 
+@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.parametrize(("n_copies", "n_quotes"), [(1, 0), (21, 0), (1000, 0), (1, 21)])
+def test_edited_and_partial_copies_are_found_however_often_the_item_is_copied(spark, n_copies, n_quotes):
+    long_item = prose(103, 120)
+    edited = " ".join("other" if place % 7 in (3, 6) else word for place, word in enumerate(ITEM.split()))
+    excerpt = " ".join(long_item.split()[50:65])
+    copies = [(1, edited, 47), (2, excerpt, 30)] * n_copies + [(1, ITEM, 80), (2, long_item, 240)] * n_quotes
+    rows, expected = [], []
+    for no, (item, text, score) in enumerate(copies):
+        # A third have surroundings of their own. The others hold equal passages at different places.
+        opening = f"note {no}" + (f" {prose(104, 250)}" if no % 3 else "")
+        rows.append((no, f"{opening} {text}"))
+        expected.append((no, item, score, len(opening) + 1, len(opening) + 1 + len(text)))
+
+    found = find_overlaps(frame(spark, rows), frame(spark, [(1, ITEM), (2, long_item)], ITEMS))
+    assert unordered(found.drop("similarity").collect()) == unordered(expected)
+
+
 def test_a_question_template_alone_is_no_copy(spark):
     template = prose(102, 14)
     items = [(no, f"{template} {prose(200 + no, 30)}") for no in range(20)]
