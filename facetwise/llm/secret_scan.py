@@ -51,12 +51,16 @@ class Signature(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet of keys, and the entropy per character from which a window of it looks random."""
+    """An alphabet of keys, and the entropy per character from which a window of it looks random.
+
+    A random stretch that comes within ``margin`` characters of an end of its run is taken up to that end.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    margin: int = 0
 
     @property
     def pattern(self) -> str:
@@ -69,19 +73,26 @@ SIGNATURES = (
     Signature("hex", "[0-9a-f]{24,}"),
 )
 
-# From narrow to wide. Random windows average 3.6, 4.0 and 4.2 bits.
+# From narrow to wide. Random windows average 3.6, 4.0, 4.0 and 4.2 bits.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", 32, 3.0),
     CharacterClass("entropy_base32", "A-Z2-7", 24, 3.5),
+    CharacterClass("entropy_base36", "a-z0-9", 24, 3.5, margin=23),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 4.0),
 )
 
+# Five changes between lower-case letters and digits in one run. A name with two numbers inside has four.
+_ALTERNATING = r"[a-z](?:[0-9]++[a-z]++){2}[0-9]|[0-9](?:[a-z]++[0-9]++){2}[a-z]"
+# Nothing but lower-case letters and digits, some of each, with six consonants in a row.
+_UNSPEAKABLE = r"(?=[a-z]*+[0-9][a-z0-9]*+$).*[b-df-hj-np-tv-xz]{6}"
+_NO_KEY = f"(?!.*(?:{_ALTERNATING})|{_UNSPEAKABLE})"
+
 # Strings that look random and are no secrets.
 ALLOW_LIST = (
     r"^[0-9]+$",  # a number
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # a UUID
     r"^sha(256|384|512)-",  # a published checksum
-    r"^([A-Z]?[a-z]{2,}+|[0-9]{1,4}+|[/_-])++$|^[A-Z_]+$",  # words, identifiers and paths
+    rf"^{_NO_KEY}([A-Z]?[a-z]{{2,}}+|[0-9]{{1,4}}+|[/_-])++$|^[A-Z_]+$",  # words, identifiers and paths
     r"(?i)example|placeholder|changeme|abcdefgh|01234567",  # stand-ins and alphabets
 )
 
@@ -111,6 +122,16 @@ def _merged(stretches: Iterable[tuple[int, int]]) -> list[list[int]]:
     return merged
 
 
+def _random_stretches(run: re.Match, characters: CharacterClass) -> list[list[int]]:
+    entropies = enumerate(window_entropies(run[0], characters.window), run.start())
+    stretches = _merged((at, at + characters.window) for at, bits in entropies if bits >= characters.min_bits)
+    if stretches and stretches[0][0] - run.start() <= characters.margin:
+        stretches[0][0] = run.start()
+    if stretches and run.end() - stretches[-1][1] <= characters.margin:
+        stretches[-1][1] = run.end()
+    return stretches
+
+
 def _covered(spans: Iterable[Span]) -> list[list[int]]:
     return _merged(sorted((span.start, span.end) for span in spans))
 
@@ -161,8 +182,7 @@ class Scanner:
             for candidate in re.finditer(characters.pattern, text):
                 if _lies_within(allowed, *candidate.span()):
                     continue
-                entropies = enumerate(window_entropies(candidate[0], characters.window), candidate.start())
-                random = _merged((at, at + characters.window) for at, bits in entropies if bits >= characters.min_bits)
+                random = _random_stretches(candidate, characters)
                 new = (Span(characters.kind, *stretch) for stretch in random if not _lies_within(known, *stretch))
                 found += [_Find(span, span) for span in new]
         return sorted(found, key=lambda find: find.span.start)

@@ -2,8 +2,10 @@
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
+from string import ascii_lowercase, digits
 
 import pytest
 from hypothesis import given
@@ -52,12 +54,29 @@ def test_known_shapes_are_found_as_their_patterns_say(parts):
         (RANDOM_KEY, "entropy_base64"),
         ("9F3A7C1E5B2D8046F1C7A93E0B5D2864", "entropy_hex"),
         ("KZ4WQ7MXT2RJ5NHB3VYP6GDS", "entropy_base32"),
+        ("k3x9k7q2x5m8w3z7m2b9x4qz", "entropy_base36"),
+        ("qz7xkv42mwj9plt83bnd5hrc", "entropy_base36"),
     ],
 )
 def test_random_strings_are_found_under_their_narrowest_class(key, kind):
     assert Scanner().spans(f"ñé {key} end") == [(kind, 3, 3 + len(key))]
 
 
+@pytest.mark.parametrize(("length", "most_missed"), [(24, 60), (32, 10), (40, 4)])
+def test_random_keys_of_lower_case_letters_and_digits_are_masked(length, most_missed):
+    draw = random.Random(length)
+    keys = ["".join(draw.choices(ascii_lowercase + digits, k=length)) for _ in range(2000)]
+    findings = Scanner().findings([f"use {key} here".encode() for key in keys])
+    assert sum(masked != f"use {MASK} here" for _, masked in findings) <= most_missed
+
+
+@pytest.mark.parametrize(
+    "name", ["convertutf8tobase64string", "Utf8IntoBase64WithSha256Digest", "backup2024/run12/shard003/file17_copy"]
+)
+def test_identifiers_and_paths_with_a_few_numbers_are_no_keys(name):
+    assert Scanner(allow_list=()).spans(name) and not Scanner().spans(name)
+
+
 def test_a_window_finds_a_key_inside_a_long_dull_string():
     [span] = Scanner().spans("z" * 300 + RANDOM_KEY + "z" * 300)
     assert 290 < span.start <= 300 and 332 <= span.end < 342
