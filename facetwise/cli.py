@@ -37,7 +37,7 @@ OPTIONS = {
     "--multiline": {
         "action": argparse.BooleanOptionalAction,
         "default": True,
-        "help": "allow line breaks in quoted CSV cells; without them, many tasks can share one large file",
+        "help": "allow line breaks in quoted CSV cells; refusing them saves the pass that looks for them",
     },
     "--kind": {"required": True, "help": "the kind of model, such as ridge, rate_card, forest or hist_boosting"},
     "--settings": {"type": json.loads, "default": {}, "help": """the values to try, such as '{"ridge": [1, 100]}'"""},

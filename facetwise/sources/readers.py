@@ -1,8 +1,9 @@
 """Scans that fail early, and by name, when a path or a column is not there."""
 
+import itertools
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwise.domain import STONE_COLUMNS
@@ -15,6 +16,9 @@ HEADER_ALIASES = {"depth": "depth_pct", "table": "table_pct"}
 
 # A quoted cell with inner quotes doubled, or a bare one, in which a quote is just a character.
 _CSV_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_CSV_SUFFIXES = (".csv", ".csv.gz")
+# ``monotonically_increasing_id`` counts a task's rows in this many bits, below the task's number.
+_ROW_BITS = 33
 
 
 def require_path(spark: SparkSession, path: str) -> None:
@@ -53,11 +57,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def _refuse_malformed_records(spark: SparkSession, path: str, n_columns: int, options: dict) -> None:
+def _in_files(files: list[str]) -> Column:
+    """A filter by which Spark leaves the other files unopened."""
+    return F.col("_metadata.file_path").isin(files)
+
+
+def _files_to_read_whole(spark: SparkSession, path: str, n_columns: int) -> list[str]:
+    """The files in which a line may not be a record. Many tasks share the search of one file."""
+
+    def files_with_other_lines(lines: DataFrame, pattern: str) -> list[str]:
+        others = lines.where(~F.col("value").rlike(pattern))
+        return [row.file_path for row in others.select("_metadata.file_path").distinct().collect()]
+
+    full = rf"\A(?:{_CSV_CELL}(?:,{_CSV_CELL}){{{max(n_columns - 1, 1)}}}+)?\z"
+    if not (doubtful := files_with_other_lines(spark.read.text(path), full)):
+        return []
+    # A short record does no harm. An open quote does, as do a carriage return inside a line and a record of blanks.
+    closed = rf"\A(?:(?=[^\r]*+\r?\z)(?![\x00-\x20]*+\z){_CSV_CELL}(?:,{_CSV_CELL})*+)?\r?\z"
+    return files_with_other_lines(spark.read.text(path, lineSep="\n").where(_in_files(doubtful)), closed)
+
+
+def _refuse_malformed_records(spark: SparkSession, path: str, files: Column, n_columns: int, options: dict) -> None:
     """Spark would drop surplus cells, and let an open quote swallow rows, without a word."""
     # No record fits this schema, so each is handed over as the text that was written.
     unfitting = "first boolean, second date, record string"
-    records = spark.read.csv(path, unfitting, columnNameOfCorruptRecord="record", **options)
+    records = spark.read.csv(path, unfitting, columnNameOfCorruptRecord="record", **options).where(files)
     well_formed = rf"\A[\r\n]*+{_CSV_CELL}(?:,{_CSV_CELL}){{0,{n_columns - 1}}}+[\r\n]*\z"
     for bad in records.where(~F.col("record").rlike(well_formed)).select("*", "_metadata.file_path").take(1):
         raise MalformedInputError(
@@ -69,33 +93,59 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multi
     """Headed CSV files, by default with every cell as the text that was written.
 
     A short record's last cells are null. Broken quotes, surplus cells and files whose headers
-    differ are errors. Quoted cells may hold line breaks, at the price of one task per file; without
-    ``multiline`` a large file is split among many, and such a cell is an error too.
+    differ are errors. A large file is split among many tasks, unless it is compressed or its cells
+    hold line breaks. Without ``multiline`` no pass looks for such cells, and they are errors too.
     """
     require_path(spark, path)
-    options = {"header": True, "escape": '"', "multiLine": multiline}
-    table = spark.read.csv(path, enforceSchema=False, inferSchema=infer_types, **options)
-    if table.columns:
-        _refuse_malformed_records(spark, path, len(table.columns), options)
-    return table
+    by_line = {"header": True, "escape": '"', "multiLine": False}
+    by_file = by_line | {"multiLine": True}
+    header = spark.read.csv(path, enforceSchema=False, **(by_file if multiline else by_line))
+    if not (n_columns := len(header.columns)):
+        return header
+    if not (whole := _files_to_read_whole(spark, path, n_columns) if multiline else []):
+        _refuse_malformed_records(spark, path, F.lit(True), n_columns, by_line)
+        return spark.read.csv(path, enforceSchema=False, inferSchema=infer_types, **by_line)
+
+    is_whole = _in_files(whole)
+    _refuse_malformed_records(spark, path, is_whole, n_columns, by_file)
+    table = spark.read.csv(path, enforceSchema=False, inferSchema=infer_types, **by_file)
+    if len(whole) == len(table.inputFiles()):
+        return table
+    _refuse_malformed_records(spark, path, ~is_whole, n_columns, by_line)
+    others = spark.read.csv(path, table.schema, enforceSchema=False, **by_line).where(~is_whole)
+    return table.where(is_whole).union(others)
 
 
 def read_catalog(
     spark: SparkSession, path: str, required: Iterable[str] = STONE_COLUMNS, *, multiline: bool = True
 ) -> DataFrame:
     """A raw catalog with its stone columns as text: ``*.csv`` files, or else Parquet."""
-    if not (path.endswith((".csv", ".csv.gz")) or storage.exists(spark, f"{path}/*.{{csv,csv.gz}}")):
+    if not (path.endswith(_CSV_SUFFIXES) or storage.exists(spark, f"{path}/*.{{csv,csv.gz}}")):
         return read_parquet(spark, path, required)
     catalog = read_csv(spark, path, multiline=multiline)
     aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name not in catalog.columns}
     return require_columns(catalog.withColumnsRenamed(aliases), required, path)
 
 
+def _without_gaps(numbered: DataFrame) -> DataFrame:
+    """Let each task's ids follow on those of the task before. They are stored, since a new scan may be cut anew."""
+    stored = storage.materialize(numbered, "numbered")
+    task = F.shiftright("row_id", _ROW_BITS).cast("int")
+    sizes = dict(stored.groupBy(task).count().collect())
+    firsts = itertools.accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    return stored.withColumn("row_id", F.lit(list(firsts))[task] + F.col("row_id") % (1 << _ROW_BITS))
+
+
 def with_row_id(catalog: DataFrame) -> DataFrame:
-    """Give a freshly read catalog a numeric ``row_id``: its own if it has one, else a new one."""
+    """Give a freshly read catalog a numeric ``row_id``: its own if it has one, else a new one.
+
+    The records of a CSV file are numbered in their order, however many tasks share it.
+    """
     if "row_id" in catalog.columns:
         return catalog.withColumn("row_id", F.col("row_id").cast("bigint"))
-    return catalog.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    numbered = catalog.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    is_csv = any(file.endswith(_CSV_SUFFIXES) for file in catalog.inputFiles())
+    return _without_gaps(numbered) if is_csv and catalog.rdd.getNumPartitions() > 1 else numbered
 
 
 def read_arrivals(

@@ -23,7 +23,7 @@ from facetwise.operators.frames import union_all
 from facetwise.operators.split_checks import as_split, check_splits
 from facetwise.operators.uploads import returned_files
 from facetwise.operators.validation import Rule, validate
-from facetwise.sources.readers import normalize_names, read_csv
+from facetwise.sources.readers import normalize_names, read_csv, with_row_id
 from facetwise.sources.storage import Workspace, exists, materialize, scratch_folder, shared_folder
 from facetwise.sources.writers import OutputFolder
 from tests import rows
@@ -197,10 +197,34 @@ def test_a_long_csv_comes_back_in_its_order(spark, small_dir, tmp_path, output,
         scoring.score_catalog(spark, catalog, small_dir, output.root, also_csv=True, multiline=multiline)
     for name, read in ((scoring.PREDICTIONS, pd.read_parquet), (scoring.PREDICTIONS_CSV, pd.read_csv)):
         files = sorted(Path(output.path(name)).glob("part-*"))
-        assert multiline or len(files) > 1
+        assert len(files) > 1
         assert pd.concat(map(read, files)).sku.astype(int).tolist() == list(range(10_000))
 
 
+def test_a_csv_without_quoted_line_breaks_is_shared_by_tasks_and_numbered_as_one(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("sku,note\r\n0\r\n" + "".join(f'{no},"a, ""b"""\r\n' for no in range(1, 2000)))
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        table = read_csv(spark, str(tmp_path / "long.csv"))
+        assert table.rdd.getNumPartitions() > 1
+        found = sorted(with_row_id(table).collect())
+    assert found == [(no, str(no), 'a, "b"' if no else None) for no in range(2000)]
+
+
+def test_only_the_csv_files_with_line_breaks_in_cells_are_read_whole(spark, tmp_path):
+    # Cells made up for the test, as written and as read. The second has an even number of quotes in its first line.
+    cells = {
+        "plain": ('5" ring,x', ('5" ring', "x")),
+        "with breaks": ('5" ring,"two\nlines"', ('5" ring', "two\nlines")),
+        "stray": ("a\rb,x", ("a\rb", "x")),
+    }
+    for name, (written, _) in cells.items():
+        (tmp_path / f"{name}.csv").write_text("file,size,note\n" + f"{name},{written}\n" * 1500)
+    with spark_setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
+        found = read_csv(spark, str(tmp_path)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == sorted([(name, *read) for name, (_, read) in cells.items()] * 1500)
+    assert [len({row.task for row in found if row.file == name}) > 1 for name in cells] == [True, False, False]
+
+
 def test_a_quoted_line_break_stays_in_its_cell_or_is_refused(spark, small_dir, tmp_path, output):
     notes = ["two\nlines", 'a "b", c', "plain"]
     catalog = write_csv(tmp_path / "notes.csv", ["note", *FIELDS], [rows.FORM | {"note": note} for note in notes])
