@@ -64,8 +64,9 @@ def score_uploads(
     summary = priced.groupBy("upload_id").agg(
         F.count("*").alias("n_lines"), *price_summary(), F.count_if("small_stone").alias("n_small_stones")
     )
-    returned = files.returned_files(priced, admitted).write.mode("overwrite").partitionBy("upload_id", "part")
     concurrently(
-        spark, lambda: output.write_table(SUMMARY, summary), lambda: returned.text(output.path(RETURNED_FILES))
+        spark,
+        lambda: output.write_table(SUMMARY, summary),
+        lambda: output.write_text_files(RETURNED_FILES, files.returned_files(priced, admitted), ["upload_id", "part"]),
     )
     return priced

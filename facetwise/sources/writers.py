@@ -1,14 +1,36 @@
 """The folder in which a job keeps its tables and reports."""
 
+import functools
+import itertools
 import json
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from facetwise.sources import storage
 from facetwise.sources.readers import read_parquet, require_path
 
+# How Spark names the folder of a null.
+_NO_KEY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], root: str, by: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Write each run of lines to its own file, which gets its name only when it is whole. No rows are passed on."""
+    lines = (line for batch in batches for line in zip(*(batch[name].to_pylist() for name in (*by, "text"))))
+    for key, own in itertools.groupby(lines, lambda line: line[:-1]):
+        folder = Path(root, *(f"{name}={_NO_KEY if part is None else part}" for name, part in zip(by, key)))
+        folder.mkdir(parents=True, exist_ok=True)
+        unfinished = folder / f".{uuid.uuid4().hex}"
+        with unfinished.open("wb") as file:
+            file.writelines((line[-1] or b"") + b"\n" for line in own)
+        unfinished.replace(folder / "part-00000.txt")
+    yield from ()
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -58,6 +80,17 @@ class OutputFolder:
             ignoreTrailingWhiteSpace=False,
         )
 
+    def write_text_files(self, name: str, lines: DataFrame, by: Sequence[str]) -> None:
+        """Store ``text`` as one file for each value of the whole numbers ``by``, by which it is partitioned and sorted.
+
+        On a mounted file system, Hadoop may start a process for each file and folder to set its permissions,
+        and moves all into place one by one. There the tasks write the files, and Spark only opens and closes the job.
+        """
+        if root := storage.mounted_path(self.spark, self.path(name)):
+            encoded = lines.select(*(lines[key].cast("bigint") for key in by), lines["text"].cast("binary"))
+            lines = encoded.mapInArrow(functools.partial(_write_files, root=root, by=by), lines.schema)
+        lines.write.mode("overwrite").partitionBy(*by).text(self.path(name))
+
     def write_report(self, name: str, report: dict) -> None:
         text = json.dumps(report, indent=2, sort_keys=True, default=str)
         storage.write_text(self.spark, self.path(name), text + "\n")
