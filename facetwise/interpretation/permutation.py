@@ -3,30 +3,38 @@
 The stones are numbered once as receivers, and once per repeat, in a new random order, as donors.
 Each receiver meets the donors of its number, so every repeat is a uniform shuffle of all stones.
 A donor brings all its fields, and one join serves them all.
+
+Donors are many, so they move only once, packed and compressed. The first bits of its random draw
+give a donor its *block*. Counts per block tell which numbers a block's donors have in each repeat,
+and those receivers, nearly the same in all repeats, are sent there.
 """
 
 import functools
+import itertools
 import math
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from facetwise.domain import FIELDS, GRADES, INPUTS, LENGTHS, SEED
 from facetwise.functions.stones import as_double, grade_rank
+from facetwise.functions.vectorized import apply_rows, in_batches
 from facetwise.models.stored import StoredModel
 from facetwise.models.trees import Scorer
 from facetwise.operators.frames import aliased, local_frame, spread
 from facetwise.operators.moments import moments
-from facetwise.operators.splitting import ShuffledOrder, repeated
+from facetwise.operators.splitting import ShuffledOrder, random_draw
 from facetwise.session import concurrently, parallelism
 
 REPEATS = 30
 # Receivers that are priced together. The result does not depend on it.
 BLOCK_ROWS = 4096
+# A block has about so many donors in each repeat at most, and so many stones are packed at a time.
+MAX_BLOCK_DONORS = 65_536
 
 # Against the mean over all fields: a field is unused below this importance and above this spread.
 LOW_IMPORTANCE = 0.2
@@ -34,6 +42,7 @@ WIDE_SPREAD = 0.4
 
 _UNSHUFFLED = ""
 _TOTALS = ("absolute", "relative", "squared")
+_ERRORS = pa.schema({"field_name": pa.string(), "repeat": pa.int64()} | dict.fromkeys(_TOTALS, pa.float64()))
 _SCHEMA = "field_name string, metric string, base_score double, mean_loss double, std_loss double, place int"
 
 
@@ -42,31 +51,83 @@ def _numeric_fields(stones: DataFrame) -> DataFrame:
     return stones.select("stone_id", "price", *aliased(fields))
 
 
-def _block_errors(receivers: pa.Table, donors: pa.Table, scorer: Scorer, fields: Sequence[str]) -> pa.Table:
-    """A block's summed errors, and their growth in each shuffle of each field."""
-    receivers = receivers.sort_by("position")
+def _block_of(draw: Column, bits: int) -> Column:
+    return (F.shiftright(draw, 64 - bits) + (1 << bits - 1)).cast("int")
+
+
+def _pack(
+    batches: Iterator[pa.RecordBatch], scorer: Scorer, fields: Sequence[str], bits: int
+) -> Iterator[pa.RecordBatch]:
+    """Some stones' donors of all repeats, as one row per block. Of an input, only its bin matters to the model."""
+
+    def narrowed(field: str, values: np.ndarray) -> np.ndarray:
+        if field in LENGTHS:
+            return values.astype(np.float32) if np.array_equal(values.astype(np.float32), values) else values
+        bins = scorer.bins(INPUTS.index(field), values)
+        return bins.astype(np.min_scalar_type(bins.max()))
+
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for stones in map(pa.Table.from_batches, in_batches(batches, MAX_BLOCK_DONORS)):
+        given = {field: narrowed(field, stones[field].to_numpy()) for field in fields}
+        draws = stones["draws"].combine_chunks().flatten().to_numpy().reshape(len(stones), -1).T.ravel()
+        blocks = ((draws >> 64 - bits) + (1 << bits - 1)).astype(np.min_scalar_type(1 << bits))
+        order, ends = np.argsort(blocks, kind="stable"), np.bincount(blocks).cumsum()
+        for block, (first, end) in enumerate(itertools.pairwise([0, *ends])):
+            repeat, stone = np.divmod(order[first:end], len(stones))
+            donors = {"repeat": repeat.astype(np.int32), "draw": draws.take(order[first:end])}
+            donors = pa.record_batch(donors | {field: values.take(stone) for field, values in given.items()})
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, donors.schema, options=options) as stream:
+                stream.write(donors)
+            yield pa.record_batch({"block": pa.array([block], pa.int32()), "donors": [packed.getvalue().to_pybytes()]})
+
+
+def _block_errors(
+    receivers: pa.Table, packed: pa.Table, firsts: np.ndarray, scorer: Scorer, fields: Sequence[str]
+) -> pa.Table:
+    """Pair a block's donors, whose numbers start at ``firsts`` in each repeat, with its receivers."""
+    parts = [pa.ipc.open_stream(part.as_buffer()).read_next_batch() for part in packed["donors"]]
+    rows = []
+    if len(receivers) and sum(map(len, parts)):
+        donors = {name: np.concatenate([part[name].to_numpy() for part in parts]) for name in parts[0].column_names}
+        parts.clear()
+        receivers = receivers.sort_by("position")
+        donor_of = np.full((len(firsts), len(receivers)), -1)
+        for repeat, first in enumerate(firsts - receivers["position"][0].as_py()):
+            own = np.flatnonzero(donors["repeat"] == repeat)
+            donor_of[repeat, first : first + len(own)] = own[np.argsort(donors["draw"][own])]
+        for first in range(0, len(receivers), BLOCK_ROWS):
+            at = donor_of[:, first : first + BLOCK_ROWS]
+            given = {field: donors[field].take(at) for field in fields}
+            rows += _errors(receivers.slice(first, BLOCK_ROWS), given, at >= 0, scorer)
+    return pa.Table.from_pylist([dict(zip(_ERRORS.names, row, strict=True)) for row in rows], _ERRORS)
+
+
+def _errors(receivers: pa.Table, given: dict[str, np.ndarray], served: np.ndarray, scorer: Scorer) -> Iterator[tuple]:
+    """Summed errors, and their growth in each shuffle of each field, of the receivers ``served`` in that repeat."""
     columns = {name: receivers[name].to_numpy() for name in (*FIELDS, "price")}
-    by_repeat = np.lexsort([donors[name].to_numpy() for name in ("position", "repeat_no")]).reshape(-1, len(receivers))
 
     def volume(lengths: dict) -> np.ndarray:
         return math.prod(lengths[name] for name in LENGTHS)
 
-    def totals(predicted: np.ndarray) -> np.ndarray:
-        miss = np.abs(predicted - columns["price"])
-        return np.array([miss.sum(), (miss / columns["price"]).sum(), np.square(miss).sum()])
+    def miss(predicted: np.ndarray) -> np.ndarray:
+        return np.abs(predicted - columns["price"])
+
+    def totals(misses: np.ndarray, before: np.ndarray | float, repeat: int) -> tuple:
+        growth = np.where(served[repeat], misses - before, 0)
+        return growth.sum(), (growth / columns["price"]).sum(), (growth * (misses + before)).sum()
 
     inputs = columns | {"volume": volume(columns)}
     stones = np.column_stack([inputs[name] for name in INPUTS])
     prices_along = functools.cache(lambda name: scorer.varying(stones, INPUTS.index(name)))
-    rows = [(_UNSHUFFLED, 0, *totals(scorer.prices(stones)))]
-    for field in fields:
+    yield _UNSHUFFLED, 0, *totals(miss(scorer.prices(stones)), 0.0, 0)
+    for field, by_repeat in given.items():
         affected = "volume" if field in LENGTHS else field
-        prices_at = prices_along(affected)
-        unshuffled = totals(prices_at(inputs[affected]))
-        for repeat, dealt in enumerate(donors[field].to_numpy()[by_repeat]):
-            predicted = prices_at(volume(columns | {field: dealt}) if field in LENGTHS else dealt)
-            rows.append((field, repeat, *(totals(predicted) - unshuffled)))
-    return pa.table(list(map(list, zip(*rows))), names=["field_name", "repeat", *_TOTALS])
+        prices_at, input_no = prices_along(affected), INPUTS.index(affected)
+        unshuffled = miss(prices_at(inputs[affected]))
+        for repeat, dealt in enumerate(by_repeat):
+            values = volume(columns | {field: dealt}) if field in LENGTHS else scorer.in_bins(input_no, dealt)
+            yield field, repeat, *totals(miss(prices_at(values)), unshuffled, repeat)
 
 
 def _shuffle_losses(
@@ -74,27 +135,36 @@ def _shuffle_losses(
 ) -> dict[str, list[Row]]:
     """Each field's loss in every shuffle, and under ``_UNSHUFFLED`` the model's own shortfall."""
     spark, scorer, rows = stones.sparkSession, Scorer(model.ensemble), _numeric_fields(stones)
-    found, receivers, donors = concurrently(
-        spark,
-        lambda: moments(stones, ["price"]),
-        lambda: ShuffledOrder(rows, "stone_id", "receivers", seed),
-        lambda: ShuffledOrder(repeated(spread(rows), repeats), "stone_id", "donors", seed, ["repeat_no"]),
+    found, receivers = concurrently(
+        spark, lambda: moments(stones, ["price"]), lambda: ShuffledOrder(rows, "stone_id", "receivers", seed)
     )
     if not found:
         return {}
     prices = found[()]
-    tasks = min(math.ceil(prices.n / BLOCK_ROWS), parallelism(spark))
-
-    def in_blocks(order: ShuffledOrder, *columns: str) -> GroupedData:
-        block = F.expr(f"int(position div {BLOCK_ROWS})").alias("block")
-        numbered = order.numbered().select(block, *(F.col(name).alias(name) for name in ("position", *columns)))
-        return numbered.repartitionById(tasks, "block").groupBy("block")
-
+    wanted_blocks = max(prices.n / MAX_BLOCK_DONORS, min(prices.n / BLOCK_ROWS, parallelism(spark)), 2)
+    bits = math.ceil(math.log2(wanted_blocks))
+
+    draws = (random_draw(seed, "donors", F.lit(repeat), "stone_id") for repeat in range(1, repeats + 1))
+    donors = spread(rows).select(*fields, F.array(*draws).alias("draws"))
+    drawn = donors.select(F.posexplode("draws").alias("repeat", "draw"))
+    block, repeat, n = drawn.groupBy(_block_of(F.col("draw"), bits), "repeat").count().toArrow().columns
+    counts = np.zeros((2**bits + 1, repeats), dtype=np.int64)
+    counts[block.to_numpy() + 1, repeat.to_numpy()] = n.to_numpy()
+    firsts = counts.cumsum(axis=0)
+
+    def block_by(starts: np.ndarray) -> Column:
+        found = apply_rows(lambda at: np.searchsorted(starts, at[:, 0], "right") - 1, [F.col("position")], "bigint")
+        return found.cast("int")
+
+    blocks = F.explode(F.sequence(block_by(firsts.max(axis=1)), block_by(firsts.min(axis=1))))
+    waiting = receivers.numbered().select(blocks.alias("block"), "position", *FIELDS, "price")
+    packed = donors.mapInArrow(lambda batches: _pack(batches, scorer, fields, bits), "block int, donors binary")
     losses = (
-        in_blocks(receivers, *FIELDS, "price")
-        .cogroup(in_blocks(donors, "repeat_no", *fields))
+        waiting.repartitionById(2**bits, "block")
+        .groupBy("block")
+        .cogroup(packed.repartitionById(2**bits, "block").groupBy("block"))
         .applyInArrow(
-            lambda own, given: _block_errors(own, given, scorer, fields),
+            lambda key, own, given: _block_errors(own, given, firsts[key[0].as_py()], scorer, fields),
             "field_name string, repeat bigint, " + ", ".join(f"{name} double" for name in _TOTALS),
         )
         .groupBy("field_name", "repeat")

@@ -103,9 +103,13 @@ class Scorer:
             np.subtract.at(steps, (np.maximum(first, last + 1), word), 1 << bit)
             self._masks.append(steps.cumsum(axis=0).astype(np.uint32))
 
-    def _bins(self, input_no: int, values: np.ndarray) -> np.ndarray:
+    def bins(self, input_no: int, values: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._thresholds[input_no], values)
 
+    def in_bins(self, input_no: int, bins: np.ndarray) -> np.ndarray:
+        """A value in each of an input's bins, which the trees treat like all others there."""
+        return np.append(self._thresholds[input_no], np.inf).take(bins)
+
     def _reachable(self, bins: np.ndarray, without: int | None = None) -> np.ndarray:
         first, *others = (no for no in range(len(INPUTS)) if no != without)
         reachable = self._masks[first].take(bins[:, first], axis=0)
@@ -114,7 +118,7 @@ class Scorer:
         return reachable
 
     def _all_bins(self, stones: np.ndarray) -> np.ndarray:
-        return np.array([self._bins(*column) for column in enumerate(stones.T)]).T
+        return np.array([self.bins(*column) for column in enumerate(stones.T)]).T
 
     def prices(self, stones: np.ndarray) -> np.ndarray:
         """The price of each row of seven inputs."""
@@ -143,11 +147,11 @@ class Scorer:
 
     def sweep(self, stones: np.ndarray, input_no: int, grid: np.ndarray) -> np.ndarray:
         """Each stone's price at each grid value of one input. Values of one bin are priced once."""
-        bins, row_of = np.unique(self._bins(input_no, grid), return_inverse=True)
+        bins, row_of = np.unique(self.bins(input_no, grid), return_inverse=True)
         return self._prices_by_bin(stones, input_no, bins)[row_of].T
 
     def varying(self, stones: np.ndarray, input_no: int) -> Callable[[np.ndarray], np.ndarray]:
         """The stones' prices as a function of one input, which takes a new value for each stone."""
         prices = self._prices_by_bin(stones, input_no, np.arange(len(self._masks[input_no])))
         columns = np.arange(len(stones))
-        return lambda values: prices[self._bins(input_no, values), columns]
+        return lambda values: prices[self.bins(input_no, values), columns]
