@@ -35,6 +35,8 @@ REPEATS = 30
 BLOCK_ROWS = 4096
 # A block has about so many donors in each repeat at most, and so many stones are packed at a time.
 MAX_BLOCK_DONORS = 65_536
+# The most donors that one task packs. They are some 150 MB, which its shuffle holds without spilling them first.
+MAX_TASK_DONORS = 8_000_000
 
 # Against the mean over all fields: a field is unused below this importance and above this spread.
 LOW_IMPORTANCE = 0.2
@@ -51,6 +53,12 @@ def _numeric_fields(stones: DataFrame) -> DataFrame:
     return stones.select("stone_id", "price", *aliased(fields))
 
 
+def _dealt_for_packing(rows: DataFrame, n_stones: int, repeats: int) -> DataFrame:
+    """A file's split can hold millions of stones, whose donors are far larger than the split itself."""
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_stones / BLOCK_ROWS))
+    return rows.repartition(cores * math.ceil(n_stones * repeats / (cores * MAX_TASK_DONORS)), "stone_id")
+
+
 def _block_of(draw: Column, bits: int) -> Column:
     return (F.shiftright(draw, 64 - bits) + (1 << bits - 1)).cast("int")
 
@@ -144,9 +152,8 @@ def _shuffle_losses(
     wanted_blocks = max(prices.n / MAX_BLOCK_DONORS, min(prices.n / BLOCK_ROWS, parallelism(spark)), 2)
     bits = math.ceil(math.log2(wanted_blocks))
 
-    draws = (random_draw(seed, "donors", F.lit(repeat), "stone_id") for repeat in range(1, repeats + 1))
-    donors = spread(rows).select(*fields, F.array(*draws).alias("draws"))
-    drawn = donors.select(F.posexplode("draws").alias("repeat", "draw"))
+    draws = F.array(*(random_draw(seed, "donors", F.lit(repeat), "stone_id") for repeat in range(1, repeats + 1)))
+    drawn = spread(rows).select(F.posexplode(draws).alias("repeat", "draw"))
     block, repeat, n = drawn.groupBy(_block_of(F.col("draw"), bits), "repeat").count().toArrow().columns
     counts = np.zeros((2**bits + 1, repeats), dtype=np.int64)
     counts[block.to_numpy() + 1, repeat.to_numpy()] = n.to_numpy()
@@ -158,6 +165,7 @@ def _shuffle_losses(
 
     blocks = F.explode(F.sequence(block_by(firsts.max(axis=1)), block_by(firsts.min(axis=1))))
     waiting = receivers.numbered().select(blocks.alias("block"), "position", *FIELDS, "price")
+    donors = _dealt_for_packing(rows, prices.n, repeats).select(*fields, draws.alias("draws"))
     packed = donors.mapInArrow(lambda batches: _pack(batches, scorer, fields, bits), "block int, donors binary")
     losses = (
         waiting.repartitionById(2**bits, "block")
