@@ -25,7 +25,7 @@ from facetwise.functions.stones import as_double, grade_rank
 from facetwise.functions.vectorized import apply_rows, in_batches
 from facetwise.models.stored import StoredModel
 from facetwise.models.trees import Scorer
-from facetwise.operators.frames import aliased, local_frame, spread
+from facetwise.operators.frames import aliased, local_frame, melt_numbers, spread
 from facetwise.operators.moments import moments
 from facetwise.operators.splitting import ShuffledOrder, random_draw
 from facetwise.session import concurrently, parallelism
@@ -37,6 +37,8 @@ BLOCK_ROWS = 4096
 MAX_BLOCK_DONORS = 65_536
 # The most donors that one task packs. They are some 150 MB, which its shuffle holds without spilling them first.
 MAX_TASK_DONORS = 8_000_000
+# Up to so many different lengths travel as their places in a list, in two bytes.
+MAX_LISTED_LENGTHS = 65_536
 
 # Against the mean over all fields: a field is unused below this importance and above this spread.
 LOW_IMPORTANCE = 0.2
@@ -53,6 +55,12 @@ def _numeric_fields(stones: DataFrame) -> DataFrame:
     return stones.select("stone_id", "price", *aliased(fields))
 
 
+def _listed_lengths(rows: DataFrame) -> np.ndarray | None:
+    """All different lengths in rising order; None if they are too many."""
+    found = melt_numbers(rows, LENGTHS).select("value").distinct().limit(MAX_LISTED_LENGTHS + 1).toArrow()
+    return np.sort(found["value"].to_numpy()) if len(found) <= MAX_LISTED_LENGTHS else None
+
+
 def _dealt_for_packing(rows: DataFrame, n_stones: int, repeats: int) -> DataFrame:
     """A file's split can hold millions of stones, whose donors are far larger than the split itself."""
     cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_stones / BLOCK_ROWS))
@@ -64,14 +72,18 @@ def _block_of(draw: Column, bits: int) -> Column:
 
 
 def _pack(
-    batches: Iterator[pa.RecordBatch], scorer: Scorer, fields: Sequence[str], bits: int
+    batches: Iterator[pa.RecordBatch],
+    scorer: Scorer,
+    fields: Sequence[str],
+    bits: int,
+    lengths: np.ndarray | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """Some stones' donors of all repeats, as one row per block. Of an input, only its bin matters to the model."""
 
     def narrowed(field: str, values: np.ndarray) -> np.ndarray:
-        if field in LENGTHS:
+        if field in LENGTHS and lengths is None:
             return values.astype(np.float32) if np.array_equal(values.astype(np.float32), values) else values
-        bins = scorer.bins(INPUTS.index(field), values)
+        bins = lengths.searchsorted(values) if field in LENGTHS else scorer.bins(INPUTS.index(field), values)
         return bins.astype(np.min_scalar_type(bins.max()))
 
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -91,7 +103,12 @@ def _pack(
 
 
 def _block_errors(
-    receivers: pa.Table, packed: pa.Table, firsts: np.ndarray, scorer: Scorer, fields: Sequence[str]
+    receivers: pa.Table,
+    packed: pa.Table,
+    firsts: np.ndarray,
+    scorer: Scorer,
+    fields: Sequence[str],
+    lengths: np.ndarray | None,
 ) -> pa.Table:
     """Pair a block's donors, whose numbers start at ``firsts`` in each repeat, with its receivers."""
     parts = [pa.ipc.open_stream(part.as_buffer()).read_next_batch() for part in packed["donors"]]
@@ -107,6 +124,8 @@ def _block_errors(
         for first in range(0, len(receivers), BLOCK_ROWS):
             at = donor_of[:, first : first + BLOCK_ROWS]
             given = {field: donors[field].take(at) for field in fields}
+            if lengths is not None:
+                given |= {field: lengths.take(given[field]) for field in fields if field in LENGTHS}
             rows += _errors(receivers.slice(first, BLOCK_ROWS), given, at >= 0, scorer)
     return pa.Table.from_pylist([dict(zip(_ERRORS.names, row, strict=True)) for row in rows], _ERRORS)
 
@@ -143,8 +162,11 @@ def _shuffle_losses(
 ) -> dict[str, list[Row]]:
     """Each field's loss in every shuffle, and under ``_UNSHUFFLED`` the model's own shortfall."""
     spark, scorer, rows = stones.sparkSession, Scorer(model.ensemble), _numeric_fields(stones)
-    found, receivers = concurrently(
-        spark, lambda: moments(stones, ["price"]), lambda: ShuffledOrder(rows, "stone_id", "receivers", seed)
+    found, receivers, lengths = concurrently(
+        spark,
+        lambda: moments(stones, ["price"]),
+        lambda: ShuffledOrder(rows, "stone_id", "receivers", seed),
+        lambda: _listed_lengths(rows),
     )
     if not found:
         return {}
@@ -166,13 +188,13 @@ def _shuffle_losses(
     blocks = F.explode(F.sequence(block_by(firsts.max(axis=1)), block_by(firsts.min(axis=1))))
     waiting = receivers.numbered().select(blocks.alias("block"), "position", *FIELDS, "price")
     donors = _dealt_for_packing(rows, prices.n, repeats).select(*fields, draws.alias("draws"))
-    packed = donors.mapInArrow(lambda batches: _pack(batches, scorer, fields, bits), "block int, donors binary")
+    packed = donors.mapInArrow(lambda some: _pack(some, scorer, fields, bits, lengths), "block int, donors binary")
     losses = (
         waiting.repartitionById(2**bits, "block")
         .groupBy("block")
         .cogroup(packed.repartitionById(2**bits, "block").groupBy("block"))
         .applyInArrow(
-            lambda key, own, given: _block_errors(own, given, firsts[key[0].as_py()], scorer, fields),
+            lambda key, own, given: _block_errors(own, given, firsts[key[0].as_py()], scorer, fields, lengths),
             "field_name string, repeat bigint, " + ", ".join(f"{name} double" for name in _TOTALS),
         )
         .groupBy("field_name", "repeat")
