@@ -10,7 +10,6 @@ and those receivers, nearly the same in all repeats, are sent there.
 """
 
 import functools
-import itertools
 import math
 import statistics
 from collections.abc import Iterator, Sequence
@@ -89,12 +88,15 @@ def _pack(
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for stones in map(pa.Table.from_batches, in_batches(batches, MAX_BLOCK_DONORS)):
         given = {field: narrowed(field, stones[field].to_numpy()) for field in fields}
-        draws = stones["draws"].combine_chunks().flatten().to_numpy().reshape(len(stones), -1).T.ravel()
+        draws = stones["draws"].combine_chunks().flatten().to_numpy().reshape(len(stones), -1).T.copy()
+        drawn = draws.argsort(axis=1)
+        draws = np.take_along_axis(draws, drawn, axis=1).ravel()
         blocks = ((draws >> 64 - bits) + (1 << bits - 1)).astype(np.min_scalar_type(1 << bits))
         order, ends = np.argsort(blocks, kind="stable"), np.bincount(blocks).cumsum()
-        for block, (first, end) in enumerate(itertools.pairwise([0, *ends])):
-            repeat, stone = np.divmod(order[first:end], len(stones))
-            donors = {"repeat": repeat.astype(np.int32), "draw": draws.take(order[first:end])}
+        for block, own in enumerate(np.split(order, ends[:-1])):
+            # The steps between sorted draws have leading zeros, and so compress. They wrap around, as their sums will.
+            donors = {"repeat": (own // len(stones)).astype(np.int32), "step": np.diff(draws.take(own), prepend=0)}
+            stone = drawn.take(own)
             donors = pa.record_batch(donors | {field: values.take(stone) for field, values in given.items()})
             packed = pa.BufferOutputStream()
             with pa.ipc.new_stream(packed, donors.schema, options=options) as stream:
@@ -114,7 +116,8 @@ def _block_errors(
     parts = [pa.ipc.open_stream(part.as_buffer()).read_next_batch() for part in packed["donors"]]
     rows = []
     if len(receivers) and sum(map(len, parts)):
-        donors = {name: np.concatenate([part[name].to_numpy() for part in parts]) for name in parts[0].column_names}
+        donors = {name: np.concatenate([part[name].to_numpy() for part in parts]) for name in ("repeat", *fields)}
+        donors["draw"] = np.concatenate([part["step"].to_numpy().cumsum() for part in parts])
         parts.clear()
         receivers = receivers.sort_by("position")
         donor_of = np.full((len(firsts), len(receivers)), -1)
