@@ -6,10 +6,12 @@ A donor brings all its fields, and one join serves them all.
 
 Donors are many, so they move only once, packed and compressed. The first bits of its random draw
 give a donor its *block*. Counts per block tell which numbers a block's donors have in each repeat,
-and those receivers, nearly the same in all repeats, are sent there.
+and those receivers, nearly the same in all repeats, are sent there. They too move only once, and
+get their numbers in the block.
 """
 
 import functools
+import itertools
 import math
 import statistics
 from collections.abc import Iterator, Sequence
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from facetwise.domain import FIELDS, GRADES, INPUTS, LENGTHS, SEED
 from facetwise.functions.stones import as_double, grade_rank
-from facetwise.functions.vectorized import apply_rows, in_batches
+from facetwise.functions.vectorized import in_batches
 from facetwise.models.stored import StoredModel
 from facetwise.models.trees import Scorer
 from facetwise.operators.frames import aliased, local_frame, melt_numbers, spread
@@ -32,10 +34,14 @@ from facetwise.session import concurrently, parallelism
 REPEATS = 30
 # Receivers that are priced together. The result does not depend on it.
 BLOCK_ROWS = 4096
-# A block has about so many donors in each repeat at most, and so many stones are packed at a time.
+# A block has about so many donors in each repeat at most.
 MAX_BLOCK_DONORS = 65_536
+# Receivers travel in whole slabs. With so many more bits than a block, 3% of them travel in vain.
+RECEIVER_SLAB_BITS = 5
 # The most donors that one task packs. They are some 150 MB, which its shuffle holds without spilling them first.
 MAX_TASK_DONORS = 8_000_000
+# So many are packed at a time: all of a task's, even if its share is above the mean. Smaller rows compress worse.
+MAX_PACKED_DONORS = MAX_TASK_DONORS * 9 // 8
 # Up to so many different lengths travel as their places in a list, in two bytes.
 MAX_LISTED_LENGTHS = 65_536
 
@@ -70,6 +76,17 @@ def _block_of(draw: Column, bits: int) -> Column:
     return (F.shiftright(draw, 64 - bits) + (1 << bits - 1)).cast("int")
 
 
+def _sorted_draws(by_stone: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """One row per repeat of its draws in rising order, and of the stones that drew them."""
+    draws = np.empty((len(by_stone[0]), len(by_stone)), np.int64)
+    np.concatenate([some.flatten().to_numpy().reshape(-1, len(draws)) for some in by_stone.chunks], out=draws.T)
+    drawn = np.empty(draws.shape, np.int32)
+    for repeat, own in enumerate(draws):
+        drawn[repeat] = own.argsort()
+        draws[repeat] = own.take(drawn[repeat])
+    return draws, drawn
+
+
 def _pack(
     batches: Iterator[pa.RecordBatch],
     scorer: Scorer,
@@ -85,15 +102,18 @@ def _pack(
         bins = lengths.searchsorted(values) if field in LENGTHS else scorer.bins(INPUTS.index(field), values)
         return bins.astype(np.min_scalar_type(bins.max()))
 
+    def n_donors(batch: pa.RecordBatch) -> int:
+        return len(batch["draws"].flatten())
+
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for stones in map(pa.Table.from_batches, in_batches(batches, MAX_BLOCK_DONORS)):
+    lowest_draws = (np.arange(1 << bits) - (1 << bits - 1)) << 64 - bits
+    for stones in map(pa.Table.from_batches, in_batches(batches, MAX_PACKED_DONORS, n_donors)):
         given = {field: narrowed(field, stones[field].to_numpy()) for field in fields}
-        draws = stones["draws"].combine_chunks().flatten().to_numpy().reshape(len(stones), -1).T.copy()
-        drawn = draws.argsort(axis=1)
-        draws = np.take_along_axis(draws, drawn, axis=1).ravel()
-        blocks = ((draws >> 64 - bits) + (1 << bits - 1)).astype(np.min_scalar_type(1 << bits))
-        order, ends = np.argsort(blocks, kind="stable"), np.bincount(blocks).cumsum()
-        for block, own in enumerate(np.split(order, ends[:-1])):
+        draws, drawn = _sorted_draws(stones["draws"])
+        cuts = np.array([np.append(rising.searchsorted(lowest_draws), len(stones)) for rising in draws]).T
+        cuts += len(stones) * np.arange(len(draws))
+        for block, (starts, stops) in enumerate(itertools.pairwise(cuts)):
+            own = np.concatenate(list(map(np.arange, starts, stops)))
             # The steps between sorted draws have leading zeros, and so compress. They wrap around, as their sums will.
             donors = {"repeat": (own // len(stones)).astype(np.int32), "step": np.diff(draws.take(own), prepend=0)}
             stone = drawn.take(own)
@@ -112,16 +132,19 @@ def _block_errors(
     fields: Sequence[str],
     lengths: np.ndarray | None,
 ) -> pa.Table:
-    """Pair a block's donors, whose numbers start at ``firsts`` in each repeat, with its receivers."""
+    """Pair a block's donors with its receivers, of which each repeat passes over the ``firsts`` of lowest draw."""
     parts = [pa.ipc.open_stream(part.as_buffer()).read_next_batch() for part in packed["donors"]]
     rows = []
     if len(receivers) and sum(map(len, parts)):
         donors = {name: np.concatenate([part[name].to_numpy() for part in parts]) for name in ("repeat", *fields)}
         donors["draw"] = np.concatenate([part["step"].to_numpy().cumsum() for part in parts])
         parts.clear()
-        receivers = receivers.sort_by("position")
+        ends = firsts + np.bincount(donors["repeat"], minlength=len(firsts))
+        # Stones that share an id tie, and must stand in the same order in every block that they visit.
+        receivers = receivers.sort_by([(name, "ascending") for name in ("draw", *FIELDS, "price")])
+        receivers = receivers[firsts.min() : ends.max()]
         donor_of = np.full((len(firsts), len(receivers)), -1)
-        for repeat, first in enumerate(firsts - receivers["position"][0].as_py()):
+        for repeat, first in enumerate(firsts - firsts.min()):
             own = np.flatnonzero(donors["repeat"] == repeat)
             donor_of[repeat, first : first + len(own)] = own[np.argsort(donors["draw"][own])]
         for first in range(0, len(receivers), BLOCK_ROWS):
@@ -165,12 +188,7 @@ def _shuffle_losses(
 ) -> dict[str, list[Row]]:
     """Each field's loss in every shuffle, and under ``_UNSHUFFLED`` the model's own shortfall."""
     spark, scorer, rows = stones.sparkSession, Scorer(model.ensemble), _numeric_fields(stones)
-    found, receivers, lengths = concurrently(
-        spark,
-        lambda: moments(stones, ["price"]),
-        lambda: ShuffledOrder(rows, "stone_id", "receivers", seed),
-        lambda: _listed_lengths(rows),
-    )
+    found, lengths = concurrently(spark, lambda: moments(stones, ["price"]), lambda: _listed_lengths(rows))
     if not found:
         return {}
     prices = found[()]
@@ -179,17 +197,18 @@ def _shuffle_losses(
 
     draws = F.array(*(random_draw(seed, "donors", F.lit(repeat), "stone_id") for repeat in range(1, repeats + 1)))
     drawn = spread(rows).select(F.posexplode(draws).alias("repeat", "draw"))
-    block, repeat, n = drawn.groupBy(_block_of(F.col("draw"), bits), "repeat").count().toArrow().columns
+    (block, repeat, n), receivers = concurrently(
+        spark,
+        lambda: drawn.groupBy(_block_of(F.col("draw"), bits), "repeat").count().toArrow().columns,
+        lambda: ShuffledOrder(rows, "stone_id", "receivers", seed, slab_bits=bits + RECEIVER_SLAB_BITS),
+    )
     counts = np.zeros((2**bits + 1, repeats), dtype=np.int64)
     counts[block.to_numpy() + 1, repeat.to_numpy()] = n.to_numpy()
     firsts = counts.cumsum(axis=0)
 
-    def block_by(starts: np.ndarray) -> Column:
-        found = apply_rows(lambda at: np.searchsorted(starts, at[:, 0], "right") - 1, [F.col("position")], "bigint")
-        return found.cast("int")
-
-    blocks = F.explode(F.sequence(block_by(firsts.max(axis=1)), block_by(firsts.min(axis=1))))
-    waiting = receivers.numbered().select(blocks.alias("block"), "position", *FIELDS, "price")
+    waiting, first_sent = receivers.covering(firsts[:-1].min(axis=1), firsts[1:].max(axis=1))
+    waiting = waiting.select(F.col("range_no").alias("block"), "draw", *FIELDS, "price")
+    passed_over = firsts[:-1] - first_sent[:, None]
     donors = _dealt_for_packing(rows, prices.n, repeats).select(*fields, draws.alias("draws"))
     packed = donors.mapInArrow(lambda some: _pack(some, scorer, fields, bits, lengths), "block int, donors binary")
     losses = (
@@ -197,7 +216,7 @@ def _shuffle_losses(
         .groupBy("block")
         .cogroup(packed.repartitionById(2**bits, "block").groupBy("block"))
         .applyInArrow(
-            lambda key, own, given: _block_errors(own, given, firsts[key[0].as_py()], scorer, fields, lengths),
+            lambda key, own, given: _block_errors(own, given, passed_over[key[0].as_py()], scorer, fields, lengths),
             "field_name string, repeat bigint, " + ", ".join(f"{name} double" for name in _TOTALS),
         )
         .groupBy("field_name", "repeat")
